@@ -46,6 +46,13 @@ def is_empty_object(v) -> Column:
     return is_object(v) & (F.to_json(_col(v)) == F.lit("{}"))
 
 
+def is_nested(v) -> Column:
+    """True when the variant holds an object or an array."""
+    c = _col(v)
+    return (F.try_variant_get(c, "$", "struct<>").isNotNull()
+            | F.try_variant_get(c, "$", "array<variant>").isNotNull())
+
+
 def is_json_null(v) -> Column:
     """True when the variant is a JSON null (not an SQL null)."""
     return F.coalesce(F.is_variant_null(_col(v)), F.lit(False))

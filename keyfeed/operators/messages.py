@@ -53,15 +53,24 @@ def decode_text(df: DataFrame, value: str = "value", keep=schemas.MESSAGE_ORDER)
     return df.select(*keep, _col(value).cast("string").alias("text"))
 
 
-def decode_columns(v, value, fields=schemas.WIRE_FIELDS) -> dict[str, Column]:
+def field_text(v, text, name: str) -> Column:
+    """A top-level field as text.  Scalars come from the variant; an object or array is
+    taken from the original text, so its names keep the order they were sent in."""
+    path = js.json_path(name)
+    return F.when(js.is_nested(js.get_variant(v, path)), F.get_json_object(text, path)) \
+        .otherwise(js.get_text(v, path))
+
+
+def decode_columns(v, value, fields=schemas.WIRE_FIELDS, text=None) -> dict[str, Column]:
     """Columns of a decoded message: the fields, ``written_id``, ``id`` and ``reason``.
 
-    ``v`` is the value parsed as a variant and ``value`` the raw bytes.  ``written_id``
-    is the id as sent, ``id`` its lower-cased form.  Values that are null or not one
-    JSON object give null fields.
+    ``v`` is the value parsed as a variant, ``value`` the raw bytes and ``text`` the
+    value as text.  ``written_id`` is the id as sent, ``id`` its lower-cased form.
+    Values that are null or not one JSON object give null fields.
     """
+    text = _col(value).cast("string") if text is None else text
     obj = js.is_object(v)
-    written = F.when(obj, js.get_text(v, js.json_path("id")))
+    written = F.when(obj, field_text(v, text, "id"))
     lowered = F.lower(written)
     reason = (F.when(_col(value).isNull(), "null_value")
               .when(~obj, "malformed")
@@ -69,7 +78,7 @@ def decode_columns(v, value, fields=schemas.WIRE_FIELDS) -> dict[str, Column]:
               .when(~ids.is_uuid_text(lowered), "bad_key"))
     out = {}
     for f in fields:
-        out[f] = lowered if f == "id" else F.when(obj, js.get_text(v, js.json_path(f)))
+        out[f] = lowered if f == "id" else F.when(obj, field_text(v, text, f))
     out["written_id"] = written
     out["reason"] = reason
     return out
@@ -89,8 +98,9 @@ def decode_json(df: DataFrame, fields=schemas.WIRE_FIELDS, keep=("partition", "o
     carry = keep + ([value] if value not in keep else [])
     with last_duplicate_key_wins(df.sparkSession):
         parsed = materialize(spread(df.select(*carry)), carry,
-                             _v=js.parse_variant(F.col(value).cast("string")))
-        cols = decode_columns(F.col("_v"), value, fields)
+                             _text=F.col(value).cast("string"))
+        parsed = materialize(parsed, carry + ["_text"], _v=js.parse_variant(F.col("_text")))
+        cols = decode_columns(F.col("_v"), value, fields, text=F.col("_text"))
         out = materialize(parsed, keep, **{f: cols[f] for f in fields},
                           **{e: cols[e] for e in extra}, reason=cols["reason"])
     return out
