@@ -94,3 +94,14 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder below the shared folder and read it back.
+
+    Later actions read the written files instead of recomputing the plan, and the
+    lineage is cut, so a lost executor does not send the job back to the sources.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
