@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,3 +111,70 @@ def wire_messages(accepted: DataFrame, topic: str = schemas.DEFAULT_TOPIC) -> Da
               for c in schemas.WIRE_FIELDS}
     wire = accepted.select("fetch_seq", "fetched_at", msg.encode_value(fields).alias("value"))
     return topic_files.as_topic_rows(wire, topic)
+
+
+def _compact_first_result():
+    """Arrow-batched helper: ``results[0]`` of a JSON body re-serialised compactly.
+
+    Used only for bodies with repeated names, where the last value of a name must be
+    kept at the name's first position.  Defined in a closure so that it ships to the
+    Python workers by value.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("string")
+    def compact(bodies: pd.Series) -> pd.Series:
+        import json
+
+        def one(b):
+            r = json.loads(b)["results"][0]
+            return None if r is None else json.dumps(r, separators=(",", ":"), ensure_ascii=False)
+        return bodies.map(one, na_action="ignore")
+    return compact
+
+
+def parse_response_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct fetch_seq: whether the body is one JSON value, its result count and
+    its first result as compact JSON text with names in their original order.
+
+    The first result is copied from the original text, which keeps name order; a
+    body with a repeated name (found by a strict parse that refuses them) is
+    re-serialised so that the name keeps its last value.
+    """
+    from keyfeed.functions import json as js
+    from keyfeed.session import last_duplicate_key_wins, materialize, spread
+
+    r = spread(landed.read_responses(spark, folder).select("fetch_seq", "status", "body").distinct())
+    with last_duplicate_key_wins(spark, allow=False):
+        p0 = materialize(r, ["fetch_seq", "status", "body"],
+                         _strict_ok=js.parse_variant("body").isNotNull())
+    with last_duplicate_key_wins(spark):
+        p = materialize(p0, ["fetch_seq", "status", "body", "_strict_ok"],
+                        _v=js.exact_variant("body"))
+    first = js.get_variant("_v", "$.results[0]")
+    has_first = first.isNotNull() & ~js.is_json_null(first)
+    dup = F.col("_v").isNotNull() & ~F.col("_strict_ok")
+    p2 = materialize(p, ["fetch_seq", "status", "body", "_v"], _has_first=has_first, _dup=dup)
+    fixed = _compact_first_result()(F.when(F.col("_dup") & F.col("_has_first"), F.col("body")))
+    return p2.select(
+        "fetch_seq", "status", F.col("_v").isNotNull().alias("parsed"),
+        F.size(F.try_variant_get("_v", "$.results", "array<variant>")).alias("_n"),
+        F.when(F.col("_has_first"), F.when(F.col("_dup"), fixed)
+               .otherwise(F.get_json_object("body", "$.results[0]"))).alias("first_result"),
+    ).select("fetch_seq", "status", "parsed",
+             F.when(F.col("_n") >= 0, F.col("_n")).cast("int").alias("n_results"), "first_result")
+
+
+def fetch_profiles_live(spark: SparkSession, folder: str, url: str | None = None,
+                        per_run: int = 1, timeout_s: float = 5.0) -> DataFrame:
+    """Fetch profiles from the live API for each ingest run and land them as response rows.
+
+    The landed rows are written once below the checkpoint directory and returned from
+    there, so later reads do not fetch again.
+    """
+    from keyfeed.sources import http
+
+    reqs = http.requests_for_runs(landed.read_runs(spark, folder), per_run)
+    out = fresh_dir(spark, "fetched")
+    http.fetch_responses(reqs, url or http.DEFAULT_URL, timeout_s).write.parquet(out)
+    return spark.read.schema(schemas.RESPONSES_SCHEMA).parquet(out)

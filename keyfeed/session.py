@@ -13,14 +13,15 @@ _DUP_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
 @contextlib.contextmanager
-def last_duplicate_key_wins(spark: SparkSession):
+def last_duplicate_key_wins(spark: SparkSession, allow: bool = True):
     """Build JSON-parsing expressions under which a repeated object name keeps its last value.
 
     Spark reads this setting when an expression is analysed, so a DataFrame built
     inside the block keeps the behaviour after the block restores the old value.
+    With ``allow=False`` a repeated name makes the parse fail instead.
     """
     old = spark.conf.get(_DUP_KEYS_CONF, None)
-    spark.conf.set(_DUP_KEYS_CONF, "true")
+    spark.conf.set(_DUP_KEYS_CONF, "true" if allow else "false")
     try:
         yield
     finally:
