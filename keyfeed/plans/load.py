@@ -200,3 +200,66 @@ def latest_message_per_id(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_values")).select(
         "id", F.col("w.partition").alias("win_partition"), F.col("w.offset").alias("win_offset"),
         F.col("w.timestamp").alias("win_timestamp"), "messages", "distinct_values")
+
+
+# DuckDB SQL over the landed tables (as views named after them) that states what
+# the jobs above return; the tests compare each job with its statement.
+DECODED_TOPIC_SQL = """WITH m AS (
+  SELECT "partition", "offset", "timestamp", value,
+         CASE WHEN value IS NOT NULL THEN decode(value) END AS t
+  FROM topic_messages
+), o AS (
+  SELECT *, coalesce(CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' END, false) AS obj FROM m
+), w AS (
+  SELECT *, CASE WHEN obj THEN json_extract_string(t, '$.id') END AS written_id FROM o
+), decoded AS (
+  SELECT "partition", "offset", "timestamp", value, written_id,
+    lower(written_id) AS id,
+    CASE WHEN obj THEN json_extract_string(t, '$.first_name') END AS first_name,
+    CASE WHEN obj THEN json_extract_string(t, '$.last_name') END AS last_name,
+    CASE WHEN obj THEN json_extract_string(t, '$.gender') END AS gender,
+    CASE WHEN obj THEN json_extract_string(t, '$.address') END AS address,
+    CASE WHEN obj THEN json_extract_string(t, '$.post_code') END AS post_code,
+    CASE WHEN obj THEN json_extract_string(t, '$.email') END AS email,
+    CASE WHEN obj THEN json_extract_string(t, '$.username') END AS username,
+    CASE WHEN obj THEN json_extract_string(t, '$.dob') END AS dob,
+    CASE WHEN obj THEN json_extract_string(t, '$.registered_date') END AS registered_date,
+    CASE WHEN obj THEN json_extract_string(t, '$.phone') END AS phone,
+    CASE WHEN obj THEN json_extract_string(t, '$.picture') END AS picture,
+    CASE WHEN value IS NULL THEN 'null_value' WHEN NOT obj THEN 'malformed'
+         WHEN written_id IS NULL THEN 'null_key'
+         WHEN NOT regexp_matches(lower(written_id), '^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$') THEN 'bad_key' END AS reason
+  FROM w
+), accepted AS (SELECT * FROM decoded WHERE reason IS NULL
+), users AS (
+  SELECT id, first_name, last_name, gender, address, post_code, email, username, registered_date, phone, picture FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM accepted) WHERE rn = 1
+)
+"""
+MERGED_USERS_CTE_SQL = DECODED_TOPIC_SQL + """, cand AS (
+  SELECT lower(id) AS id, first_name, last_name, gender, address, post_code, email, username, registered_date, phone, picture, written_at AS t, 0 AS src, NULL::INT AS p, NULL::BIGINT AS o FROM stored_users
+  UNION ALL
+  SELECT id, first_name, last_name, gender, address, post_code, email, username, registered_date, phone, picture, "timestamp", 1, "partition", "offset" FROM accepted
+), merged AS (
+  SELECT id, first_name, last_name, gender, address, post_code, email, username, registered_date, phone, picture, t AS written_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY t DESC, src DESC, p DESC NULLS LAST, o DESC NULLS LAST) AS rn FROM cand)
+  WHERE rn = 1)
+"""
+DECODE_TOPIC_MESSAGES_SQL = DECODED_TOPIC_SQL + """SELECT "partition", "offset", "timestamp", id, first_name, last_name, gender, address,
+  post_code, email, username, dob, registered_date, phone, picture, reason FROM decoded
+"""
+TOPIC_LOAD_REJECTS_SQL = DECODED_TOPIC_SQL + """SELECT "partition", "offset", "timestamp", reason FROM decoded WHERE reason IS NOT NULL
+"""
+LOADED_USERS_SQL = DECODED_TOPIC_SQL + """SELECT * FROM users
+"""
+LATEST_MESSAGE_PER_ID_SQL = DECODED_TOPIC_SQL + """SELECT id,
+  arg_max("partition", ("timestamp", "partition", "offset")) AS win_partition,
+  arg_max("offset", ("timestamp", "partition", "offset")) AS win_offset,
+  max("timestamp") AS win_timestamp, count(*) AS messages, count(DISTINCT value) AS distinct_values
+  FROM accepted GROUP BY id
+"""
+MERGED_USERS_SQL = MERGED_USERS_CTE_SQL + """SELECT * FROM merged
+"""
+STORED_USERS_SCAN_SQL = """SELECT id, first_name, last_name, gender, address, post_code, email, username, registered_date, phone, picture FROM stored_users
+"""

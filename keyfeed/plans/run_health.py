@@ -158,3 +158,31 @@ def post_code_types(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if((t == "string") & F.col("post_code").rlike(r"^0[0-9]*\z")).alias("leading_zero"),
         F.count_if(t == "null").alias("as_null"),
         F.count_if(~t.isin("number", "string", "null")).alias("other"))
+
+
+# DuckDB SQL over the landed tables (as views named after them) that states what
+# the jobs above return; the tests compare each job with its statement.
+DUPLICATE_LANDINGS_SQL = """SELECT fetch_seq, min(run_id) AS run_id, count(*) AS copies,
+  count(DISTINCT (run_id, fetched_at, status, body, elapsed_ms)) = 1 AS identical
+  FROM api_responses GROUP BY fetch_seq HAVING count(*) > 1
+"""
+HTTP_STATUS_DAILY_SQL = """WITH r AS (SELECT DISTINCT fetch_seq, fetched_at, status FROM api_responses),
+  d AS (SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, status FROM r)
+  SELECT day, status, count(*) AS responses, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
+  FROM d GROUP BY day, status
+"""
+LATENCY_PERCENTILES_SQL = """WITH r AS (SELECT DISTINCT fetch_seq, run_id, elapsed_ms FROM api_responses WHERE elapsed_ms IS NOT NULL),
+  k AS (SELECT run_id, elapsed_ms, row_number() OVER (PARTITION BY run_id ORDER BY elapsed_ms) AS rk,
+        count(*) OVER (PARTITION BY run_id) AS n FROM r)
+  SELECT run_id, max(n) AS n,
+    min(elapsed_ms) FILTER (WHERE rk >= ceil(0.50 * n)) AS p50,
+    min(elapsed_ms) FILTER (WHERE rk >= ceil(0.95 * n)) AS p95,
+    min(elapsed_ms) FILTER (WHERE rk >= ceil(0.99 * n)) AS p99, max(elapsed_ms) AS max
+  FROM k GROUP BY run_id
+"""
+MISSING_RUN_DAYS_SQL = """WITH s AS (SELECT min(logical_date) AS a, max(logical_date) AS b FROM ingest_runs),
+  days AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+  SELECT day, count(r.run_id) AS runs, count(r.run_id) FILTER (WHERE r.state <> 'success') AS not_success
+  FROM days LEFT JOIN ingest_runs r ON r.logical_date = days.day GROUP BY day
+  HAVING count(*) FILTER (WHERE r.trigger = 'scheduled' AND r.state = 'success') = 0
+"""

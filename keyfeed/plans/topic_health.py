@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfeed import schemas
+from keyfeed.plans import load as load_sql
 from keyfeed.operators import messages as msg
 from keyfeed.operators import sequence as seq
 from keyfeed.plans.load import accepted_messages, committed_offsets, decoded
@@ -217,3 +218,70 @@ def daily_new_updated_ids(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("day") == F.col("first_day")).alias("new_ids"),
         F.count_if(F.col("day") > F.col("first_day")).alias("updated_ids"),
         F.sum("n").cast("long").alias("messages"))
+
+
+# DuckDB SQL over the landed tables (as views named after them) that states what
+# the jobs above return; the tests compare each job with its statement.
+OUTCOMES_BY_PARTITION_SQL = load_sql.DECODED_TOPIC_SQL + """SELECT "partition", coalesce(reason, 'accepted') AS outcome, count(*) AS messages
+  FROM decoded GROUP BY ALL
+"""
+HOT_IDS_SQL = load_sql.DECODED_TOPIC_SQL + """, c AS (SELECT id, count(*) AS messages FROM accepted GROUP BY id),
+  t AS (SELECT sum(messages) AS total FROM c)
+  SELECT id, messages, messages / total AS share FROM c, t WHERE messages >= 0.01 * total
+"""
+ID_CASE_CONFLICTS_SQL = load_sql.DECODED_TOPIC_SQL + """SELECT id, count(DISTINCT written_id) AS spellings, count(*) AS messages,
+  count(*) FILTER (WHERE written_id <> id) AS not_lower FROM accepted GROUP BY id HAVING count(DISTINCT written_id) >= 2
+"""
+MESSAGES_PER_ID_HISTOGRAM_SQL = load_sql.DECODED_TOPIC_SQL + """SELECT messages, count(*) AS ids FROM
+  (SELECT id, count(*) AS messages FROM accepted GROUP BY id) GROUP BY messages
+"""
+ID_ACTIVITY_SPAN_SQL = load_sql.DECODED_TOPIC_SQL + """SELECT id, count(*) AS messages, min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+  count(DISTINCT "partition") AS partitions,
+  (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 3600000000.0 AS span_hours
+  FROM accepted GROUP BY id
+"""
+DISTINCT_IDS_DAILY_SQL = load_sql.DECODED_TOPIC_SQL + """SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(DISTINCT id) AS ids, count(*) AS messages
+  FROM accepted GROUP BY 1
+"""
+NEW_UPDATED_IDS_DAILY_SQL = load_sql.DECODED_TOPIC_SQL + """, a AS (SELECT id, CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM accepted),
+  f AS (SELECT id, min(day) AS first_day FROM a GROUP BY id)
+  SELECT day, count(DISTINCT CASE WHEN day = first_day THEN a.id END) AS new_ids,
+    count(DISTINCT CASE WHEN day > first_day THEN a.id END) AS updated_ids, count(*) AS messages
+  FROM a JOIN f USING (id) GROUP BY day
+"""
+PENDING_MESSAGES_SQL = """WITH c AS (SELECT "partition", max(end_offset) AS c FROM stream_commits WHERE committed_at IS NOT NULL GROUP BY 1)
+  SELECT m."partition", m."offset", m."timestamp",
+    EXISTS (SELECT 1 FROM stream_commits u WHERE u.committed_at IS NULL AND u."partition" = m."partition"
+            AND u.start_offset <= m."offset" AND m."offset" < u.end_offset) AS in_uncommitted_batch
+  FROM topic_messages m LEFT JOIN c USING ("partition") WHERE m."offset" >= coalesce(c.c, 0)
+"""
+CONSUMER_LAG_SQL = """WITH p AS (SELECT "partition" FROM topic_messages UNION SELECT "partition" FROM stream_commits),
+  e AS (SELECT "partition", max("offset") + 1 AS e FROM topic_messages GROUP BY 1),
+  c AS (SELECT "partition", max(end_offset) FILTER (WHERE committed_at IS NOT NULL) AS c, max(committed_at) AS lc FROM stream_commits GROUP BY 1)
+  SELECT p."partition", coalesce(e.e, 0) AS end_offset, coalesce(c.c, 0) AS committed_offset,
+    coalesce(e.e, 0) - coalesce(c.c, 0) AS lag_offsets,
+    (SELECT count(*) FROM topic_messages m WHERE m."partition" = p."partition" AND m."offset" >= coalesce(c.c, 0)) AS lag_messages,
+    c.lc AS last_commit
+  FROM p LEFT JOIN e USING ("partition") LEFT JOIN c USING ("partition")
+"""
+OFFSET_GAPS_SQL = """WITH o AS (SELECT DISTINCT "partition", "offset" FROM topic_messages),
+  l AS (SELECT "partition", "offset", lag("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS prev FROM o)
+  SELECT "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+  FROM l WHERE "offset" > prev + 1
+"""
+REPLAYED_MESSAGES_SQL = """WITH r AS (SELECT "partition", "offset", "timestamp", value,
+    row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rk,
+    first_value("partition") OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS op,
+    first_value("offset") OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS oo,
+    first_value("timestamp") OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS ot
+  FROM topic_messages WHERE value IS NOT NULL)
+  SELECT "partition", "offset", "timestamp", op AS orig_partition, oo AS orig_offset, ot AS orig_timestamp, rk - 1 AS copy_no
+  FROM r WHERE rk > 1
+"""
+LATE_MESSAGES_SQL = """WITH h AS (SELECT "partition", "offset", "timestamp",
+    max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+  FROM topic_messages)
+  SELECT "partition", "offset", "timestamp", high_water,
+    (epoch_us(high_water) - epoch_us("timestamp")) / 1000000.0 AS behind_seconds
+  FROM h WHERE epoch_us(high_water) - epoch_us("timestamp") > 3600000000
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfeed import schemas
+from keyfeed.plans import load as load_sql
 from keyfeed.functions import address as addr
 from keyfeed.functions import contact
 from keyfeed.functions import ids
@@ -117,3 +118,36 @@ def wire_only_dob(spark: SparkSession, folder: str) -> DataFrame:
     return acc.groupBy("id").agg(
         F.max_by(F.col("dob"), F.struct(*schemas.MESSAGE_ORDER)).alias("dob"),
         F.max(F.col("dob").isNotNull()).alias("has_dob_history"))
+
+
+# DuckDB SQL over the landed tables (as views named after them) that states what
+# the jobs above return; the tests compare each job with its statement.
+COLUMN_NULL_RATES_SQL = load_sql.DECODED_TOPIC_SQL + """, r AS (SELECT count(*) AS n FROM users)
+SELECT 'first_name' AS column_name, (SELECT n FROM r) AS rows, count(*) FILTER (WHERE first_name IS NULL) AS nulls, CASE WHEN (SELECT n FROM r) > 0 THEN count(*) FILTER (WHERE first_name IS NULL) / (SELECT n FROM r) ELSE 0.0 END AS null_share FROM users UNION ALL SELECT 'last_name' AS column_name, (SELECT n FROM r) AS rows, count(*) FILTER (WHERE last_name IS NULL) AS nulls, CASE WHEN (SELECT n FROM r) > 0 THEN count(*) FILTER (WHERE last_name IS NULL) / (SELECT n FROM r) ELSE 0.0 END AS null_share FROM users UNION ALL SELECT 'gender' AS column_name, (SELECT n FROM r) AS rows, count(*) FILTER (WHERE gender IS NULL) AS nulls, CASE WHEN (SELECT n FROM r) > 0 THEN count(*) FILTER (WHERE gender IS NULL) / (SELECT n FROM r) ELSE 0.0 END AS null_share FROM users UNION ALL SELECT 'address' AS column_name, (SELECT n FROM r) AS rows, count(*) FILTER (WHERE address IS NULL) AS nulls, CASE WHEN (SELECT n FROM r) > 0 THEN count(*) FILTER (WHERE address IS NULL) / (SELECT n FROM r) ELSE 0.0 END AS null_share FROM users UNION ALL SELECT 'post_code' AS column_name, (SELECT n FROM r) AS rows, count(*) FILTER (WHERE post_code IS NULL) AS nulls, CASE WHEN (SELECT n FROM r) > 0 THEN count(*) FILTER (WHERE post_code IS NULL) / (SELECT n FROM r) ELSE 0.0 END AS null_share FROM users UNION ALL SELECT 'email' AS column_name, (SELECT n FROM r) AS rows, count(*) FILTER (WHERE email IS NULL) AS nulls, CASE WHEN (SELECT n FROM r) > 0 THEN count(*) FILTER (WHERE email IS NULL) / (SELECT n FROM r) ELSE 0.0 END AS null_share FROM users UNION ALL SELECT 'username' AS column_name, (SELECT n FROM r) AS rows, count(*) FILTER (WHERE username IS NULL) AS nulls, CASE WHEN (SELECT n FROM r) > 0 THEN count(*) FILTER (WHERE username IS NULL) / (SELECT n FROM r) ELSE 0.0 END AS null_share FROM users UNION ALL SELECT 'registered_date' AS column_name, (SELECT n FROM r) AS rows, count(*) FILTER (WHERE registered_date IS NULL) AS nulls, CASE WHEN (SELECT n FROM r) > 0 THEN count(*) FILTER (WHERE registered_date IS NULL) / (SELECT n FROM r) ELSE 0.0 END AS null_share FROM users UNION ALL SELECT 'phone' AS column_name, (SELECT n FROM r) AS rows, count(*) FILTER (WHERE phone IS NULL) AS nulls, CASE WHEN (SELECT n FROM r) > 0 THEN count(*) FILTER (WHERE phone IS NULL) / (SELECT n FROM r) ELSE 0.0 END AS null_share FROM users UNION ALL SELECT 'picture' AS column_name, (SELECT n FROM r) AS rows, count(*) FILTER (WHERE picture IS NULL) AS nulls, CASE WHEN (SELECT n FROM r) > 0 THEN count(*) FILTER (WHERE picture IS NULL) / (SELECT n FROM r) ELSE 0.0 END AS null_share FROM users
+"""
+EMAIL_DOMAIN_COUNTS_SQL = load_sql.DECODED_TOPIC_SQL + """SELECT CASE WHEN strpos(email, '@') > 0
+     AND lower(trim(regexp_extract(email, '@([^@]*)$', 1))) <> ''
+     THEN lower(trim(regexp_extract(email, '@([^@]*)$', 1))) END AS domain, count(*) AS users
+  FROM users GROUP BY 1
+"""
+USERS_BY_COUNTRY_GENDER_SQL = load_sql.DECODED_TOPIC_SQL + """SELECT CASE WHEN strpos(address, ', ') > 0
+     AND regexp_extract(address, '.*, (.*)$', 1) <> 'None' THEN regexp_extract(address, '.*, (.*)$', 1) END AS country,
+  gender, count(*) AS users FROM users GROUP BY ALL
+"""
+REGISTRATION_COHORTS_SQL = load_sql.DECODED_TOPIC_SQL + """SELECT CASE WHEN regexp_matches(left(registered_date, 7), '^[0-9]{4}-(0[1-9]|1[0-2])$')
+  THEN left(registered_date, 7) END AS month, count(*) AS users FROM users GROUP BY 1
+"""
+USERS_AS_OF_SQL = load_sql.DECODED_TOPIC_SQL + """SELECT id, first_name, last_name, gender, address, post_code, email, username, registered_date, phone, picture FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM accepted WHERE "timestamp" <= TIMESTAMPTZ '2025-04-15 00:00:00+00') WHERE rn = 1
+"""
+WIRE_ONLY_DOB_SQL = load_sql.DECODED_TOPIC_SQL + """SELECT id, arg_max_null(dob, ("timestamp", "partition", "offset")) AS dob,
+  bool_or(dob IS NOT NULL) AS has_dob_history FROM accepted GROUP BY id
+"""
+USERS_CHANGED_SINCE_SQL = load_sql.MERGED_USERS_CTE_SQL + """SELECT * FROM merged WHERE written_at >= TIMESTAMPTZ '2025-05-01 00:00:00+00'
+"""
+STORED_KEY_PROBLEMS_SQL = """SELECT id, CASE WHEN NOT regexp_matches(lower(id), '^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$') THEN 'bad_key'
+    WHEN id <> lower(id) THEN 'not_lower'
+    WHEN count(*) OVER (PARTITION BY lower(id)) > 1 THEN 'case_collision' END AS problem, written_at
+  FROM stored_users QUALIFY problem IS NOT NULL
+"""
