@@ -183,3 +183,18 @@ def latest(decoded: dict) -> dict[str, dict]:
         if cur is None or k > cur[0]:
             best[d["id"]] = (k, d)
     return {i: d for i, (k, d) in best.items()}
+
+
+def accepted_history(decoded: dict) -> dict[str, list[dict]]:
+    """Per id, its accepted messages ordered by (timestamp, partition, offset)."""
+    out = {}
+    for (p, o), d in decoded.items():
+        if d["reason"] is None:
+            out.setdefault(d["id"], []).append(dict(d, partition=p, offset=o))
+    for msgs in out.values():
+        msgs.sort(key=lambda d: (_micros(d["timestamp"]), d["partition"], d["offset"]))
+    return out
+
+
+VALUES = ["first_name", "last_name", "gender", "address", "post_code", "email", "username",
+          "registered_date", "phone", "picture"]
