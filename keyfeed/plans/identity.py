@@ -165,19 +165,21 @@ def person_match_model(spark: SparkSession, folder: str, seed: int = 7) -> DataF
     the held-out part.  Returns the held-out pairs with label and score (the
     probability that both profiles describe one person).
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
     pairs = stage(pair_features(profile_pairs(spark, folder)), "match_pairs")
     feats = [c for c in pairs.columns if c.startswith(("eq_", "sim_"))]
     held = F.pmod(F.xxhash64("id_a", F.lit(seed)), F.lit(5)) == 0
-    train, test = pairs.filter(~held), pairs.filter(held)
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=feats, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ]).fit(train)
-    scored = model.transform(test)
-    from pyspark.ml.functions import vector_to_array
-    return scored.select("id_a", "id_b", F.col("label").cast("int").alias("label"),
-                         vector_to_array("probability")[1].alias("score"))
+    train = VectorAssembler(inputCols=feats, outputCol="features").transform(pairs.filter(~held))
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+                               regParam=0.01).fit(train)
+    # Score with the fitted weights as a column expression: one multiply-add per
+    # feature inside the JVM, with nothing but the weights shipped to the tasks.
+    weights = model.coefficients.toArray().tolist()
+    margin = F.lit(float(model.intercept))
+    for name, w in zip(feats, weights):
+        margin = margin + F.col(name) * F.lit(float(w))
+    score = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return pairs.filter(held).select("id_a", "id_b", F.col("label").cast("int").alias("label"),
+                                     score.alias("score"))

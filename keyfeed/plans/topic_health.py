@@ -118,10 +118,14 @@ def schema_drift_fields(spark: SparkSession, folder: str) -> DataFrame:
     topic = spread(landed.read_topic(spark, folder).select("value"))
     with last_duplicate_key_wins(spark):
         parsed = materialize(topic, [], _v=js.parse_variant(F.col("value").cast("string")))
-    objects = parsed.filter(js.is_object("_v"))
+    # Each object's names with a null flag, parsed once and staged; the object count
+    # is then read from the staged rows.
+    names = F.transform(F.map_entries(F.try_variant_get("_v", "$", "map<string,variant>")),
+                        lambda e: F.struct(e["key"].alias("key"),
+                                           F.is_variant_null(e["value"]).alias("is_null")))
+    objects = stage(parsed.filter(js.is_object("_v")).select(names.alias("names")), "schema_drift")
     total = objects.count()
-    entries = objects.select(F.explode(F.try_variant_get("_v", "$", "map<string,variant>"))) \
-        .select("key", F.is_variant_null("value").alias("is_null"))
+    entries = objects.select(F.inline("names"))
     seen = entries.groupBy(F.col("key").alias("name")).agg(
         F.count(F.lit(1)).alias("present"), F.count_if("is_null").alias("null_valued"))
     expected = spark.createDataFrame([(n,) for n in schemas.WIRE_FIELDS], "name string")

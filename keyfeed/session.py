@@ -106,3 +106,21 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless the session
+    names a state store already.
+
+    Deduplication state grows with the number of distinct keys seen; the default
+    provider holds all of it on the JVM heap.  The provider is fixed for a query when
+    its checkpoint is created.
+    """
+    current = spark.conf.get(_STATE_STORE_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        if spark.sparkContext.getConf().get(_STATE_STORE_CONF, None) is None:
+            spark.conf.set(_STATE_STORE_CONF, _ROCKSDB)

@@ -23,6 +23,9 @@ def _rewrite(path: str):
 
 def _start(df: DataFrame, checkpoint: str, mode: str, sink_batch=None, sink_path=None,
            drain: bool = True) -> StreamingQuery:
+    from keyfeed.session import prefer_disk_state
+
+    prefer_disk_state(df.sparkSession)
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if sink_batch is not None:
         w = w.foreachBatch(sink_batch)

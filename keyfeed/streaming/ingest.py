@@ -34,6 +34,9 @@ def ingest_stream(responses_stream: DataFrame, runs: DataFrame, out_dir: str, ch
         rows.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS) \
             .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
 
+    from keyfeed.session import prefer_disk_state
+
+    prefer_disk_state(cls.sparkSession)
     w = cls.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if drain:
         w = w.trigger(availableNow=True)

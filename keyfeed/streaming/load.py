@@ -32,15 +32,23 @@ def decoded_for_table(topic_rows: DataFrame) -> DataFrame:
 
 
 def write_batch(decoded: DataFrame, table: str, load: str, batch_id, quarantine_dir: str) -> dict:
-    """Upsert one decoded batch and quarantine its refused rows; returns per-outcome counts."""
-    decoded = decoded.persist()
+    """Upsert one decoded batch and quarantine its refused rows; returns per-outcome counts.
+
+    The batch is decoded once and kept for its two writes; the counts per outcome are
+    observed during the upsert rather than computed by another pass.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation(f"load_{load}_{batch_id}")
+    decoded = decoded.observe(
+        obs, F.count(F.lit(1)).alias("messages"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in msg.TOPIC_REASONS]).persist()
     try:
         good = decoded.filter(F.col("reason").isNull())
         tables.upsert_batch(good, table, load, batch_id)
         decoded.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS) \
             .write.mode("overwrite").parquet(f"{quarantine_dir}/load={load}/batch={batch_id}")
-        counts = {r["reason"] or "accepted": r["n"] for r in
-                  decoded.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+        counts = obs.get
         log.info("load %s batch %s: %s", load, batch_id, counts)
         return counts
     finally:
@@ -56,12 +64,14 @@ def upsert_stream(topic_stream: DataFrame, table: str, load: str, checkpoint: st
     otherwise the query runs until stopped, on Spark's default trigger or every
     ``processing_time``.
     """
-    decoded = decoded_for_table(topic_stream)
+    raw = topic_stream.select("partition", "offset", "timestamp", "value")
 
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
-        write_batch(batch_df, table, load, batch_id, quarantine_dir)
+        # Decoding runs on the micro-batch as a batch DataFrame, which Spark can spread
+        # over all cores even when the batch arrived as a single split.
+        write_batch(decoded_for_table(batch_df), table, load, batch_id, quarantine_dir)
 
-    writer = (decoded.writeStream.foreachBatch(each_batch)
+    writer = (raw.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint)
               .queryName(f"load_{load}"))
     if drain:
