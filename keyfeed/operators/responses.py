@@ -155,12 +155,19 @@ def flatten_profile(df: DataFrame, profile: str = "profile", keep=()) -> DataFra
 
 
 def ingest_reason(in_window, status, body, parsed, profile) -> Column:
-    """The first refusal reason that applies, or null for an accepted response."""
+    """The first refusal reason that applies, or null for an accepted response.
+
+    A profile with all required leaves cannot be an empty object, so the (costlier)
+    emptiness test only runs on profiles that already miss a leaf.
+    """
+    p = _col(profile)
     return (F.when(~_col(in_window), "late")
             .when(failed_status(status), "http_error")
             .when(_col(body).isNull() | _col(parsed).isNull(), "malformed_body")
-            .when(empty_results(parsed, profile), "empty_results")
-            .when(~has_leaves(profile), "missing_field"))
+            .when((~js.is_object(parsed)) | p.isNull() | js.is_json_null(p), "empty_results")
+            .when(has_leaves(p), F.lit(None).cast("string"))
+            .when(js.is_empty_object(p), "empty_results")
+            .otherwise("missing_field"))
 
 
 def classify_responses(responses: DataFrame, runs: DataFrame,

@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyfeed import schemas
 from keyfeed.functions import contact
 from keyfeed.functions import text as txt
-from keyfeed.plans.load import accepted_messages, current_users
+from keyfeed.plans.load import current_users
 from keyfeed.session import stage
 
 MAX_ROUNDS = 64

@@ -21,7 +21,6 @@ from keyfeed.plans import load as load_jobs
 from keyfeed.session import fresh_dir, last_duplicate_key_wins, materialize, shared_dir, spread
 from keyfeed.sources import landed
 from keyfeed.sources import topic_files
-from keyfeed.streaming import load as stream_load
 
 
 def _parsed_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from keyfeed import schemas
 from keyfeed.plans import load as load_sql
 from keyfeed.operators import messages as msg
 from keyfeed.operators import sequence as seq
-from keyfeed.plans.load import accepted_messages, committed_offsets, decoded
+from keyfeed.plans.load import accepted_messages, committed_offsets
 from keyfeed.session import broadcast_if_small, stage
 from keyfeed.sources import landed
 
