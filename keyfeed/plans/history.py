@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from keyfeed import schemas
 from keyfeed.operators import sequence as seq
-from keyfeed.plans.load import accepted_messages
+from keyfeed.plans.load import staged_accepted
+from keyfeed.session import stage
 
 VALUES = schemas.VALUE_COLUMNS
 
 
 def _with_previous(spark: SparkSession, folder: str) -> DataFrame:
-    acc = accepted_messages(spark, folder).select("id", *schemas.MESSAGE_ORDER, *VALUES)
+    acc = staged_accepted(spark, folder, ["id", *schemas.MESSAGE_ORDER, *VALUES])
     return seq.with_previous(acc, "id", schemas.MESSAGE_ORDER, seq.hour_bucket(), VALUES)
 
 
@@ -51,9 +52,10 @@ def user_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     same = F.lit(True)
     for c in VALUES:
         same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
-    starts = prev.filter(~(F.col("has_prev") & same)).select(
-        "id", *schemas.MESSAGE_ORDER, *VALUES)
-    ranked = seq.rank_in_group(starts, "id", schemas.MESSAGE_ORDER, seq.hour_bucket(), "version")
+    starts = stage(prev.filter(~(F.col("has_prev") & same)).select(
+        "id", *schemas.MESSAGE_ORDER, *VALUES), "version_starts")
+    ranked = stage(seq.rank_in_group(starts, "id", schemas.MESSAGE_ORDER, seq.hour_bucket(),
+                                     "version"), "versions")
     last = ranked.groupBy("id").agg(F.max("version").alias("_last"))
     following = ranked.select("id", (F.col("version") - 1).alias("version"),
                               F.col("timestamp").alias("valid_to"))
@@ -69,7 +71,7 @@ def null_overwrites(spark: SparkSession, folder: str) -> DataFrame:
     Per id and column: the latest earlier non-null value and its time, where the
     winner's value is null.  Both sides are aggregates with partial combining.
     """
-    acc = accepted_messages(spark, folder).select("id", *schemas.MESSAGE_ORDER, *VALUES)
+    acc = staged_accepted(spark, folder, ["id", *schemas.MESSAGE_ORDER, *VALUES])
     order = F.struct(*schemas.MESSAGE_ORDER)
     winner = acc.groupBy("id").agg(F.max_by(F.struct(*VALUES, order.alias("o")), order).alias("w"))
     stacked = acc.select("id", order.alias("o"), F.explode(F.array(*[

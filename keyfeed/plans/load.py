@@ -11,7 +11,7 @@ from keyfeed import schemas
 from keyfeed.operators import keys
 from keyfeed.operators import messages as msg
 from keyfeed.operators import tables
-from keyfeed.session import broadcast_if_small, fresh_dir, shared_dir
+from keyfeed.session import broadcast_if_small, fresh_dir, shared_dir, stage
 from keyfeed.sources import landed
 from keyfeed.streaming import load as stream_load
 
@@ -30,6 +30,12 @@ def accepted_messages(spark: SparkSession, folder: str, extra=()) -> DataFrame:
     return msg.accepted(decoded(spark, folder, extra))
 
 
+def staged_accepted(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """Accepted messages decoded once and written to the shared folder, for jobs that
+    read them along several branches (each branch would otherwise parse again)."""
+    return stage(accepted_messages(spark, folder).select(*columns), "accepted_messages")
+
+
 def current_users(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed table the load produces, computed as a batch: latest row per id."""
     return keys.latest_by_key(accepted_messages(spark, folder), "id", schemas.MESSAGE_ORDER,

@@ -215,7 +215,7 @@ def approx_top_ids(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 def daily_new_updated_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: ids seen for the first time, earlier ids updated, accepted messages."""
     acc = accepted_messages(spark, folder).withColumn("day", F.to_date("timestamp"))
-    per = acc.groupBy("id", "day").agg(F.count(F.lit(1)).alias("n"))
+    per = stage(acc.groupBy("id", "day").agg(F.count(F.lit(1)).alias("n")), "id_days")
     first = per.groupBy("id").agg(F.min("day").alias("first_day"))
     j = per.join(first, "id")
     return j.groupBy("day").agg(
