@@ -57,19 +57,22 @@ def write_batch(decoded: DataFrame, table: str, load: str, batch_id, quarantine_
 
 def upsert_stream(topic_stream: DataFrame, table: str, load: str, checkpoint: str,
                   quarantine_dir: str, drain: bool = True,
-                  processing_time: str | None = None) -> StreamingQuery:
+                  processing_time: str | None = None, on_batch=None) -> StreamingQuery:
     """Start the load of a topic stream into ``table``.
 
     ``drain=True`` reads the backlog that exists now and stops (``availableNow``);
     otherwise the query runs until stopped, on Spark's default trigger or every
-    ``processing_time``.
+    ``processing_time``.  ``on_batch(batch_id, counts)`` is called after a batch is
+    written and before Spark commits it, for metrics or alerts.
     """
     raw = topic_stream.select("partition", "offset", "timestamp", "value")
 
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
         # Decoding runs on the micro-batch as a batch DataFrame, which Spark can spread
         # over all cores even when the batch arrived as a single split.
-        write_batch(decoded_for_table(batch_df), table, load, batch_id, quarantine_dir)
+        counts = write_batch(decoded_for_table(batch_df), table, load, batch_id, quarantine_dir)
+        if on_batch is not None:
+            on_batch(batch_id, counts)
 
     writer = (raw.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint)
