@@ -16,13 +16,30 @@ from keyfeed import schemas
 DEFAULT_URL = "https://randomuser.me/api/"
 
 
-def _fetcher(url: str, timeout_s: float):
+def urllib_transport():
+    """A plain GET with a timeout: (status, body); (None, None) after a transport error.
+
+    Returned as a closure so that it ships to the Python workers by value.
+    """
+    def get(url: str, timeout_s: float):
+        import urllib.error
+        import urllib.request
+
+        try:
+            with urllib.request.urlopen(url, timeout=timeout_s) as resp:
+                return resp.status, resp.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as e:
+            return e.code, e.read().decode("utf-8", "replace")
+        except OSError:
+            return None, None
+    return get
+
+
+def _fetcher(url: str, timeout_s: float, transport):
     """The per-partition fetch loop, as a closure so it ships to workers by value."""
     def fetch(batches):
         import datetime as dt
         import time
-        import urllib.error
-        import urllib.request
 
         import pandas as pd
 
@@ -31,14 +48,7 @@ def _fetcher(url: str, timeout_s: float):
             for seq, run in zip(pdf["fetch_seq"], pdf["run_id"]):
                 started = dt.datetime.now(dt.timezone.utc)
                 t0 = time.monotonic()
-                status, body = None, None
-                try:
-                    with urllib.request.urlopen(url, timeout=timeout_s) as resp:
-                        status, body = resp.status, resp.read().decode("utf-8", "replace")
-                except urllib.error.HTTPError as e:
-                    status, body = e.code, e.read().decode("utf-8", "replace")
-                except Exception:
-                    status, body = None, None
+                status, body = transport(url, timeout_s)
                 elapsed = int((time.monotonic() - t0) * 1000)
                 out.append((int(seq), int(run), started, status, body,
                             elapsed if status is not None else None))
@@ -48,16 +58,21 @@ def _fetcher(url: str, timeout_s: float):
 
 
 def fetch_responses(requests: DataFrame, url: str = DEFAULT_URL, timeout_s: float = 10.0,
-                    concurrency: int | None = None) -> DataFrame:
+                    concurrency: int | None = None, transport=None) -> DataFrame:
     """Fetch one response per request row (columns fetch_seq, run_id).
 
     ``concurrency`` caps how many requests run at once by the number of partitions.
-    Transport errors give a null status and body.
+    Transport errors give a null status and body.  ``transport(url, timeout_s)`` returns
+    ``(status, body)`` and defaults to a plain GET; pass another to add headers or
+    retries.
     """
+    if not timeout_s or timeout_s <= 0:
+        raise ValueError("a request timeout is required")
     req = requests.select("fetch_seq", "run_id")
     if concurrency:
         req = req.repartition(concurrency)
-    return req.mapInPandas(_fetcher(url, timeout_s), schemas.RESPONSES_SCHEMA)
+    return req.mapInPandas(_fetcher(url, timeout_s, transport or urllib_transport()),
+                           schemas.RESPONSES_SCHEMA)
 
 
 def requests_for_runs(runs: DataFrame, per_run: int = 1) -> DataFrame:
