@@ -5,6 +5,10 @@ stream) and ``batch`` (its micro-batch id).  Writing a batch overwrites exactly
 own partition, so a batch replayed after a failure replaces what it wrote before
 instead of adding copies.  Rows keep their order columns; reading resolves the
 latest row per key with one partial-then-final aggregate.
+
+Compaction writes the resolved rows as a snapshot partition.  Reads then take the
+latest snapshot and the batches after it only (partition pruning), so the cost of a
+read follows the number of keys rather than the length of the history.
 """
 
 from __future__ import annotations
@@ -54,6 +58,15 @@ def ensure_table(spark: SparkSession, name: str, location: str) -> None:
         raise ValueError(f"table {name} exists with another schema: {got}")
 
 
+def batch_name(batch_id) -> str:
+    """Partition name of a micro-batch: ``b`` and the zero-padded id, so names sort by id."""
+    return f"b{int(batch_id):012d}" if str(batch_id).isdigit() else str(batch_id)
+
+
+def _snapshot_name(last_batch: int) -> str:
+    return f"s{last_batch:012d}"
+
+
 def upsert_batch(rows: DataFrame, table: str, load: str, batch_id) -> None:
     """Write one batch of keyed rows as its own partition, replacing an earlier attempt.
 
@@ -66,7 +79,7 @@ def upsert_batch(rows: DataFrame, table: str, load: str, batch_id) -> None:
     try:
         rows.sparkSession.sql(
             f"INSERT OVERWRITE TABLE {_quote(table)} "
-            f"PARTITION (`load` = '{load}', `batch` = '{batch_id}') SELECT * FROM {view}")
+            f"PARTITION (`load` = '{load}', `batch` = '{batch_name(batch_id)}') SELECT * FROM {view}")
     finally:
         rows.sparkSession.catalog.dropTempView(view)
 
@@ -76,9 +89,49 @@ def resolved(log: DataFrame, key: str = "id") -> DataFrame:
     return latest_by_key(log, key, LOG_ORDER, schemas.VALUE_COLUMNS).select(*schemas.TABLE_COLUMNS)
 
 
+def _batches(spark: SparkSession, table: str, load: str) -> list[str]:
+    """Partition names of one load, from the catalog's partition list (metadata only)."""
+    rows = spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()
+    prefix = f"load={load}/batch="
+    return sorted(r[0][len(prefix):] for r in rows if r[0].startswith(prefix))
+
+
+def live_log(spark: SparkSession, table: str, load: str) -> DataFrame:
+    """The log rows a read needs: the latest snapshot and every partition after it."""
+    log = spark.table(table).filter(F.col("load") == load)
+    snaps = [b for b in _batches(spark, table, load) if b.startswith("s")]
+    if not snaps:
+        return log
+    latest = snaps[-1]
+    covered = "b" + latest[1:]
+    return log.filter((F.col("batch") == latest)
+                      | (F.col("batch").startswith("b") & (F.col("batch") > covered)))
+
+
 def scan_table(spark: SparkSession, table: str, load: str | None = None) -> DataFrame:
     """Every current row of the keyed table, unordered."""
-    log = spark.table(table)
-    if load is not None:
-        log = log.filter(F.col("load") == load)
-    return resolved(log)
+    if load is None:
+        return resolved(spark.table(table))
+    return resolved(live_log(spark, table, load))
+
+
+def compact(spark: SparkSession, table: str, load: str) -> str | None:
+    """Write the current rows of a load, with their order columns, as a snapshot partition.
+
+    The snapshot covers every batch up to the latest one written; later reads skip
+    the partitions it covers.  Nothing is deleted.  Returns the snapshot's name, or
+    None when the load has no batches yet.
+    """
+    names = [b for b in _batches(spark, table, load) if b.startswith("b") and b[1:].isdigit()]
+    if not names:
+        return None
+    last = int(names[-1][1:])
+    snap = _snapshot_name(last)
+    current = latest_by_key(live_log(spark, table, load), "id", LOG_ORDER,
+                            schemas.VALUE_COLUMNS, keep_order=True)
+    from keyfeed.session import fresh_dir
+
+    staged = fresh_dir(spark, f"compaction/{load}")
+    current.write.mode("overwrite").parquet(staged)
+    upsert_batch(spark.read.parquet(staged), table, load, snap)
+    return snap

@@ -109,7 +109,7 @@ def resume_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         return done, todo
 
     done, _ = split(landed.read_topic(spark, folder))
-    stream_load.write_batch(stream_load.decoded_for_table(done), name, load, "committed",
+    stream_load.write_batch(stream_load.decoded_for_table(done), name, load, "a-committed",
                             f"{base}/quarantine/{NAMESPACE}/{TABLE}")
     stream = landed.stream_table(spark, folder, "topic_messages", schemas.TOPIC_SCHEMA)
     _, todo = split(stream)

@@ -57,13 +57,16 @@ def write_batch(decoded: DataFrame, table: str, load: str, batch_id, quarantine_
 
 def upsert_stream(topic_stream: DataFrame, table: str, load: str, checkpoint: str,
                   quarantine_dir: str, drain: bool = True,
-                  processing_time: str | None = None, on_batch=None) -> StreamingQuery:
+                  processing_time: str | None = None, on_batch=None,
+                  compact_every: int | None = None) -> StreamingQuery:
     """Start the load of a topic stream into ``table``.
 
     ``drain=True`` reads the backlog that exists now and stops (``availableNow``);
     otherwise the query runs until stopped, on Spark's default trigger or every
     ``processing_time``.  ``on_batch(batch_id, counts)`` is called after a batch is
-    written and before Spark commits it, for metrics or alerts.
+    written and before Spark commits it, for metrics or alerts.  With ``compact_every``
+    the table is compacted after every that many batches, so reads stay proportional
+    to the number of keys.
     """
     raw = topic_stream.select("partition", "offset", "timestamp", "value")
 
@@ -71,6 +74,8 @@ def upsert_stream(topic_stream: DataFrame, table: str, load: str, checkpoint: st
         # Decoding runs on the micro-batch as a batch DataFrame, which Spark can spread
         # over all cores even when the batch arrived as a single split.
         counts = write_batch(decoded_for_table(batch_df), table, load, batch_id, quarantine_dir)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            tables.compact(batch_df.sparkSession, table, load)
         if on_batch is not None:
             on_batch(batch_id, counts)
 

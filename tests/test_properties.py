@@ -124,3 +124,22 @@ def test_hot_paths_stay_in_the_jvm(spark, sf001):
     assert decode_plan.count("Exchange") == 1  # only the test's own repartition
     cur = _plan(load.current_users(spark, sf001))
     assert "SortAggregate" in cur or "HashAggregate" in cur
+
+
+def test_compaction_keeps_the_table_and_prunes_reads(spark, sf001):
+    base = tempfile.mkdtemp(prefix="compact-")
+    tables.ensure_namespace(spark, "prop_ns")
+    tables.ensure_table(spark, "prop_ns.compacted", f"{base}/log")
+    good = load.accepted_messages(spark, sf001)
+    parts = [good.filter(F.pmod("offset", F.lit(3)) == i) for i in range(3)]
+    want = sorted(tuple(r) for r in load.current_users(spark, sf001).collect())
+    tables.upsert_batch(parts[0], "prop_ns.compacted", "c", 0)
+    tables.upsert_batch(parts[1], "prop_ns.compacted", "c", 1)
+    before = sorted(tuple(r) for r in tables.scan_table(spark, "prop_ns.compacted", "c").collect())
+    assert tables.compact(spark, "prop_ns.compacted", "c") == "s000000000001"
+    after = sorted(tuple(r) for r in tables.scan_table(spark, "prop_ns.compacted", "c").collect())
+    assert before == after
+    tables.upsert_batch(parts[2], "prop_ns.compacted", "c", 2)
+    assert sorted(tuple(r) for r in tables.scan_table(spark, "prop_ns.compacted", "c").collect()) == want
+    read = tables.live_log(spark, "prop_ns.compacted", "c")
+    assert {r[0] for r in read.select("batch").distinct().collect()} == {"s000000000001", "b000000000002"}
