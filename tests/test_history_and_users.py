@@ -6,12 +6,14 @@ import brute_force as bf
 from keyfeed.plans import history, ingest, load, users, topic_health
 
 
-@pytest.fixture(scope="module")
-def hist(sf001):
-    return bf.accepted_history(bf.decode(sf001))
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def case(request):
+    folder = request.getfixturevalue(request.param)
+    return folder, bf.accepted_history(bf.decode(folder))
 
 
-def test_profile_field_changes(spark, sf001, hist):
+def test_profile_field_changes(spark, case):
+    sf001, hist = case
     want = {}
     for i, msgs in hist.items():
         for prev, cur in zip(msgs, msgs[1:]):
@@ -27,7 +29,8 @@ def test_profile_field_changes(spark, sf001, hist):
         assert bf._micros(got[k][1].replace(tzinfo=want[k][1].tzinfo)) == bf._micros(want[k][1])
 
 
-def test_user_history_versions(spark, sf001, hist):
+def test_user_history_versions(spark, case):
+    sf001, hist = case
     want = {}
     for i, msgs in hist.items():
         versions = []
@@ -46,7 +49,8 @@ def test_user_history_versions(spark, sf001, hist):
     assert got == want
 
 
-def test_null_overwrites(spark, sf001, hist):
+def test_null_overwrites(spark, case):
+    sf001, hist = case
     want = {}
     for i, msgs in hist.items():
         win = msgs[-1]
@@ -60,7 +64,9 @@ def test_null_overwrites(spark, sf001, hist):
     assert got == want
 
 
-def test_table_vs_topic_diff(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_table_vs_topic_diff(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     stored = {}
     for r in bf.rows(sf001, "stored_users"):
         k = r["id"].lower()
@@ -157,3 +163,22 @@ def test_parse_response_bodies(spark, request, which):
         g = got[row["fetch_seq"]]
         assert (g["status"], g["parsed"], g["n_results"], g["first_result"]) == (row["status"], ok, n, first)
     assert len(got) == len(seen)
+
+
+def test_republished_messages_decode_to_the_stored_rows(spark, odd):
+    from keyfeed import schemas
+    from keyfeed.operators import messages as msg
+    from pyspark.sql import functions as F
+
+    out = load.republish_users_to_topic(spark, odd)
+    rows = out.select("value", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+                      F.current_timestamp().alias("timestamp"))
+    dec = msg.decode_json(rows).collect()
+    stored = bf.rows(odd, "stored_users")
+    assert out.count() == len(stored)
+    want = sorted((tuple(r["id"].lower() if c == "id" else r[c] for c in schemas.TABLE_COLUMNS)
+                   for r in stored), key=repr)
+    got = sorted((tuple(r[c] for c in schemas.TABLE_COLUMNS) for r in dec), key=repr)
+    assert got == want
+    valid = {r["id"].lower() for r in stored if bf.UUID_RE.fullmatch(r["id"].lower())}
+    assert {r["id"] for r in dec if r["reason"] is None} == valid
