@@ -1,10 +1,12 @@
 """The keyed users table on files: DDL, replay-safe batch upserts and the resolved read.
 
-The table is an append log of upsert batches, partitioned by ``load`` (one per
-stream) and ``batch`` (its micro-batch id).  Writing a batch overwrites exactly its
-own partition, so a batch replayed after a failure replaces what it wrote before
-instead of adding copies.  Rows keep their order columns; reading resolves the
-latest row per key with one partial-then-final aggregate.
+The table is an append-only log of upsert batches, partitioned by ``load`` (one per
+stream), ``batch`` (its micro-batch id) and ``attempt`` (one per write).  A batch
+replayed after a failure is written again as a new attempt; its rows are the same
+as the first attempt's, and reading resolves the latest row per key, so copies
+change nothing.  Nothing is ever overwritten or deleted.  Rows keep their order
+columns; reading resolves the latest row per key with one partial-then-final
+aggregate.
 
 Compaction writes the resolved rows as a snapshot partition.  Reads then take the
 latest snapshot and the batches after it only (partition pruning), so the cost of a
@@ -13,6 +15,8 @@ read follows the number of keys rather than the length of the history.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +24,7 @@ from pyspark.sql import types as T
 from keyfeed import schemas
 from keyfeed.operators.keys import conform_columns, latest_by_key
 
-# Columns of the stored log: the 11 table columns, the order of the write, and partitions.
+# Columns of the stored log: the 11 table columns and the order of the write.
 LOG_ORDER = ["timestamp", "partition", "offset"]
 LOG_SCHEMA = T.StructType(
     list(schemas.TABLE_SCHEMA.fields)
@@ -29,6 +33,16 @@ LOG_SCHEMA = T.StructType(
        T.StructField("offset", T.LongType())]
 )
 
+# Columns of a quarantine table of refused messages.
+REJECTS_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+])
+
+PARTITION_COLUMNS = ["load", "batch", "attempt"]
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -40,20 +54,23 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)}{loc}")
 
 
-def ensure_table(spark: SparkSession, name: str, location: str) -> None:
-    """Create the keyed log table if it is absent; never alter an existing one.
+def ensure_table(spark: SparkSession, name: str, location: str, schema: T.StructType = LOG_SCHEMA,
+                 key: str | None = "id") -> None:
+    """Create a batch-log table if it is absent; never alter an existing one.
 
     ``CREATE TABLE IF NOT EXISTS`` accepts a different existing schema silently, so
     the schema is compared afterwards and a mismatch raises.
     """
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LOG_SCHEMA.fields)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = ", ".join(f"`{p}` string" for p in PARTITION_COLUMNS)
+    props = f" TBLPROPERTIES ('primary_key' = '{key}')" if key else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}, `load` string, `batch` string) "
-        f"USING parquet PARTITIONED BY (`load`, `batch`) LOCATION '{location}' "
-        f"TBLPROPERTIES ('primary_key' = 'id')")
+        f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}, {parts}) USING parquet "
+        f"PARTITIONED BY ({', '.join(f'`{p}`' for p in PARTITION_COLUMNS)}) "
+        f"LOCATION '{location}'{props}")
     got = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
-    want = [(f.name, f.dataType) for f in LOG_SCHEMA.fields] + [
-        ("load", T.StringType()), ("batch", T.StringType())]
+    want = [(f.name, f.dataType) for f in schema.fields] + [
+        (p, T.StringType()) for p in PARTITION_COLUMNS]
     if got != want:
         raise ValueError(f"table {name} exists with another schema: {got}")
 
@@ -67,21 +84,32 @@ def _snapshot_name(last_batch: int) -> str:
     return f"s{last_batch:012d}"
 
 
-def upsert_batch(rows: DataFrame, table: str, load: str, batch_id) -> None:
-    """Write one batch of keyed rows as its own partition, replacing an earlier attempt.
+def append_batch(rows: DataFrame, table: str, load: str, batch_id,
+                 schema: T.StructType = LOG_SCHEMA) -> str:
+    """Append one batch as a new attempt partition; returns the attempt id.
 
-    ``rows`` holds the 11 table columns and the order columns; missing columns become
-    nulls and extra ones are dropped before the write, so a write error is a real one.
+    Missing columns become nulls and extra ones are dropped before the write, so a
+    write error is a real one.
     """
-    conformed = conform_columns(rows, LOG_SCHEMA)
-    view = f"_upsert_{abs(hash((table, load, str(batch_id))))}"
+    attempt = uuid.uuid4().hex
+    conformed = conform_columns(rows, schema)
+    view = f"_batch_{attempt}"
     conformed.createOrReplaceTempView(view)
     try:
         rows.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {_quote(table)} "
-            f"PARTITION (`load` = '{load}', `batch` = '{batch_name(batch_id)}') SELECT * FROM {view}")
+            f"INSERT INTO TABLE {_quote(table)} PARTITION (`load` = '{load}', "
+            f"`batch` = '{batch_name(batch_id)}', `attempt` = '{attempt}') SELECT * FROM {view}")
     finally:
         rows.sparkSession.catalog.dropTempView(view)
+    return attempt
+
+
+def upsert_batch(rows: DataFrame, table: str, load: str, batch_id) -> str:
+    """Write one batch of keyed rows (11 table columns and the order columns).
+
+    Replaying the batch appends an identical attempt, which the keyed read absorbs.
+    """
+    return append_batch(rows, table, load, batch_id, LOG_SCHEMA)
 
 
 def resolved(log: DataFrame, key: str = "id") -> DataFrame:
@@ -90,14 +118,17 @@ def resolved(log: DataFrame, key: str = "id") -> DataFrame:
 
 
 def _batches(spark: SparkSession, table: str, load: str) -> list[str]:
-    """Partition names of one load, from the catalog's partition list (metadata only)."""
-    rows = spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()
+    """Batch names of one load, from the catalog's partition list (metadata only)."""
     prefix = f"load={load}/batch="
-    return sorted(r[0][len(prefix):] for r in rows if r[0].startswith(prefix))
+    names = set()
+    for r in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect():
+        if r[0].startswith(prefix):
+            names.add(r[0][len(prefix):].split("/", 1)[0])
+    return sorted(names)
 
 
 def live_log(spark: SparkSession, table: str, load: str) -> DataFrame:
-    """The log rows a read needs: the latest snapshot and every partition after it."""
+    """The log rows a read needs: the latest snapshot and every batch after it."""
     log = spark.table(table).filter(F.col("load") == load)
     snaps = [b for b in _batches(spark, table, load) if b.startswith("s")]
     if not snaps:
@@ -115,6 +146,14 @@ def scan_table(spark: SparkSession, table: str, load: str | None = None) -> Data
     return resolved(live_log(spark, table, load))
 
 
+def read_rejects(spark: SparkSession, table: str, load: str | None = None) -> DataFrame:
+    """Refused messages of a quarantine table, one row per message (replays removed)."""
+    q = spark.table(table)
+    if load is not None:
+        q = q.filter(F.col("load") == load)
+    return q.select(*REJECTS_SCHEMA.fieldNames()).dropDuplicates(["partition", "offset"])
+
+
 def compact(spark: SparkSession, table: str, load: str) -> str | None:
     """Write the current rows of a load, with their order columns, as a snapshot partition.
 
@@ -122,6 +161,8 @@ def compact(spark: SparkSession, table: str, load: str) -> str | None:
     the partitions it covers.  Nothing is deleted.  Returns the snapshot's name, or
     None when the load has no batches yet.
     """
+    from keyfeed.session import fresh_dir
+
     names = [b for b in _batches(spark, table, load) if b.startswith("b") and b[1:].isdigit()]
     if not names:
         return None
@@ -129,9 +170,7 @@ def compact(spark: SparkSession, table: str, load: str) -> str | None:
     snap = _snapshot_name(last)
     current = latest_by_key(live_log(spark, table, load), "id", LOG_ORDER,
                             schemas.VALUE_COLUMNS, keep_order=True)
-    from keyfeed.session import fresh_dir
-
     staged = fresh_dir(spark, f"compaction/{load}")
-    current.write.mode("overwrite").parquet(staged)
+    current.write.parquet(staged)
     upsert_batch(spark.read.parquet(staged), table, load, snap)
     return snap

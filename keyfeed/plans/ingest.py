@@ -40,20 +40,19 @@ def ingest(spark: SparkSession, classified_df: DataFrame, out_dir: str,
            topic: str = schemas.DEFAULT_TOPIC, job: str = "ingest") -> dict:
     """Publish accepted records and quarantine refused responses; returns paths and counts.
 
-    The classification is written once to ``<out_dir>/classified``; the topic part
-    and the quarantine are projections of that staged table.  Rerunning with the
-    same ``job`` name replaces its topic part, and ids are derived from the fetch,
-    so a rerun publishes the same ids.
+    ``out_dir`` must be a new folder.  The classification is written once to
+    ``<out_dir>/classified``; the topic part and the quarantine are projections of
+    that staged table.  Ids are derived from the fetch, so a rerun publishes the same
+    ids (and the load treats the repeated messages as copies).
     """
     staged_path = f"{out_dir}/classified"
-    classified_df.write.mode("overwrite").parquet(staged_path)
+    classified_df.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     accepted = staged.filter(F.col("reason").isNull())
     topic_dir = f"{out_dir}/topic/{topic}"
     topic_files.append_to_topic(wire_messages(accepted, topic), topic_dir, job)
     quarantine = f"{out_dir}/quarantine"
-    staged.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS) \
-        .write.mode("overwrite").parquet(quarantine)
+    staged.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).write.parquet(quarantine)
     counts = {r["reason"] or "accepted": r["n"] for r in
               staged.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
     log.info("ingest %s: %s", job, counts)

@@ -66,10 +66,11 @@ def load_topic(spark: SparkSession, topic_stream: DataFrame, source_id: str,
     saved offsets and changes nothing without new input.
     """
     base = shared_dir(spark)
-    name = stream_load.prepare_table(spark, namespace, table, f"{base}/tables/{namespace}/{table}")
+    name, rejects = stream_load.prepare_table(spark, namespace, table,
+                                              f"{base}/tables/{namespace}/{table}")
     load = _load_name(source_id, name)
     q = stream_load.upsert_stream(topic_stream, name, load, f"{base}/checkpoints/{load}",
-                                  f"{base}/quarantine/{namespace}/{table}", drain=True)
+                                  rejects, drain=True)
     stream_load.run_stream(q)
     return name, load
 
@@ -96,7 +97,8 @@ def resume_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     replay-safe upsert makes re-reading it harmless.
     """
     base = shared_dir(spark)
-    name = stream_load.prepare_table(spark, NAMESPACE, TABLE, f"{base}/tables/{NAMESPACE}/{TABLE}")
+    name, rejects = stream_load.prepare_table(spark, NAMESPACE, TABLE,
+                                              f"{base}/tables/{NAMESPACE}/{TABLE}")
     source = landed.table_path(folder, "topic_messages")
     load = _load_name("resume", source, name)
     resume = broadcast_if_small(committed_offsets(landed.read_commits(spark, folder)), 100_000)
@@ -109,12 +111,11 @@ def resume_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         return done, todo
 
     done, _ = split(landed.read_topic(spark, folder))
-    stream_load.write_batch(stream_load.decoded_for_table(done), name, load, "a-committed",
-                            f"{base}/quarantine/{NAMESPACE}/{TABLE}")
+    stream_load.write_batch(stream_load.decoded_for_table(done), name, load, "a-committed", rejects)
     stream = landed.stream_table(spark, folder, "topic_messages", schemas.TOPIC_SCHEMA)
     _, todo = split(stream)
-    q = stream_load.upsert_stream(todo, name, load, f"{base}/checkpoints/{load}",
-                                  f"{base}/quarantine/{NAMESPACE}/{TABLE}", drain=True)
+    q = stream_load.upsert_stream(todo, name, load, f"{base}/checkpoints/{load}", rejects,
+                                  drain=True)
     stream_load.run_stream(q)
     return tables.scan_table(spark, name, load)
 

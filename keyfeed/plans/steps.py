@@ -92,7 +92,7 @@ def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of accepted responses and of each refusal reason, gathered while the
     accepted rows are written."""
     accepted, _, obs = resp.split_rejects(ingest_jobs.classified(spark, folder))
-    accepted.write.mode("overwrite").parquet(fresh_dir(spark, "split_rejects"))
+    accepted.write.parquet(fresh_dir(spark, "split_rejects"))
     counts = obs.get
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "outcome string, rows bigint")
 

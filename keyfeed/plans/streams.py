@@ -27,8 +27,8 @@ def stream_hourly_accepted_counts(spark: SparkSession, folder: str) -> DataFrame
     base = fresh_dir(spark, "hourly_counts")
     counters.await_all(counters.hourly_accepted_counts(_topic_stream(spark, folder),
                                                        f"{base}/out", f"{base}/checkpoints"))
-    m = spark.read.parquet(f"{base}/out/messages")
-    i = spark.read.parquet(f"{base}/out/ids")
+    m = counters.read_latest(spark, f"{base}/out/messages", "window_start timestamp, messages bigint")
+    i = counters.read_latest(spark, f"{base}/out/ids", "window_start timestamp, distinct_ids bigint")
     return m.join(i, "window_start").select("window_start", "messages", "distinct_ids")
 
 
@@ -47,7 +47,7 @@ def stream_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = fresh_dir(spark, "outcome_counts")
     counters.await_all([counters.outcome_counts(_topic_stream(spark, folder), f"{base}/out",
                                                 f"{base}/checkpoint")])
-    return spark.read.parquet(f"{base}/out")
+    return counters.read_latest(spark, f"{base}/out", "outcome string, messages bigint")
 
 
 def stream_dedup_replays(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,5 +68,4 @@ def stream_ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
     q = stream_ingest.ingest_stream(responses, landed.read_runs(spark, folder), f"{base}/out",
                                     f"{base}/checkpoint")
     counters.await_all([q])
-    rows = spark.read.parquet(f"{base}/out/classified")
-    return rows.filter(F.col("reason").isNull()).select(*RECORD_COLUMNS)
+    return stream_ingest.read_accepted(spark, f"{base}/out").select(*RECORD_COLUMNS)

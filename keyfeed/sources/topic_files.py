@@ -1,9 +1,10 @@
 """An offline topic: a folder of Parquet files with the seven Kafka columns.
 
-Appending keeps each publishing job in its own sub-folder named by the job, so a
-rerun of the same job replaces its own files instead of adding copies.  Offsets
-are the sparse, per-record sequence numbers of the input; numbering rows densely
-would need a single partition.
+Each publishing job appends to its own sub-folder named by the job.  A rerun adds
+its messages again, as a producer retry does; the messages are byte-identical and
+at the same offsets, so the keyed load treats them as copies.  Offsets are the
+sparse, per-record sequence numbers of the input; numbering rows densely would need
+a single partition.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ def as_topic_rows(df: DataFrame, topic: str, value: str = "value", seq: str = "f
 
 
 def append_to_topic(rows: DataFrame, topic_dir: str, job: str) -> str:
-    """Write the rows as the job's part of the topic folder; returns the folder written."""
+    """Append the rows to the job's part of the topic folder; returns the folder written."""
     target = f"{topic_dir.rstrip('/')}/job={job}"
-    rows.write.mode("overwrite").parquet(target)
+    rows.write.mode("append").parquet(target)
     return target
 
 

@@ -2,8 +2,9 @@
 
 Every query keeps its progress and aggregation state in a checkpoint, so a
 replayed micro-batch is neither counted twice nor lost.  Result tables that are
-small by construction (one row per hour or per outcome) are rewritten whole by
-each micro-batch; large outputs are appended through the exactly-once file sink.
+small by construction (one row per hour or per outcome) are written whole by each
+micro-batch into a new folder (``keyfeed.sources.attempts``), and readers take the
+latest finished one; large outputs are appended through the exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -16,11 +17,23 @@ from keyfeed.operators import messages as msg
 
 
 def _rewrite(path: str):
+    from keyfeed.sources.attempts import attempt_path
+
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(attempt_path(path, batch_id))
     return each_batch
 
 
+def read_latest(spark, path: str, schema: str):
+    """The latest finished result written by ``_rewrite``; empty when there is none."""
+    from keyfeed.sources.attempts import latest_finished_attempt
+
+    latest = latest_finished_attempt(spark, path)
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(latest)
+
+
 def _start(df: DataFrame, checkpoint: str, mode: str, sink_batch=None, sink_path=None,
            drain: bool = True) -> StreamingQuery:
     from keyfeed.session import prefer_disk_state

@@ -2,8 +2,10 @@
 
 A fetch_seq that lands again later is dropped by a streaming deduplication on
 fetch_seq, so every response is published or quarantined once.  Each micro-batch
-stages its classified rows under its batch id, then publishes the accepted ones
-as its own topic part; a replayed batch rewrites the same files.
+stages its classified rows in a new folder of its batch, then publishes the
+accepted ones as its own topic part.  A batch replayed after a failure writes an
+identical copy, which readers of the staged rows remove and the keyed load treats
+as repeated messages.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyfeed import schemas
 from keyfeed.operators import responses as resp
 from keyfeed.sources import topic_files
+from keyfeed.sources.attempts import attempt_path, finished_attempts
 
 
 def ingest_stream(responses_stream: DataFrame, runs: DataFrame, out_dir: str, checkpoint: str,
@@ -25,14 +28,14 @@ def ingest_stream(responses_stream: DataFrame, runs: DataFrame, out_dir: str, ch
     cls = resp.classify_responses(responses_stream, runs, dedupe=False).dropDuplicates(["fetch_seq"])
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        staged = f"{out_dir}/classified/batch={batch_id}"
-        df.write.mode("overwrite").parquet(staged)
+        staged = attempt_path(f"{out_dir}/classified", batch_id)
+        df.write.parquet(staged)
         rows = df.sparkSession.read.parquet(staged)
         acc = rows.filter(F.col("reason").isNull())
         topic_files.append_to_topic(wire_messages(acc, topic), f"{out_dir}/topic/{topic}",
                                     f"stream-{batch_id}")
         rows.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+            .write.parquet(attempt_path(f"{out_dir}/quarantine", batch_id))
 
     from keyfeed.session import prefer_disk_state
 
@@ -41,3 +44,12 @@ def ingest_stream(responses_stream: DataFrame, runs: DataFrame, out_dir: str, ch
     if drain:
         w = w.trigger(availableNow=True)
     return w.start()
+
+
+def read_accepted(spark, out_dir: str) -> DataFrame:
+    """Accepted records staged by ``ingest_stream``, one per fetch_seq."""
+    paths = finished_attempts(spark, f"{out_dir}/classified")
+    if not paths:
+        return spark.createDataFrame([], "fetch_seq bigint, reason string")
+    rows = spark.read.parquet(*paths).filter(F.col("reason").isNull())
+    return rows.distinct()

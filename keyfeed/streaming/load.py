@@ -1,11 +1,12 @@
 """The streaming load: topic messages upserted by id into the keyed table.
 
 Each micro-batch is decoded once and persisted for its two writes: accepted rows
-go to the keyed log as the batch's own partition, refused ones to the quarantine
-as the batch's own folder.  Both writes overwrite only what that batch id wrote,
-so a batch replayed after a failure (Spark reruns it under the same id) leaves the
-same files.  The checkpoint records read offsets, so a restart continues where
-the previous run stopped and a restart without new input changes nothing.
+go to the keyed log and refused ones to the quarantine table, each as a new
+partition of that batch.  A batch replayed after a failure (Spark reruns it under
+the same id, over the same offsets) appends an identical copy, which the keyed
+read and the quarantine read absorb; nothing is overwritten.  The checkpoint
+records read offsets, so a restart continues where the previous run stopped and
+a restart without new input changes nothing.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def decoded_for_table(topic_rows: DataFrame) -> DataFrame:
                            keep=("partition", "offset", "timestamp"))
 
 
-def write_batch(decoded: DataFrame, table: str, load: str, batch_id, quarantine_dir: str) -> dict:
+def write_batch(decoded: DataFrame, table: str, load: str, batch_id, quarantine: str) -> dict:
     """Upsert one decoded batch and quarantine its refused rows; returns per-outcome counts.
 
     The batch is decoded once and kept for its two writes; the counts per outcome are
@@ -46,8 +47,8 @@ def write_batch(decoded: DataFrame, table: str, load: str, batch_id, quarantine_
     try:
         good = decoded.filter(F.col("reason").isNull())
         tables.upsert_batch(good, table, load, batch_id)
-        decoded.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{quarantine_dir}/load={load}/batch={batch_id}")
+        tables.append_batch(decoded.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
+                            quarantine, load, batch_id, tables.REJECTS_SCHEMA)
         counts = obs.get
         log.info("load %s batch %s: %s", load, batch_id, counts)
         return counts
@@ -56,7 +57,7 @@ def write_batch(decoded: DataFrame, table: str, load: str, batch_id, quarantine_
 
 
 def upsert_stream(topic_stream: DataFrame, table: str, load: str, checkpoint: str,
-                  quarantine_dir: str, drain: bool = True,
+                  quarantine: str, drain: bool = True,
                   processing_time: str | None = None, on_batch=None,
                   compact_every: int | None = None) -> StreamingQuery:
     """Start the load of a topic stream into ``table``.
@@ -73,7 +74,7 @@ def upsert_stream(topic_stream: DataFrame, table: str, load: str, checkpoint: st
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
         # Decoding runs on the micro-batch as a batch DataFrame, which Spark can spread
         # over all cores even when the batch arrived as a single split.
-        counts = write_batch(decoded_for_table(batch_df), table, load, batch_id, quarantine_dir)
+        counts = write_batch(decoded_for_table(batch_df), table, load, batch_id, quarantine)
         if compact_every and (batch_id + 1) % compact_every == 0:
             tables.compact(batch_df.sparkSession, table, load)
         if on_batch is not None:
@@ -97,9 +98,16 @@ def run_stream(query: StreamingQuery, timeout_s: float | None = None) -> Streami
     return query
 
 
-def prepare_table(spark: SparkSession, namespace: str, table: str, location: str) -> str:
-    """Create the namespace and the keyed table if absent; returns the qualified name."""
+def prepare_table(spark: SparkSession, namespace: str, table: str, location: str) -> tuple[str, str]:
+    """Create the namespace, the keyed table and its quarantine table if absent.
+
+    Returns the qualified names of the table and of the quarantine
+    (``<table>_rejects``, stored beside the table).
+    """
     tables.ensure_namespace(spark, namespace)
     name = f"{namespace}.{table}"
     tables.ensure_table(spark, name, location)
-    return name
+    rejects = f"{name}_rejects"
+    tables.ensure_table(spark, rejects, f"{location.rstrip('/')}_rejects", tables.REJECTS_SCHEMA,
+                        key=None)
+    return name, rejects

@@ -69,7 +69,10 @@ def test_upsert_twice_equals_once(spark, sf001):
     tables.upsert_batch(good, "prop_ns.users_log", "once", 0)
     two = sorted(tuple(r) for r in tables.scan_table(spark, "prop_ns.users_log", "once").collect())
     assert one == two
-    assert spark.table("prop_ns.users_log").filter("load = 'once'").count() == good.count()
+    # The log keeps both attempts; they are identical, and nothing was overwritten.
+    log = spark.table("prop_ns.users_log").filter("load = 'once'")
+    assert log.count() == 2 * good.count()
+    assert log.select("attempt").distinct().count() == 2
 
 
 def test_existing_table_with_other_schema_is_refused(spark):
@@ -82,7 +85,7 @@ def test_existing_table_with_other_schema_is_refused(spark):
 
 def test_failure_after_write_before_commit_replays_to_same_table(spark, sf001):
     base = tempfile.mkdtemp(prefix="recovery-")
-    name = stream_load.prepare_table(spark, "prop_ns", "recovered", f"{base}/table")
+    name, rejects = stream_load.prepare_table(spark, "prop_ns", "recovered", f"{base}/table")
     topic_dir = f"{base}/topic"
     rows = landed.read_topic(spark, sf001)
     # Three files so the stream runs three micro-batches.
@@ -97,18 +100,20 @@ def test_failure_after_write_before_commit_replays_to_same_table(spark, sf001):
         if batch_id == 1 and calls.count(1) == 1:
             raise RuntimeError("made-up failure between write and commit")
 
-    q = stream_load.upsert_stream(src(), name, "rec", f"{base}/ckpt", f"{base}/q", on_batch=fail_once)
+    q = stream_load.upsert_stream(src(), name, "rec", f"{base}/ckpt", rejects, on_batch=fail_once)
     with pytest.raises(Exception):
         stream_load.run_stream(q)
-    q = stream_load.upsert_stream(src(), name, "rec", f"{base}/ckpt", f"{base}/q", on_batch=fail_once)
+    q = stream_load.upsert_stream(src(), name, "rec", f"{base}/ckpt", rejects, on_batch=fail_once)
     stream_load.run_stream(q)
     assert calls.count(1) == 2
     got = sorted(tuple(r) for r in tables.scan_table(spark, name, "rec").collect())
     want = sorted(tuple(r) for r in load.current_users(spark, sf001).collect())
     assert got == want
-    q = stream_load.upsert_stream(src(), name, "rec", f"{base}/ckpt", f"{base}/q", on_batch=fail_once)
+    q = stream_load.upsert_stream(src(), name, "rec", f"{base}/ckpt", rejects, on_batch=fail_once)
     stream_load.run_stream(q)
     assert sorted(tuple(r) for r in tables.scan_table(spark, name, "rec").collect()) == want
+    refused = tables.read_rejects(spark, rejects, "rec")
+    assert refused.count() == load.topic_load_rejects(spark, sf001).count()
 
 
 def _plan(df):
