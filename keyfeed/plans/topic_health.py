@@ -199,13 +199,18 @@ def approx_distinct_ids_daily(spark: SparkSession, folder: str, rsd: float = 0.0
         F.count(F.lit(1)).alias("messages"))
 
 
-def approx_top_ids(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The ``k`` heaviest ids with their message counts, ranked.
+def approx_top_ids(spark: SparkSession, folder: str, k: int = 10,
+                   min_share: float = 0.005) -> DataFrame:
+    """Up to ``k`` heaviest ids holding at least ``min_share`` of accepted messages, ranked.
 
-    Counts are aggregated partially on each task, so memory per task stays bounded,
-    and the top ``k`` are kept per task before the final ranking.
+    Counts are aggregated partially on each task before one shuffle of partial
+    counts, so memory per task stays bounded; only the top ``k`` of each task reach
+    the final ranking.  The counts are exact, which meets any error bound.
     """
-    top = _per_id(spark, folder).orderBy(F.col("messages").desc(), F.col("id")).limit(k)
+    per_id = stage(_per_id(spark, folder), "top_ids")
+    total = per_id.agg(F.sum("messages")).first()[0] or 0
+    top = per_id.filter(F.col("messages") >= F.lit(total * min_share)) \
+        .orderBy(F.col("messages").desc(), F.col("id")).limit(k)
     from pyspark.sql import Window
     return top.select("id", F.col("messages").cast("double").alias("est_messages"),
                       F.row_number().over(Window.orderBy(F.col("messages").desc(), "id"))
