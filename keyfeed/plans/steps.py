@@ -152,7 +152,8 @@ def _catalog_round_trip(spark: SparkSession, folder: str, table: str) -> DataFra
     and read the table back: the DDL and the batch write are safe to repeat."""
     base = shared_dir(spark)
     for _ in range(2):
-        tables.ensure_namespace(spark, load_jobs.NAMESPACE)
+        tables.ensure_namespace(spark, load_jobs.NAMESPACE,
+                                f"{base}/tables/{load_jobs.NAMESPACE}.db")
         tables.ensure_table(spark, f"{load_jobs.NAMESPACE}.{table}",
                             f"{base}/tables/{load_jobs.NAMESPACE}/{table}")
     name = f"{load_jobs.NAMESPACE}.{table}"

@@ -104,7 +104,8 @@ def prepare_table(spark: SparkSession, namespace: str, table: str, location: str
     Returns the qualified names of the table and of the quarantine
     (``<table>_rejects``, stored beside the table).
     """
-    tables.ensure_namespace(spark, namespace)
+    parent = location.rstrip("/").rsplit("/", 1)[0]
+    tables.ensure_namespace(spark, namespace, f"{parent}/{namespace}.db")
     name = f"{namespace}.{table}"
     tables.ensure_table(spark, name, location)
     rejects = f"{name}_rejects"

@@ -60,7 +60,7 @@ def test_accepted_plus_rejected_is_the_input(spark, odd):
 
 def test_upsert_twice_equals_once(spark, sf001):
     base = tempfile.mkdtemp(prefix="upsert-")
-    tables.ensure_namespace(spark, "prop_ns")
+    tables.ensure_namespace(spark, "prop_ns", f"{base}/prop_ns.db")
     tables.ensure_table(spark, "prop_ns.users_log", f"{base}/log")
     tables.ensure_table(spark, "prop_ns.users_log", f"{base}/log")
     good = load.accepted_messages(spark, sf001)
@@ -77,7 +77,7 @@ def test_upsert_twice_equals_once(spark, sf001):
 
 def test_existing_table_with_other_schema_is_refused(spark):
     base = tempfile.mkdtemp(prefix="ddl-")
-    tables.ensure_namespace(spark, "prop_ns")
+    tables.ensure_namespace(spark, "prop_ns", f"{base}/prop_ns.db")
     spark.sql(f"CREATE TABLE IF NOT EXISTS prop_ns.other (a int) USING parquet LOCATION '{base}/o'")
     with pytest.raises(ValueError):
         tables.ensure_table(spark, "prop_ns.other", f"{base}/o")
@@ -133,7 +133,7 @@ def test_hot_paths_stay_in_the_jvm(spark, sf001):
 
 def test_compaction_keeps_the_table_and_prunes_reads(spark, sf001):
     base = tempfile.mkdtemp(prefix="compact-")
-    tables.ensure_namespace(spark, "prop_ns")
+    tables.ensure_namespace(spark, "prop_ns", f"{base}/prop_ns.db")
     tables.ensure_table(spark, "prop_ns.compacted", f"{base}/log")
     good = load.accepted_messages(spark, sf001)
     parts = [good.filter(F.pmod("offset", F.lit(3)) == i) for i in range(3)]
