@@ -51,9 +51,10 @@ def http_status_daily(spark: SparkSession, folder: str) -> DataFrame:
     r = distinct_responses(spark, folder, "fetched_at", "status") \
         .withColumn("day", F.to_date("fetched_at"))
     per = r.groupBy("day", "status").agg(F.count(F.lit(1)).alias("responses"))
-    totals = per.groupBy("day").agg(F.sum("responses").alias("_t"))
-    return per.join(totals, "day").select(
-        "day", "status", "responses", (F.col("responses") / F.col("_t")).alias("share"))
+    # A day holds one row per status, so the day total is a small window.
+    from pyspark.sql import Window
+    day_total = F.sum("responses").over(Window.partitionBy("day"))
+    return per.select("day", "status", "responses", (F.col("responses") / day_total).alias("share"))
 
 
 def _latencies(spark: SparkSession, folder: str) -> DataFrame:

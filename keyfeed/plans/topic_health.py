@@ -17,46 +17,59 @@ from keyfeed.sources import landed
 MAX_PARTITIONS = 100_000
 
 
+def _progress(commits: DataFrame) -> DataFrame:
+    """Per partition of the stopped load: committed end offset (null when none), last
+    commit time, and the offset ranges of batches written but not committed.
+
+    One row per partition, so it is broadcast (after a bounded row count) rather
+    than shuffled against the topic.
+    """
+    return commits.groupBy("partition").agg(
+        F.max(F.when(F.col("committed_at").isNotNull(), F.col("end_offset"))).alias("committed"),
+        F.max("committed_at").alias("last_commit"),
+        F.collect_set(F.when(F.col("committed_at").isNull(),
+                             F.struct("start_offset", "end_offset"))).alias("open_ranges"))
+
+
 def pending_after_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages a restarted load still has to read: offset >= last committed end offset."""
-    commits = landed.read_commits(spark, folder)
-    resume = broadcast_if_small(committed_offsets(commits), MAX_PARTITIONS)
-    open_batches = broadcast_if_small(
-        commits.filter(F.col("committed_at").isNull())
-        .select("partition", "start_offset", "end_offset").distinct(), MAX_PARTITIONS)
+    """Messages a restarted load still has to read: offset >= last committed end offset.
+
+    The topic is scanned once against the broadcast per-partition progress; whether a
+    message lies in an uncommitted batch is a test over that partition's few ranges.
+    """
+    progress = broadcast_if_small(_progress(landed.read_commits(spark, folder)), MAX_PARTITIONS)
     topic = landed.read_topic(spark, folder).select("partition", "offset", "timestamp")
-    todo = topic.join(resume, "partition", "left") \
-        .filter(F.col("offset") >= F.coalesce(F.col("resume_offset"), F.lit(0)))
-    flagged = todo.alias("m").join(
-        open_batches.alias("u"),
-        (F.col("m.partition") == F.col("u.partition"))
-        & (F.col("m.offset") >= F.col("u.start_offset")) & (F.col("m.offset") < F.col("u.end_offset")),
-        "left_semi")
-    marks = flagged.select("partition", "offset").distinct().withColumn("_in", F.lit(True))
-    return todo.join(marks, ["partition", "offset"], "left").select(
-        "partition", "offset", "timestamp",
-        F.coalesce(F.col("_in"), F.lit(False)).alias("in_uncommitted_batch"))
+    j = topic.join(progress, "partition", "left")
+    in_open = F.coalesce(F.exists(
+        F.col("open_ranges"),
+        lambda r: (F.col("offset") >= r["start_offset"]) & (F.col("offset") < r["end_offset"])),
+        F.lit(False))
+    return j.filter(F.col("offset") >= F.coalesce(F.col("committed"), F.lit(0))).select(
+        "partition", "offset", "timestamp", in_open.alias("in_uncommitted_batch"))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Per partition: end of the topic, committed progress, lag in offsets and messages."""
+    """Per partition: end of the topic, committed progress, lag in offsets and messages.
+
+    One pass over the topic against the broadcast per-partition progress; partitions
+    known only from the progress are added from that small table.
+    """
+    progress = broadcast_if_small(_progress(landed.read_commits(spark, folder)), MAX_PARTITIONS)
     topic = landed.read_topic(spark, folder).select("partition", "offset")
-    commits = landed.read_commits(spark, folder)
-    committed = commits.groupBy("partition").agg(
-        F.max(F.when(F.col("committed_at").isNotNull(), F.col("end_offset"))).alias("c"),
-        F.max("committed_at").alias("last_commit"))
-    ends = topic.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
-    parts = ends.select("partition").unionByName(committed.select("partition")).distinct()
-    base = parts.join(ends, "partition", "left").join(committed, "partition", "left").select(
-        "partition", F.coalesce("end_offset", F.lit(0)).cast("long").alias("end_offset"),
-        F.coalesce("c", F.lit(0)).cast("long").alias("committed_offset"), "last_commit")
-    side = broadcast_if_small(base.select("partition", "committed_offset"), MAX_PARTITIONS)
-    lagging = topic.join(side, "partition").filter(F.col("offset") >= F.col("committed_offset")) \
-        .groupBy("partition").agg(F.count(F.lit(1)).alias("lag_messages"))
-    return base.join(lagging, "partition", "left").select(
-        "partition", "end_offset", "committed_offset",
-        (F.col("end_offset") - F.col("committed_offset")).alias("lag_offsets"),
-        F.coalesce("lag_messages", F.lit(0)).cast("long").alias("lag_messages"), "last_commit")
+    committed = F.coalesce(F.col("committed"), F.lit(0)).cast("long")
+    per_part = topic.join(progress, "partition", "left").groupBy("partition").agg(
+        (F.max("offset") + 1).alias("end_offset"),
+        F.max(committed).alias("committed_offset"),
+        F.count_if(F.col("offset") >= committed).alias("lag_messages"),
+        F.max("last_commit").alias("last_commit"))
+    only_progress = progress.join(per_part.select("partition"), "partition", "left_anti").select(
+        "partition", F.lit(0).cast("long").alias("end_offset"),
+        committed.alias("committed_offset"), F.lit(0).cast("long").alias("lag_messages"),
+        "last_commit")
+    both = per_part.unionByName(only_progress)
+    return both.select("partition", "end_offset", "committed_offset",
+                       (F.col("end_offset") - F.col("committed_offset")).alias("lag_offsets"),
+                       "lag_messages", "last_commit")
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
