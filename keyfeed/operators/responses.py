@@ -10,6 +10,8 @@ responses; the profile stays a variant until it is flattened, which keeps
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -226,7 +228,7 @@ def split_rejects(df: DataFrame, reasons=INGEST_REASONS, reason: str = "reason",
     """
     from pyspark.sql import Observation
 
-    obs = Observation(name)
+    obs = Observation(f"{name}_{uuid.uuid4().hex}")
     aggs = [F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col(reason).isNull()).alias("accepted")]
     aggs += [F.count_if(F.col(reason) == r).alias(r) for r in reasons]

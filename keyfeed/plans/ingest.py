@@ -8,6 +8,8 @@ writes the refused ones with their reason to a quarantine table.
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 import logging
 
@@ -45,16 +47,22 @@ def ingest(spark: SparkSession, classified_df: DataFrame, out_dir: str,
     that staged table.  Ids are derived from the fetch, so a rerun publishes the same
     ids (and the load treats the repeated messages as copies).
     """
+    from pyspark.sql import Observation
+
+    obs = Observation(f"ingest_{uuid.uuid4().hex}")
+    counted = classified_df.observe(
+        obs, F.count(F.lit(1)).alias("responses"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in resp.INGEST_REASONS])
     staged_path = f"{out_dir}/classified"
-    classified_df.write.parquet(staged_path)
+    counted.write.parquet(staged_path)
+    counts = obs.get
     staged = spark.read.parquet(staged_path)
     accepted = staged.filter(F.col("reason").isNull())
     topic_dir = f"{out_dir}/topic/{topic}"
     topic_files.append_to_topic(wire_messages(accepted, topic), topic_dir, job)
     quarantine = f"{out_dir}/quarantine"
     staged.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).write.parquet(quarantine)
-    counts = {r["reason"] or "accepted": r["n"] for r in
-              staged.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
     log.info("ingest %s: %s", job, counts)
     return {"staged": staged_path, "topic": topic_dir, "quarantine": quarantine, "counts": counts}
 

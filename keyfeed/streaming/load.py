@@ -11,6 +11,8 @@ a restart without new input changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,7 @@ def write_batch(decoded: DataFrame, table: str, load: str, batch_id, quarantine:
     """
     from pyspark.sql import Observation
 
-    obs = Observation(f"load_{load}_{batch_id}")
+    obs = Observation(f"load_{uuid.uuid4().hex}")
     decoded = decoded.observe(
         obs, F.count(F.lit(1)).alias("messages"),
         *[F.count_if(F.col("reason") == r).alias(r) for r in msg.TOPIC_REASONS]).persist()
