@@ -11,12 +11,14 @@ from keyfeed.plans import identity, ingest, load, run_health, streams, topic_hea
 REASONS = ["late", "http_error", "malformed_body", "empty_results", "missing_field"]
 
 
-@pytest.fixture(scope="module")
-def ing(sf001):
-    return bf.ingest(sf001)
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def case(request):
+    folder = request.getfixturevalue(request.param)
+    return folder, bf.ingest(folder)
 
 
-def test_ingest_run_summary(spark, sf001, ing):
+def test_ingest_run_summary(spark, case):
+    sf001, ing = case
     runs = {r["run_id"]: r for r in bf.rows(sf001, "ingest_runs")}
     got = {r["run_id"]: r for r in run_health.ingest_run_summary(spark, sf001).collect()}
     assert set(got) == set(runs)
@@ -31,7 +33,8 @@ def test_ingest_run_summary(spark, sf001, ing):
         assert math.isclose(g["per_second"], acc / run["window_s"])
 
 
-def test_producer_and_failed_runs(spark, sf001, ing):
+def test_producer_and_failed_runs(spark, case):
+    sf001, ing = case
     runs = {r["run_id"]: r for r in bf.rows(sf001, "ingest_runs")}
     got = {r["producer"]: r for r in run_health.producer_run_stats(spark, sf001).collect()}
     for p in {r["producer"] for r in runs.values()}:
@@ -48,7 +51,8 @@ def test_producer_and_failed_runs(spark, sf001, ing):
             assert rid not in failed
 
 
-def test_profiles_fetched_twice_and_post_code_types(spark, sf001, ing):
+def test_profiles_fetched_twice_and_post_code_types(spark, case):
+    sf001, ing = case
     by_user = {}
     for seq, v in ing.items():
         if v["reason"] is None and v["username"] is not None:
