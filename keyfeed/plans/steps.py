@@ -165,14 +165,20 @@ def _catalog_round_trip(spark: SparkSession, folder: str, table: str) -> DataFra
 
 
 def ensure_namespace(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the namespace (and table) twice, load the topic, read the table back:
+    repeating the DDL changes nothing."""
     return _catalog_round_trip(spark, folder, "created_users_ddl_check")
 
 
 def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the keyed table twice (the second time finds it and leaves it), load the
+    topic, read the table back."""
     return _catalog_round_trip(spark, folder, "created_users_ddl_check")
 
 
 def upsert_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the decoded topic as one batch twice and read the table back: the repeat
+    leaves the current rows unchanged."""
     return _catalog_round_trip(spark, folder, "created_users_batch_check")
 
 
