@@ -11,7 +11,7 @@ from keyfeed import schemas
 from keyfeed.operators import keys
 from keyfeed.operators import messages as msg
 from keyfeed.operators import tables
-from keyfeed.session import broadcast_if_small, fresh_dir, shared_dir, stage
+from keyfeed.session import fresh_dir, shared_dir, stage
 from keyfeed.sources import landed
 from keyfeed.streaming import load as stream_load
 
@@ -99,23 +99,12 @@ def resume_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     base = shared_dir(spark)
     name, rejects = stream_load.prepare_table(spark, NAMESPACE, TABLE,
                                               f"{base}/tables/{NAMESPACE}/{TABLE}")
-    source = landed.table_path(folder, "topic_messages")
-    load = _load_name("resume", source, name)
-    resume = broadcast_if_small(committed_offsets(landed.read_commits(spark, folder)), 100_000)
-
-    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        j = rows.join(resume, "partition", "left") \
-            .withColumn("_from", F.coalesce(F.col("resume_offset"), F.lit(0)))
-        done = j.filter(F.col("offset") < F.col("_from")).drop("resume_offset", "_from")
-        todo = j.filter(F.col("offset") >= F.col("_from")).drop("resume_offset", "_from")
-        return done, todo
-
-    done, _ = split(landed.read_topic(spark, folder))
-    stream_load.write_batch(stream_load.decoded_for_table(done), name, load, "a-committed", rejects)
-    stream = landed.stream_table(spark, folder, "topic_messages", schemas.TOPIC_SCHEMA)
-    _, todo = split(stream)
-    q = stream_load.upsert_stream(todo, name, load, f"{base}/checkpoints/{load}", rejects,
-                                  drain=True)
+    load = _load_name("resume", landed.table_path(folder, "topic_messages"), name)
+    q = stream_load.resume_stream(
+        landed.read_topic(spark, folder),
+        landed.stream_table(spark, folder, "topic_messages", schemas.TOPIC_SCHEMA),
+        committed_offsets(landed.read_commits(spark, folder)),
+        name, load, f"{base}/checkpoints/{load}", rejects)
     stream_load.run_stream(q)
     return tables.scan_table(spark, name, load)
 

@@ -9,7 +9,6 @@ started with ``drain=False`` over a live source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyfeed import schemas
 from keyfeed.session import fresh_dir

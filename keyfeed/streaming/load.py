@@ -114,3 +114,30 @@ def prepare_table(spark: SparkSession, namespace: str, table: str, location: str
     tables.ensure_table(spark, rejects, f"{location.rstrip('/')}_rejects", tables.REJECTS_SCHEMA,
                         key=None)
     return name, rejects
+
+
+def resume_stream(topic_rows: DataFrame, topic_stream: DataFrame, resume_offsets: DataFrame,
+                  table: str, load: str, checkpoint: str, quarantine: str,
+                  drain: bool = True) -> StreamingQuery:
+    """Finish a load that stopped, from the offsets it had committed.
+
+    ``resume_offsets`` holds one row per partition (``partition``, ``resume_offset``):
+    the end of the last committed batch.  What the committed batches had written is
+    written again first (from ``topic_rows``, a batch read of the topic), then
+    ``topic_stream`` is loaded from each partition's resume offset onward (from the
+    start where a partition has none), which re-reads an uncommitted batch.  The
+    append-only table makes the repeated rows harmless.  With a live Kafka source
+    the checkpoint itself holds these offsets and a plain ``upsert_stream`` resumes.
+    """
+    from keyfeed.session import broadcast_if_small
+
+    side = broadcast_if_small(resume_offsets.select("partition", "resume_offset"), 1_000_000)
+
+    def split(rows: DataFrame, before: bool) -> DataFrame:
+        j = rows.join(side, "partition", "left")
+        start = F.coalesce(F.col("resume_offset"), F.lit(0))
+        cond = F.col("offset") < start if before else F.col("offset") >= start
+        return j.filter(cond).drop("resume_offset")
+
+    write_batch(decoded_for_table(split(topic_rows, True)), table, load, "a-committed", quarantine)
+    return upsert_stream(split(topic_stream, False), table, load, checkpoint, quarantine, drain=drain)

@@ -1,7 +1,5 @@
 """Properties of the codec and the keyed upsert, and the shape of the hot-path plans."""
 
-import datetime as dt
-import os
 import tempfile
 
 import pytest
