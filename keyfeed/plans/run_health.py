@@ -10,7 +10,7 @@ from keyfeed.plans.ingest import classified
 from keyfeed.session import broadcast_if_small
 from keyfeed.sources import landed
 
-MAX_RUNS = 10_000_000
+MAX_RUNS = 1_000_000
 
 
 def distinct_responses(spark: SparkSession, folder: str, *cols: str) -> DataFrame:

@@ -15,6 +15,9 @@ from keyfeed.sources import landed
 
 # Partitions of a topic are few; their per-partition summaries are broadcast up to this bound.
 MAX_PARTITIONS = 100_000
+# Batches are committed in order, so a stopped load leaves few uncommitted batches
+# per partition; the broadcast progress carries at most this many ranges per partition.
+MAX_OPEN_RANGES = 1_000
 
 
 def _progress(commits: DataFrame) -> DataFrame:
@@ -31,13 +34,23 @@ def _progress(commits: DataFrame) -> DataFrame:
                              F.struct("start_offset", "end_offset"))).alias("open_ranges"))
 
 
+def _bounded_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-partition progress, broadcast after checking its rows and range arrays."""
+    progress = stage(_progress(landed.read_commits(spark, folder)), "load_progress")
+    widest = progress.agg(F.max(F.size("open_ranges"))).first()[0] or 0
+    if widest > MAX_OPEN_RANGES:
+        raise ValueError(f"{widest} uncommitted batches in one partition; expected at most "
+                         f"{MAX_OPEN_RANGES}")
+    return broadcast_if_small(progress, MAX_PARTITIONS)
+
+
 def pending_after_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Messages a restarted load still has to read: offset >= last committed end offset.
 
     The topic is scanned once against the broadcast per-partition progress; whether a
     message lies in an uncommitted batch is a test over that partition's few ranges.
     """
-    progress = broadcast_if_small(_progress(landed.read_commits(spark, folder)), MAX_PARTITIONS)
+    progress = _bounded_progress(spark, folder)
     topic = landed.read_topic(spark, folder).select("partition", "offset", "timestamp")
     j = topic.join(progress, "partition", "left")
     in_open = F.coalesce(F.exists(
@@ -54,7 +67,7 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     One pass over the topic against the broadcast per-partition progress; partitions
     known only from the progress are added from that small table.
     """
-    progress = broadcast_if_small(_progress(landed.read_commits(spark, folder)), MAX_PARTITIONS)
+    progress = _bounded_progress(spark, folder)
     topic = landed.read_topic(spark, folder).select("partition", "offset")
     committed = F.coalesce(F.col("committed"), F.lit(0)).cast("long")
     per_part = topic.join(progress, "partition", "left").groupBy("partition").agg(
