@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyfeed.functions.time import utc_hour
+
 
 def _cols(names) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -76,7 +78,7 @@ def running_max_before(df: DataFrame, key: str, order: list[str], bucket: Column
 
 
 def hour_bucket(ts: str = "timestamp") -> Column:
-    return F.date_trunc("hour", F.col(ts))
+    return utc_hour(ts)
 
 
 def offset_bucket(offset: str = "offset", size: int = 1 << 20) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfeed.functions.time import utc_date
 from keyfeed.operators.responses import INGEST_REASONS
 from keyfeed.plans.ingest import classified
 from keyfeed.session import broadcast_if_small
@@ -49,7 +50,7 @@ def ingest_run_summary(spark: SparkSession, folder: str) -> DataFrame:
 def http_status_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day and status (null for transport errors): responses and share of the day."""
     r = distinct_responses(spark, folder, "fetched_at", "status") \
-        .withColumn("day", F.to_date("fetched_at"))
+        .withColumn("day", utc_date("fetched_at"))
     per = r.groupBy("day", "status").agg(F.count(F.lit(1)).alias("responses"))
     # A day holds one row per status, so the day total is a small window.
     from pyspark.sql import Window

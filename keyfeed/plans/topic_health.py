@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfeed import schemas
-from keyfeed.plans import load as load_sql
+from keyfeed.functions.time import utc_date
 from keyfeed.operators import messages as msg
 from keyfeed.operators import sequence as seq
+from keyfeed.plans import load as load_sql
 from keyfeed.plans.load import accepted_messages
 from keyfeed.session import broadcast_if_small, stage
 from keyfeed.sources import landed
@@ -206,7 +207,7 @@ def id_activity_span(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_distinct_ids_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: distinct valid ids and accepted messages."""
-    acc = accepted_messages(spark, folder).withColumn("day", F.to_date("timestamp"))
+    acc = accepted_messages(spark, folder).withColumn("day", utc_date("timestamp"))
     per_id = acc.groupBy("day", "id").agg(F.count(F.lit(1)).alias("n"))
     return per_id.groupBy("day").agg(F.count(F.lit(1)).alias("ids"),
                                      F.sum("n").cast("long").alias("messages"))
@@ -219,7 +220,7 @@ def approx_distinct_ids_daily(spark: SparkSession, folder: str, rsd: float = 0.0
     well inside 5%.  The sketch is merged partially before the shuffle, so its cost
     does not grow with the number of ids.
     """
-    acc = accepted_messages(spark, folder).withColumn("day", F.to_date("timestamp"))
+    acc = accepted_messages(spark, folder).withColumn("day", utc_date("timestamp"))
     return acc.groupBy("day").agg(
         F.approx_count_distinct("id", rsd).cast("double").alias("approx_ids"),
         F.count(F.lit(1)).alias("messages"))
@@ -245,7 +246,7 @@ def approx_top_ids(spark: SparkSession, folder: str, k: int = 10,
 
 def daily_new_updated_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: ids seen for the first time, earlier ids updated, accepted messages."""
-    acc = accepted_messages(spark, folder).withColumn("day", F.to_date("timestamp"))
+    acc = accepted_messages(spark, folder).withColumn("day", utc_date("timestamp"))
     per = stage(acc.groupBy("id", "day").agg(F.count(F.lit(1)).alias("n")), "id_days")
     first = per.groupBy("id").agg(F.min("day").alias("first_day"))
     j = per.join(first, "id")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyfeed.functions.time import utc_hour
 from keyfeed.operators import messages as msg
 
 
@@ -59,7 +60,7 @@ def hourly_accepted_counts(topic_stream: DataFrame, out_dir: str, checkpoint_dir
     table each micro-batch; late messages update their own hour.
     """
     acc = msg.accepted(msg.decode_json(topic_stream, fields=["id"], keep=("timestamp",))) \
-        .select(F.date_trunc("hour", "timestamp").alias("window_start"), "id")
+        .select(utc_hour("timestamp").alias("window_start"), "id")
     counts = acc.groupBy("window_start").agg(F.count(F.lit(1)).alias("messages"))
     ids = acc.dropDuplicates(["window_start", "id"]).groupBy("window_start") \
         .agg(F.count(F.lit(1)).alias("distinct_ids"))

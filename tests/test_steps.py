@@ -89,3 +89,19 @@ def test_watermark_drops_messages_behind_it(spark):
     got = {r["window_start"]: r["messages"] for r in spark.read.parquet(f"{base}/out").collect()}
     assert t0 - dt.timedelta(hours=5) not in got
     assert got.get(t0) == 2 and got.get(t0 + dt.timedelta(hours=1)) == 1
+
+
+def test_days_and_hours_are_utc_in_any_session_time_zone(spark, sf001):
+    from keyfeed.plans import run_health, topic_health
+
+    def snapshot():
+        return [sorted((tuple(r) for r in job(spark, sf001).collect()), key=repr)
+                for job in (topic_health.exact_distinct_ids_daily, run_health.http_status_daily,
+                            topic_health.daily_new_updated_ids)]
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
