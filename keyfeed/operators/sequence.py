@@ -81,5 +81,16 @@ def hour_bucket(ts: str = "timestamp") -> Column:
     return utc_hour(ts)
 
 
+def time_bucket(ts: str = "timestamp", seconds: int = 3600) -> Column:
+    """Order-preserving slice of a timestamp: the UTC-aligned ``seconds``-wide interval.
+
+    Narrower slices spread a key whose messages arrive in bursts over more tasks, at
+    the cost of more slice summaries per key.
+    """
+    width = seconds * 1_000_000
+    us = F.unix_micros(F.col(ts))
+    return us - F.pmod(us, F.lit(width))
+
+
 def offset_bucket(offset: str = "offset", size: int = 1 << 20) -> Column:
     return F.floor(F.col(offset) / F.lit(size))

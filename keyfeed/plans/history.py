@@ -2,8 +2,9 @@
 
 Each id's accepted messages are ordered by (timestamp, partition, offset).  The
 previous message of an id comes from ``keyfeed.operators.sequence.with_previous``,
-which splits each id's sequence into hourly slices, so an id that carries a large
-share of the topic is spread over many tasks.
+which splits each id's sequence into time slices (an hour wide by default,
+``slice_seconds``), so an id that carries a large share of the topic is spread over
+many tasks.  Results do not depend on the slice width.
 """
 
 from __future__ import annotations
@@ -18,10 +19,14 @@ from keyfeed.session import stage
 
 VALUES = schemas.VALUE_COLUMNS
 
+# Width of the time slices that split each id's sequence over tasks.
+SLICE_SECONDS = 3600
 
-def _with_previous(spark: SparkSession, folder: str) -> DataFrame:
+
+def _with_previous(spark: SparkSession, folder: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     acc = staged_accepted(spark, folder, ["id", *schemas.MESSAGE_ORDER, *VALUES])
-    return seq.with_previous(acc, "id", schemas.MESSAGE_ORDER, seq.hour_bucket(), VALUES)
+    return seq.with_previous(acc, "id", schemas.MESSAGE_ORDER,
+                             seq.time_bucket("timestamp", slice_seconds), VALUES)
 
 
 def _stack_changes(df: DataFrame) -> DataFrame:
@@ -34,28 +39,31 @@ def _stack_changes(df: DataFrame) -> DataFrame:
         "id", "x.column_name", "timestamp")
 
 
-def profile_field_changes(spark: SparkSession, folder: str) -> DataFrame:
+def profile_field_changes(spark: SparkSession, folder: str,
+                          slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Per id and column: how often the value changed, and when it last changed."""
-    ch = _stack_changes(_with_previous(spark, folder))
+    ch = _stack_changes(_with_previous(spark, folder, slice_seconds))
     return ch.groupBy("id", "column_name").agg(
         F.count(F.lit(1)).alias("changes"), F.max("timestamp").alias("last_changed_at"))
 
 
-def user_history_versions(spark: SparkSession, folder: str) -> DataFrame:
+def user_history_versions(spark: SparkSession, folder: str,
+                          slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Versioned history per id: one row per run of identical consecutive states.
 
     A version starts at a message whose ten columns differ from the previous
-    message's.  Version numbers are the running count of starts, computed per hourly
+    message's.  Version numbers are the running count of starts, computed per time
     slice plus the starts of earlier slices; each version ends where the next starts.
     """
-    prev = _with_previous(spark, folder)
+    prev = _with_previous(spark, folder, slice_seconds)
     same = F.lit(True)
     for c in VALUES:
         same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
     starts = stage(prev.filter(~(F.col("has_prev") & same)).select(
         "id", *schemas.MESSAGE_ORDER, *VALUES), "version_starts")
-    ranked = stage(seq.rank_in_group(starts, "id", schemas.MESSAGE_ORDER, seq.hour_bucket(),
-                                     "version"), "versions")
+    ranked = stage(seq.rank_in_group(starts, "id", schemas.MESSAGE_ORDER,
+                                     seq.time_bucket("timestamp", slice_seconds), "version"),
+                   "versions")
     last = ranked.groupBy("id").agg(F.max("version").alias("_last"))
     following = ranked.select("id", (F.col("version") - 1).alias("version"),
                               F.col("timestamp").alias("valid_to"))

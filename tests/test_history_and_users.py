@@ -182,3 +182,10 @@ def test_republished_messages_decode_to_the_stored_rows(spark, odd):
     assert got == want
     valid = {r["id"].lower() for r in stored if bf.UUID_RE.fullmatch(r["id"].lower())}
     assert {r["id"] for r in dec if r["reason"] is None} == valid
+
+
+def test_history_does_not_depend_on_slice_width(spark, sf001):
+    one = sorted(tuple(r) for r in history.user_history_versions(spark, sf001, 3600).collect())
+    fine = sorted(tuple(r) for r in history.user_history_versions(spark, sf001, 60).collect())
+    wide = sorted(tuple(r) for r in history.user_history_versions(spark, sf001, 86400 * 30).collect())
+    assert one == fine == wide
