@@ -98,9 +98,11 @@ def ingest_for_date(spark: SparkSession, folder: str, logical_date: dt.date | No
     """
     runs = landed.read_runs(spark, folder)
     day = logical_date or latest_scheduled_date(runs)
+    from keyfeed.session import broadcast_if_small
+
     day_runs = runs.filter(F.col("logical_date") == F.lit(day))
     responses = landed.read_responses(spark, folder).join(
-        day_runs.select("run_id"), "run_id", "left_semi")
+        broadcast_if_small(day_runs.select("run_id")), "run_id", "left_semi")
     cls = resp.classify_responses(responses, day_runs)
     out = ingest(spark, cls, fresh_dir(spark, "ingest"), job=f"day={day}")
     return spark.read.parquet(out["staged"]).filter(F.col("reason").isNull()) \

@@ -82,6 +82,31 @@ def load_topic_to_users(spark: SparkSession, folder: str) -> DataFrame:
     return tables.scan_table(spark, name, load)
 
 
+def load_live_topic(spark: SparkSession, servers: str, topic: str = schemas.DEFAULT_TOPIC,
+                    namespace: str = NAMESPACE, table: str = TABLE, drain: bool = False,
+                    max_offsets_per_trigger: int | None = None):
+    """Run the load against a live Kafka topic (needs the Kafka connector on the classpath).
+
+    The checkpoint holds the consumer offsets, so ``startingOffsets=earliest`` applies
+    only to the first run and a restart continues where the last one stopped.
+    Returns the running query (``drain=False``) or the table name after draining.
+    """
+    from keyfeed.sources import kafka
+
+    base = shared_dir(spark)
+    name, rejects = stream_load.prepare_table(spark, namespace, table,
+                                              f"{base}/tables/{namespace}/{table}")
+    load = _load_name("kafka", servers, topic, name)
+    stream = kafka.read_topic_stream(spark, servers, topic,
+                                     max_offsets_per_trigger=max_offsets_per_trigger)
+    q = stream_load.upsert_stream(stream, name, load, f"{base}/checkpoints/{load}", rejects,
+                                  drain=drain, compact_every=100)
+    if drain:
+        stream_load.run_stream(q)
+        return name
+    return q
+
+
 def committed_offsets(commits: DataFrame) -> DataFrame:
     """Per partition, the greatest end_offset of a committed batch (start of a restart)."""
     return commits.filter(F.col("committed_at").isNotNull()).groupBy("partition") \
