@@ -31,17 +31,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     Each round, every key takes the smallest label among its nodes and every node the
     smallest label among its keys; both steps are aggregations that combine
     partially, so a key shared by very many nodes does not land whole on one task.
-    Labels are written to the shared folder each round, which cuts the lineage.
-    Rounds stop when no label changes.
+    Then every node also takes its label's label (pointer jumping), which halves the
+    remaining distance along a chain, so the number of rounds grows with the
+    logarithm of a component's diameter.  Labels are written to the shared folder each
+    round, which cuts the lineage.  Rounds stop when no label changes.
     """
     labels = stage(nodes.select("id", F.col("id").alias("label")), "components")
     for _ in range(max_rounds):
         key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
         node_min = edges.join(key_min, "key").groupBy("id").agg(F.min("kl").alias("nl"))
-        new = labels.join(node_min, "id", "left").select(
+        hop = labels.join(node_min, "id", "left").select(
             "id", F.least("label", F.coalesce("nl", "label")).alias("label"),
             F.col("label").alias("_old"))
-        new = stage(new, "components")
+        hop = stage(hop, "components")
+        parent = hop.select(F.col("id").alias("label"), F.col("label").alias("_grand"))
+        jumped = hop.join(parent, "label", "left").select(
+            "id", F.least("label", F.coalesce("_grand", "label")).alias("label"), "_old")
+        new = stage(jumped, "components")
         if new.filter(F.col("label") != F.col("_old")).limit(1).count() == 0:
             return new.select("id", "label")
         labels = new.select("id", "label")

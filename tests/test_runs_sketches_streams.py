@@ -230,3 +230,13 @@ def test_watermark_counts_close_hours_once(spark, sf001):
     for r in got:
         assert r["window_end"] - r["window_start"] == dt.timedelta(hours=1)
         assert r["messages"] > 0
+
+
+def test_components_settle_on_a_long_chain(spark):
+    # Made-up contact data: 300 ids in one chain, linked alternately by e-mail and phone.
+    rows = [(f"n{i:04d}", f"m{i // 2}@x.org", f"555-{(i + 1) // 2:07d}") for i in range(300)]
+    users = spark.createDataFrame(rows, "id string, email string, phone string")
+    comp = identity.connected_components(users.select("id"), identity.contact_edges(users),
+                                         max_rounds=20).collect()
+    assert {r["label"] for r in comp} == {"n0000"}
+    assert len(comp) == 300
