@@ -112,9 +112,13 @@ def upsert_batch(rows: DataFrame, table: str, load: str, batch_id) -> str:
     return append_batch(rows, table, load, batch_id, LOG_SCHEMA)
 
 
-def resolved(log: DataFrame, key: str = "id") -> DataFrame:
-    """Current table: the latest row per key of a log, in the 11 table columns."""
-    return latest_by_key(log, key, LOG_ORDER, schemas.VALUE_COLUMNS).select(*schemas.TABLE_COLUMNS)
+def resolved(log: DataFrame, key: str = "id", with_time: bool = False) -> DataFrame:
+    """Current table: the latest row per key of a log, in the 11 table columns
+    (and ``written_at``, the winning row's time, when ``with_time``)."""
+    cur = latest_by_key(log, key, LOG_ORDER, schemas.VALUE_COLUMNS, keep_order=with_time)
+    if with_time:
+        return cur.select(*schemas.TABLE_COLUMNS, F.col("timestamp").alias("written_at"))
+    return cur.select(*schemas.TABLE_COLUMNS)
 
 
 def _batches(spark: SparkSession, table: str, load: str) -> list[str]:
@@ -139,11 +143,20 @@ def live_log(spark: SparkSession, table: str, load: str) -> DataFrame:
                       | (F.col("batch").startswith("b") & (F.col("batch") > covered)))
 
 
-def scan_table(spark: SparkSession, table: str, load: str | None = None) -> DataFrame:
+def scan_table(spark: SparkSession, table: str, load: str | None = None,
+               with_time: bool = False) -> DataFrame:
     """Every current row of the keyed table, unordered."""
     if load is None:
-        return resolved(spark.table(table))
-    return resolved(live_log(spark, table, load))
+        return resolved(spark.table(table), with_time=with_time)
+    return resolved(live_log(spark, table, load), with_time=with_time)
+
+
+def stored_rows_as_batch(stored: DataFrame) -> DataFrame:
+    """Rows of an existing keyed table as log rows: ids lower-cased, ordered by their
+    write time, and placed before any message of the same time (partition -1)."""
+    return stored.select(F.lower("id").alias("id"), *schemas.VALUE_COLUMNS,
+                         F.col("written_at").alias("timestamp"),
+                         F.lit(-1).alias("partition"), F.lit(-1).cast("long").alias("offset"))
 
 
 def read_rejects(spark: SparkSession, table: str, load: str | None = None) -> DataFrame:

@@ -165,14 +165,23 @@ def merged_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_topic_into_stored_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the topic into stored_users and write the result as the table's new state.
+    """Upsert the topic into the existing stored_users table; return its new state.
 
-    The new state is written to a fresh folder below the checkpoint directory (a
-    table cannot be overwritten from itself); the returned rows are read from it.
+    The stored rows are appended to the keyed log as one batch ordered by their
+    write time (before any message of the same time), then the accepted messages as
+    the next batch; the table's new state is the resolved read, with written_at the
+    winning row's time.  Replaying the same messages appends identical rows and
+    leaves the state unchanged.
     """
-    out = fresh_dir(spark, "merged_users")
-    merged_users(spark, folder).write.parquet(out)
-    return spark.read.parquet(out)
+    base = shared_dir(spark)
+    name, _ = stream_load.prepare_table(spark, NAMESPACE, TABLE,
+                                        f"{base}/tables/{NAMESPACE}/{TABLE}")
+    load = _load_name("merge", landed.table_path(folder, "stored_users"),
+                      landed.table_path(folder, "topic_messages"), name)
+    tables.upsert_batch(tables.stored_rows_as_batch(landed.read_stored_users(spark, folder)),
+                        name, load, "a-stored")
+    tables.upsert_batch(accepted_messages(spark, folder), name, load, 0)
+    return tables.scan_table(spark, name, load, with_time=True)
 
 
 def users_from_responses(spark: SparkSession, folder: str) -> DataFrame:
