@@ -188,3 +188,16 @@ MISSING_RUN_DAYS_SQL = """WITH s AS (SELECT min(logical_date) AS a, max(logical_
   FROM days LEFT JOIN ingest_runs r ON r.logical_date = days.day GROUP BY day
   HAVING count(*) FILTER (WHERE r.trigger = 'scheduled' AND r.state = 'success') = 0
 """
+
+
+def ingest_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of fetch and outcome (a refusal reason, or accepted): responses and
+    their share of the day, to see an upstream start failing."""
+    from pyspark.sql import Window
+
+    cls = classified(spark, folder).select(
+        utc_date("fetched_at").alias("day"), F.coalesce("reason", F.lit("accepted")).alias("outcome"))
+    per = cls.groupBy("day", "outcome").agg(F.count(F.lit(1)).alias("responses"))
+    return per.select("day", "outcome", "responses",
+                      (F.col("responses") / F.sum("responses").over(Window.partitionBy("day")))
+                      .alias("share"))

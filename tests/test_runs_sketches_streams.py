@@ -81,6 +81,22 @@ def test_profiles_fetched_twice_and_post_code_types(spark, case):
     assert got == types
 
 
+def test_ingest_reason_trend(spark, case):
+    import datetime as _dt
+    sf001, ing = case
+    want = {}
+    for v in ing.values():
+        day = v["fetched_at"].astimezone(_dt.timezone.utc).date()
+        key = (day, v["reason"] or "accepted")
+        want[key] = want.get(key, 0) + 1
+    got = run_health.ingest_reason_trend(spark, sf001).collect()
+    assert {(r["day"], r["outcome"]): r["responses"] for r in got} == want
+    totals = {}
+    for r in got:
+        totals[r["day"]] = totals.get(r["day"], 0) + r["share"]
+    assert all(abs(t - 1.0) < 1e-9 for t in totals.values())
+
+
 def test_approx_distinct_within_bound(spark, sf001):
     exact = {r["day"]: r for r in topic_health.exact_distinct_ids_daily(spark, sf001).collect()}
     approx = {r["day"]: r for r in topic_health.approx_distinct_ids_daily(spark, sf001).collect()}
