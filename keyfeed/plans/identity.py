@@ -62,16 +62,23 @@ def link_user_identities(spark: SparkSession, folder: str) -> DataFrame:
     return comp.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
 
 
+# Names count as nearly the same when their edit distance is at most this share of
+# the longer name (after folding case and white space).
+NAME_DISTANCE_SHARE = 0.2
+
+
 def near_duplicate_users(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of current users with nearly the same name and address but different ids,
     e-mails and phones.
 
     Names and address parts are compared without case, accents or extra white space
     (an ICU collation).  Users are blocked by name together with one of: the whole
-    address, the street line, the locality (city, state, country) or the post code.
-    Each member of a block is paired with the block's smallest id, so a block of n
-    users gives n - 1 candidate pairs rather than all pairs.  A pair is kept when its
-    addresses share at least two of street line, locality and post code.
+    address, the street line, the locality (city, state, country) or the post code;
+    and by the whole address alone, for names spelled slightly differently.  Each
+    member of a block is paired with the block's smallest id, so a block of n users
+    gives n - 1 candidate pairs rather than all pairs.  A pair is kept when its
+    addresses share at least two of street line, locality and post code, and its
+    names are equal or within a small edit distance.
     """
     from keyfeed.functions import address as addr
 
@@ -79,22 +86,26 @@ def near_duplicate_users(spark: SparkSession, folder: str) -> DataFrame:
     parts = addr.split_address("address")
     street = F.concat_ws(" ", parts["street_number"], parts["street"])
     locality = F.concat_ws(", ", parts["city"], parts["state"], parts["country"])
+    full_name = F.concat_ws(" ", "first_name", "last_name")
     base = stage(users.select(
-        "id", "first_name", "last_name", "address", "email", "phone", "post_code",
-        txt.match_key(F.concat_ws(" ", "first_name", "last_name")).alias("name_key"),
+        "id", "first_name", "last_name", "address", "email", "phone",
+        txt.match_key(full_name).alias("name_key"),
+        F.lower(F.regexp_replace(F.trim(full_name), r"(?U)\s+", " ")).alias("name_text"),
         txt.match_key("address").alias("address_key"),
         txt.match_key(street).alias("street_key"), txt.match_key(locality).alias("locality_key"),
         txt.match_key("post_code").alias("post_key")).filter(F.length("name_key") > 0),
         "near_duplicates")
-    keep = ["id", "first_name", "last_name", "address", "email", "phone",
-            "street_key", "locality_key", "post_key"]
+    keep = ["id", "first_name", "last_name", "address", "email", "phone", "name_key",
+            "name_text", "street_key", "locality_key", "post_key"]
+    blocks = [["name_key", "address_key"], ["name_key", "street_key"],
+              ["name_key", "locality_key"], ["name_key", "post_key"], ["address_key"]]
     cands = None
-    for block in ["address_key", "street_key", "locality_key", "post_key"]:
-        b = base.filter(F.length(block) > 0)
-        reps = b.groupBy("name_key", block).agg(
+    for block in blocks:
+        b = base.filter(F.length(block[-1]) > 0)
+        reps = b.groupBy(*block).agg(
             F.min_by(F.struct(*keep), F.col("id")).alias("r"), F.count(F.lit(1)).alias("n")) \
             .filter(F.col("n") > 1)
-        pairs = b.join(reps, ["name_key", block]).filter(F.col("id") != F.col("r.id")).select(
+        pairs = b.join(reps, block).filter(F.col("id") != F.col("r.id")).select(
             F.struct(*keep).alias("m"), "r")
         cands = pairs if cands is None else cands.unionByName(pairs)
     cands = cands.withColumn("_a", F.col("r.id")).withColumn("_b", F.col("m.id")) \
@@ -104,9 +115,12 @@ def near_duplicate_users(spark: SparkSession, folder: str) -> DataFrame:
         return F.col(f"m.{field}").eqNullSafe(F.col(f"r.{field}")).cast("int")
 
     shared = eq("street_key") + eq("locality_key") + eq("post_key")
+    longest = F.greatest(F.length("m.name_text"), F.length("r.name_text"), F.lit(1))
+    similar_names = (F.col("m.name_key") == F.col("r.name_key")) | (
+        F.levenshtein("m.name_text", "r.name_text") <= F.floor(longest * NAME_DISTANCE_SHARE))
     differs = (~F.col("m.email").eqNullSafe(F.col("r.email"))
                & ~F.col("m.phone").eqNullSafe(F.col("r.phone")))
-    return cands.filter(differs & (shared >= 2)).select(
+    return cands.filter(differs & (shared >= 2) & similar_names).select(
         F.col("r.id").alias("id_a"), F.col("m.id").alias("id_b"),
         F.col("r.first_name").alias("first_name_a"), F.col("m.first_name").alias("first_name_b"),
         F.col("r.last_name").alias("last_name_a"), F.col("m.last_name").alias("last_name_b"),

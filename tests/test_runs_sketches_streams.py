@@ -197,6 +197,9 @@ def test_near_duplicate_users_on_built_rows(spark, monkeypatch):
         ("a3", "Zoe", "Marsh", "99 Other Rd, Far, Away, Elsewhere", "z3@x.org", "3", "99999"),
         ("a4", "Sam", "Marsh", "12 Mill Lane, Easton, Northshire, Examplia", "s@x.org", "4", "40123"),
         ("a5", "Zoe", "Marsh", "12 Mill Lane, Easton, Northshire, Examplia", "z1@x.org", "5", "40123"),
+        ("b1", "Robert", "Lee", "7 Oak Row, Ville, Shire, Land", "r1@x.org", "6", "1"),
+        ("b2", "Robert", "Leee", "7 Oak Row, Ville, Shire, Land", "r2@x.org", "7", "1"),
+        ("b3", "Rosa", "Lin", "7 Oak Row, Ville, Shire, Land", "r3@x.org", "8", "1"),
     ]
     cols = ["id", "first_name", "last_name", "address", "email", "phone", "post_code"]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
@@ -205,7 +208,7 @@ def test_near_duplicate_users_on_built_rows(spark, monkeypatch):
             df = df.withColumn(c, F.lit(None).cast("string"))
     monkeypatch.setattr(identity, "current_users", lambda s, f: df.select(*schemas.TABLE_COLUMNS))
     got = {(r["id_a"], r["id_b"]) for r in identity.near_duplicate_users(spark, "unused").collect()}
-    assert got == {("a1", "a2")}
+    assert got == {("a1", "a2"), ("b1", "b2")}
 
 
 def test_person_match_model_separates_held_out_pairs(spark, sf001):
