@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfeed import schemas
-from keyfeed.session import fresh_dir
+from keyfeed.session import fresh_dir, input_bytes, state_partitions_for
 from keyfeed.sources import landed
 from keyfeed.streaming import counters
 from keyfeed.streaming import ingest as stream_ingest
@@ -21,11 +21,16 @@ def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     return landed.stream_table(spark, folder, "topic_messages", schemas.TOPIC_SCHEMA)
 
 
+def _sized(spark: SparkSession, folder: str, table: str):
+    return state_partitions_for(spark, input_bytes(spark, landed.table_path(folder, table)))
+
+
 def stream_hourly_accepted_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly accepted messages and distinct ids after the topic has been streamed."""
     base = fresh_dir(spark, "hourly_counts")
-    counters.await_all(counters.hourly_accepted_counts(_topic_stream(spark, folder),
-                                                       f"{base}/out", f"{base}/checkpoints"))
+    with _sized(spark, folder, "topic_messages"):
+        counters.await_all(counters.hourly_accepted_counts(_topic_stream(spark, folder),
+                                                           f"{base}/out", f"{base}/checkpoints"))
     m = counters.read_latest(spark, f"{base}/out/messages", "window_start timestamp, messages bigint")
     i = counters.read_latest(spark, f"{base}/out/ids", "window_start timestamp, distinct_ids bigint")
     return m.join(i, "window_start").select("window_start", "messages", "distinct_ids")
@@ -34,9 +39,10 @@ def stream_hourly_accepted_counts(spark: SparkSession, folder: str) -> DataFrame
 def stream_counts_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly accepted-message counts emitted once per closed hour, 2-hour watermark."""
     base = fresh_dir(spark, "watermark_counts")
-    q = counters.watermarked_hourly_counts(_topic_stream(spark, folder), f"{base}/out",
-                                           f"{base}/checkpoint")
-    counters.await_all([q])
+    with _sized(spark, folder, "topic_messages"):
+        q = counters.watermarked_hourly_counts(_topic_stream(spark, folder), f"{base}/out",
+                                               f"{base}/checkpoint")
+        counters.await_all([q])
     return spark.read.schema("window_start timestamp, window_end timestamp, messages bigint") \
         .parquet(f"{base}/out")
 
@@ -44,16 +50,18 @@ def stream_counts_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
 def stream_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and refused messages per outcome after the topic has been streamed."""
     base = fresh_dir(spark, "outcome_counts")
-    counters.await_all([counters.outcome_counts(_topic_stream(spark, folder), f"{base}/out",
-                                                f"{base}/checkpoint")])
+    with _sized(spark, folder, "topic_messages"):
+        counters.await_all([counters.outcome_counts(_topic_stream(spark, folder), f"{base}/out",
+                                                    f"{base}/checkpoint")])
     return counters.read_latest(spark, f"{base}/out", "outcome string, messages bigint")
 
 
 def stream_dedup_replays(spark: SparkSession, folder: str) -> DataFrame:
     """The topic forwarded with byte-identical repeats removed."""
     base = fresh_dir(spark, "dedup_replays")
-    counters.await_all([counters.dedup_replays(_topic_stream(spark, folder), f"{base}/out",
-                                               f"{base}/checkpoint")])
+    with _sized(spark, folder, "topic_messages"):
+        counters.await_all([counters.dedup_replays(_topic_stream(spark, folder), f"{base}/out",
+                                                   f"{base}/checkpoint")])
     return spark.read.schema("value binary, id string, partition int, offset bigint") \
         .parquet(f"{base}/out")
 
@@ -64,7 +72,8 @@ def stream_ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
 
     base = fresh_dir(spark, "stream_ingest")
     responses = landed.stream_table(spark, folder, "api_responses", schemas.RESPONSES_SCHEMA)
-    q = stream_ingest.ingest_stream(responses, landed.read_runs(spark, folder), f"{base}/out",
-                                    f"{base}/checkpoint")
-    counters.await_all([q])
+    with _sized(spark, folder, "api_responses"):
+        q = stream_ingest.ingest_stream(responses, landed.read_runs(spark, folder), f"{base}/out",
+                                        f"{base}/checkpoint")
+        counters.await_all([q])
     return stream_ingest.read_accepted(spark, f"{base}/out").select(*RECORD_COLUMNS)

@@ -124,3 +124,32 @@ def prefer_disk_state(spark: SparkSession) -> None:
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         if spark.sparkContext.getConf().get(_STATE_STORE_CONF, None) is None:
             spark.conf.set(_STATE_STORE_CONF, _ROCKSDB)
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+
+@contextlib.contextmanager
+def state_partitions_for(spark: SparkSession, size_bytes: int, bytes_per_partition: int = 64 << 20):
+    """Run a stream whose state is partitioned in proportion to its input.
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when its checkpoint is created.  Inside this block
+    that setting is lowered to one partition per ``bytes_per_partition`` of input (at
+    least the number of cores, at most the session's own setting), so a small input
+    does not open hundreds of state stores.  Start and await the query inside the block.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(cores, -(-size_bytes // bytes_per_partition))
+    spark.conf.set(key, str(min(int(old), wanted)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
