@@ -146,3 +146,20 @@ def test_compaction_keeps_the_table_and_prunes_reads(spark, sf001):
     assert sorted(tuple(r) for r in tables.scan_table(spark, "prop_ns.compacted", "c").collect()) == want
     read = tables.live_log(spark, "prop_ns.compacted", "c")
     assert {r[0] for r in read.select("batch").distinct().collect()} == {"s000000000001", "b000000000002"}
+
+
+def test_stream_compacts_every_n_batches(spark, sf001):
+    base = tempfile.mkdtemp(prefix="stream-compact-")
+    name, rejects = stream_load.prepare_table(spark, "prop_ns", "compacting", f"{base}/table")
+    rows = landed.read_topic(spark, sf001)
+    for i in range(4):
+        rows.filter(F.pmod("offset", F.lit(4)) == i).write.parquet(f"{base}/topic/part{i}")
+    src = (spark.readStream.schema(schemas.TOPIC_SCHEMA).option("maxFilesPerTrigger", 1)
+           .option("recursiveFileLookup", "true").parquet(f"{base}/topic"))
+    q = stream_load.upsert_stream(src, name, "cmp", f"{base}/ckpt", rejects, compact_every=2)
+    stream_load.run_stream(q)
+    read = tables.live_log(spark, name, "cmp")
+    batches = {r[0] for r in read.select("batch").distinct().collect()}
+    assert batches == {"s000000000003"}
+    got = sorted(tuple(r) for r in tables.scan_table(spark, name, "cmp").collect())
+    assert got == sorted(tuple(r) for r in load.current_users(spark, sf001).collect())
