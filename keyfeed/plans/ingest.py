@@ -32,10 +32,18 @@ REJECT_COLUMNS = ["fetch_seq", "run_id", "fetched_at", "status", "reason"]
 
 
 def classified(spark: SparkSession, folder: str, runs: DataFrame | None = None,
-               namespace: str = resp.DEFAULT_NAMESPACE) -> DataFrame:
-    """Every distinct landed response with its reason and, when accepted, its record."""
+               namespace: str = resp.DEFAULT_NAMESPACE, columns: list[str] | None = None) -> DataFrame:
+    """Every distinct landed response with its reason and, when accepted, its record.
+
+    With ``columns``, only those columns (and fetch_seq) are kept before copies are
+    removed, so fields a caller does not need are never computed.
+    """
     runs = landed.read_runs(spark, folder) if runs is None else runs
-    return resp.classify_responses(landed.read_responses(spark, folder), runs, namespace)
+    responses = landed.read_responses(spark, folder)
+    if columns is None:
+        return resp.classify_responses(responses, runs, namespace)
+    keep = ["fetch_seq"] + [c for c in columns if c != "fetch_seq"]
+    return resp.classify_responses(responses, runs, namespace, dedupe=False).select(*keep).distinct()
 
 
 def ingest(spark: SparkSession, classified_df: DataFrame, out_dir: str,

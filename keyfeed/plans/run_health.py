@@ -39,7 +39,7 @@ def _reason_counts(cls: DataFrame, by: list[str]) -> DataFrame:
 def ingest_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: fetches, accepted, each refusal reason, and accepted per second of window."""
     runs = landed.read_runs(spark, folder)
-    counts = _reason_counts(classified(spark, folder, runs), ["run_id"])
+    counts = _reason_counts(classified(spark, folder, runs, columns=["run_id", "reason"]), ["run_id"])
     j = runs.join(counts, "run_id", "left")
     zero = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
             for c in ["fetches", "accepted"] + INGEST_REASONS]
@@ -114,7 +114,7 @@ def missing_run_days(spark: SparkSession, folder: str) -> DataFrame:
 def producer_run_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per producer: runs by state, accepted and refused records, first and last dates."""
     runs = landed.read_runs(spark, folder)
-    per_run = classified(spark, folder, runs).groupBy("run_id").agg(
+    per_run = classified(spark, folder, runs, columns=["run_id", "reason"]).groupBy("run_id").agg(
         F.count_if(F.col("reason").isNull()).alias("a"), F.count_if(F.col("reason").isNotNull()).alias("r"))
     side = broadcast_if_small(runs.select("run_id", "producer"), MAX_RUNS)
     recs = per_run.join(side, "run_id").groupBy("producer").agg(
@@ -133,7 +133,8 @@ def producer_run_stats(spark: SparkSession, folder: str) -> DataFrame:
 def failed_runs_with_output(spark: SparkSession, folder: str) -> DataFrame:
     """Runs not marked successful that still got records accepted."""
     runs = landed.read_runs(spark, folder)
-    acc = classified(spark, folder, runs).filter(F.col("reason").isNull()) \
+    acc = classified(spark, folder, runs, columns=["run_id", "fetched_at", "reason"]) \
+        .filter(F.col("reason").isNull()) \
         .groupBy("run_id").agg(F.count(F.lit(1)).alias("accepted"),
                                F.max("fetched_at").alias("last_accepted_at"))
     bad = runs.filter(F.col("state") != "success").select("run_id", "state")
@@ -142,7 +143,8 @@ def failed_runs_with_output(spark: SparkSession, folder: str) -> DataFrame:
 
 def profiles_fetched_twice(spark: SparkSession, folder: str) -> DataFrame:
     """Usernames the API returned in two or more fetches, which the ingest stores twice."""
-    acc = classified(spark, folder).filter(F.col("reason").isNull() & F.col("username").isNotNull())
+    acc = classified(spark, folder, columns=["run_id", "fetched_at", "reason", "username"]) \
+        .filter(F.col("reason").isNull() & F.col("username").isNotNull())
     per_run = acc.groupBy("username", "run_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("fetched_at").alias("f"), F.max("fetched_at").alias("l"))
     return per_run.groupBy("username").agg(
@@ -153,7 +155,8 @@ def profiles_fetched_twice(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_code_types(spark: SparkSession, folder: str) -> DataFrame:
     """Per country of accepted profiles: post codes sent as number, text, leading-zero text, null."""
-    acc = classified(spark, folder).filter(F.col("reason").isNull())
+    acc = classified(spark, folder, columns=["reason", "post_code", "_country", "_post_code_type"]) \
+        .filter(F.col("reason").isNull())
     t = F.col("_post_code_type")
     return acc.groupBy(F.col("_country").alias("country")).agg(
         F.count_if(t == "number").alias("as_number"), F.count_if(t == "string").alias("as_text"),
@@ -195,7 +198,7 @@ def ingest_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
     their share of the day, to see an upstream start failing."""
     from pyspark.sql import Window
 
-    cls = classified(spark, folder).select(
+    cls = classified(spark, folder, columns=["fetched_at", "reason"]).select(
         utc_date("fetched_at").alias("day"), F.coalesce("reason", F.lit("accepted")).alias("outcome"))
     per = cls.groupBy("day", "outcome").agg(F.count(F.lit(1)).alias("responses"))
     return per.select("day", "outcome", "responses",
