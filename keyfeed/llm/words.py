@@ -60,6 +60,16 @@ def powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
+def byte_windows(data: np.ndarray, size: int | np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of strings of bytes: of ``size`` from each of ``starts``, or from every possible start."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * powers(_BASE, len(data)), out=sums[1:])
+    if starts is None:
+        n = max(len(data) - size + 1, 0)
+        return mix((sums[size:size + n] - sums[:n]) * powers(_BASE_INVERSE, len(data))[:n])
+    return mix((sums[starts + size] - sums[starts]) * powers(_BASE_INVERSE, len(data))[starts])
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and the bounds of each text in them (null: empty)."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
