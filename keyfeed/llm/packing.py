@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer, pre_tokenizers
 
-from keyfeed.llm.words import find_words, slices
+from keyfeed.llm.words import SLICE_BYTES, find_words, slices
 from keyfeed.session import stage
 
 END_OF_TEXT = 1
-KEPT_WORDS = 3_000_000
+KEPT_WORDS = 1_000_000
 # Letters up to U+00FF, then punctuation without apostrophes.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)\Z")
 
@@ -42,7 +42,7 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.full = Tokenizer.from_str(definition)
-        model = Tokenizer.from_str(definition).model
+        model = self.full.model
         # Words of plain letters need none of the tokenizer's patterns, only its merges.
         self.letters = Tokenizer(model)
         self.letters.pre_tokenizer = pre_tokenizers.Sequence([
@@ -53,7 +53,7 @@ class WordTokenizer:
 
     def forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)  # of the known words, ascending
-        self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where each word's ids lie
+        self.first, self.size = np.zeros(0, np.int32), np.zeros(0, np.int32)  # where each word's ids lie
         self.ids = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,13 +102,13 @@ class WordTokenizer:
         hashes = np.concatenate([self.hashes, hashes])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.first = np.concatenate([self.first, first])[order]
-        self.size = np.concatenate([self.size, size])[order]
+        self.first = np.concatenate([self.first, first.astype(np.int32)])[order]
+        self.size = np.concatenate([self.size, size.astype(np.int32)])[order]
 
 
 def gather(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stretches of ``values`` that begin at ``first``, one after another, and their bounds."""
-    ends = np.cumsum(size)
+    ends = np.cumsum(size, dtype=np.int64)
     places = np.repeat(first - (ends - size), size) + np.arange(int(ends[-1]) if len(ends) else 0)
     return values[places], np.concatenate([[0], ends])
 
@@ -130,7 +130,7 @@ def tokenize(docs: DataFrame, definition: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task, start = word_tokenizer(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for a, b in slices(batch.column("text")):
+            for a, b in slices(batch.column("text"), SLICE_BYTES // 2):
                 part = batch.slice(a, b - a)
                 ids, bounds = tokenizer.encode(part.column("text"))
                 ids = np.insert(ids, bounds[1:], END_OF_TEXT)
