@@ -7,6 +7,7 @@ what the stage before it kept.  All but the last return the columns of ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyfeed.llm import leaks, packing, repeats, similar, toxicity
 from keyfeed.session import stage
@@ -23,8 +24,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 13 words or more that an earlier document has."""
-    return repeats.drop_repeated_passages(docs)
+    """Cut passages of 13 words or more that an earlier document has; n_chars follows the text."""
+    kept = repeats.drop_repeated_passages(docs)
+    return kept.withColumn("n_chars", F.length("text").cast(kept.schema["n_chars"].dataType)) if "n_chars" in kept.columns else kept
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
