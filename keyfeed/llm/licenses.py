@@ -110,7 +110,7 @@ def match_notices(files: DataFrame, notices: list[tuple[str, str]], least: float
 
 def directory_of(path: Column) -> Column:
     """All of a path before its last slash; empty at the top."""
-    return F.when(path.contains("/"), F.regexp_replace(path, r"/[^/]*$", "")).otherwise("")
+    return F.when(path.contains("/"), F.regexp_replace(path, r"/[^/]*$", "")).when(path.isNotNull(), "")
 
 
 def find_licenses(files: DataFrame, notices: list[tuple[str, str]] | None = None, least: float = 0.7) -> DataFrame:

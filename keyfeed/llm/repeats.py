@@ -117,9 +117,10 @@ def removed_words(words: Words, size: int, hashes: pa.Array) -> np.ndarray:
 
 
 def with_windows(docs: DataFrame, size: int) -> DataFrame:
-    """All rows with the list of their repeated windows; empty where there are none."""
-    return (docs.join(repeated_windows(docs, size), "doc_id", "left")
-            .withColumn("hashes", F.coalesce("hashes", F.array().cast("array<long>"))))
+    """All rows with the list of their repeated windows as ``__repeated``; empty where there are none."""
+    repeated = repeated_windows(docs, size).withColumnRenamed("hashes", "__repeated")
+    return (docs.join(repeated, "doc_id", "left")
+            .withColumn("__repeated", F.coalesce("__repeated", F.array().cast("array<long>"))))
 
 
 def drop_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
@@ -133,7 +134,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = find_words(batch.column("text"))
-        removed = removed_words(words, size, batch.column("hashes"))
+        removed = removed_words(words, size, batch.column("__repeated"))
         texts, keep = batch.column("text").to_pylist(), np.ones(len(batch), bool)
         sums = np.concatenate([[0], np.cumsum(removed)])
         for i in np.flatnonzero(np.diff(sums[words.first])):
@@ -147,7 +148,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns], names=columns).filter(pa.array(keep))
 
-    return with_windows(docs, size).select(*columns, "hashes").mapInArrow(per_slice(cut), docs.schema)
+    return with_windows(docs, size).select(*columns, "__repeated").mapInArrow(per_slice(cut), docs.schema)
 
 
 def cut_repeated_words(spark: SparkSession, folder: str, size: int = 13) -> DataFrame:
@@ -159,7 +160,7 @@ def cut_repeated_words(spark: SparkSession, folder: str, size: int = 13) -> Data
 
     def digest(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = find_words(batch.column("text"))
-        removed = removed_words(words, size, batch.column("hashes"))
+        removed = removed_words(words, size, batch.column("__repeated"))
         sums = np.concatenate([[0], np.cumsum(removed)])[words.first]
         raw, keep, digests = words.data.tobytes(), (~removed).tolist(), []
         for i, (a, b) in enumerate(zip(words.bounds.tolist(), words.bounds[1:].tolist())):
@@ -172,5 +173,5 @@ def cut_repeated_words(spark: SparkSession, folder: str, size: int = 13) -> Data
             names=["doc_id", "n_words", "n_removed", "kept_sha256"])
 
     docs = spark.read.parquet(f"{folder}/documents.parquet").select(F.col("doc_id").cast("long"), "text")
-    return with_windows(docs, size).select("doc_id", "text", "hashes").mapInArrow(
+    return with_windows(docs, size).select("doc_id", "text", "__repeated").mapInArrow(
         per_slice(digest), "doc_id long, n_words long, n_removed long, kept_sha256 string")
