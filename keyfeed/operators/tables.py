@@ -8,9 +8,10 @@ change nothing.  Nothing is ever overwritten or deleted.  Rows keep their order
 columns; reading resolves the latest row per key with one partial-then-final
 aggregate.
 
-Compaction writes the resolved rows as a snapshot partition.  Reads then take the
-latest snapshot and the batches after it only (partition pruning), so the cost of a
-read follows the number of keys rather than the length of the history.
+Compaction writes the resolved rows as a snapshot partition and takes the partitions
+that it covers out of the catalog, leaving their files.  Reads then see the snapshot and
+what was written since, whatever the batches are called, so the cost of a read follows
+the number of keys rather than the length of the history.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 
 from keyfeed import schemas
 from keyfeed.operators.keys import conform_columns, latest_by_key
+from keyfeed.session import input_bytes, stage
 
 # Columns of the stored log: the 11 table columns and the order of the write.
 LOG_ORDER = ["timestamp", "partition", "offset"]
@@ -59,8 +61,10 @@ def ensure_table(spark: SparkSession, name: str, location: str, schema: T.Struct
     """Create a batch-log table if it is absent; never alter an existing one.
 
     ``CREATE TABLE IF NOT EXISTS`` accepts a different existing schema silently, so
-    the schema is compared afterwards and a mismatch raises.
+    the schema is compared afterwards and a mismatch raises.  A new catalog entry over
+    files of an earlier application takes up their partitions.
     """
+    known = spark.catalog.tableExists(name)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(f"`{p}` string" for p in PARTITION_COLUMNS)
     props = f" TBLPROPERTIES ('primary_key' = '{key}')" if key else ""
@@ -73,6 +77,17 @@ def ensure_table(spark: SparkSession, name: str, location: str, schema: T.Struct
         (p, T.StringType()) for p in PARTITION_COLUMNS]
     if got != want:
         raise ValueError(f"table {name} exists with another schema: {got}")
+    if not known and input_bytes(spark, location):
+        spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
+
+
+def ensure_view(spark: SparkSession, name: str, log: str) -> None:
+    """A view of a batch log's current rows, in the 11 table columns, for plain SQL."""
+    order = ", ".join(f"`{c}`" for c in LOG_ORDER)
+    values = ", ".join(f"`{c}`" for c in schemas.VALUE_COLUMNS)
+    columns = ", ".join(f"_row.`{c}`" for c in schemas.VALUE_COLUMNS)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT id, {columns} FROM (SELECT id, "
+              f"max_by(struct({values}), struct({order})) AS _row FROM {_quote(log)} GROUP BY id)")
 
 
 def batch_name(batch_id) -> str:
@@ -121,26 +136,15 @@ def resolved(log: DataFrame, key: str = "id", with_time: bool = False) -> DataFr
     return cur.select(*schemas.TABLE_COLUMNS)
 
 
-def _batches(spark: SparkSession, table: str, load: str) -> list[str]:
-    """Batch names of one load, from the catalog's partition list (metadata only)."""
-    prefix = f"load={load}/batch="
-    names = set()
-    for r in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect():
-        if r[0].startswith(prefix):
-            names.add(r[0][len(prefix):].split("/", 1)[0])
-    return sorted(names)
+def _partitions(spark: SparkSession, table: str, load: str) -> list[dict[str, str]]:
+    """The live partitions of one load, from the catalog (metadata only)."""
+    rows = spark.sql(f"SHOW PARTITIONS {_quote(table)} PARTITION (`load` = '{load}')").collect()
+    return [dict(part.split("=", 1) for part in r[0].split("/")) for r in rows]
 
 
 def live_log(spark: SparkSession, table: str, load: str) -> DataFrame:
-    """The log rows a read needs: the latest snapshot and every batch after it."""
-    log = spark.table(table).filter(F.col("load") == load)
-    snaps = [b for b in _batches(spark, table, load) if b.startswith("s")]
-    if not snaps:
-        return log
-    latest = snaps[-1]
-    covered = "b" + latest[1:]
-    return log.filter((F.col("batch") == latest)
-                      | (F.col("batch").startswith("b") & (F.col("batch") > covered)))
+    """The log rows a read needs: the latest snapshot and what was written since."""
+    return spark.table(table).filter(F.col("load") == load)
 
 
 def scan_table(spark: SparkSession, table: str, load: str | None = None,
@@ -170,20 +174,16 @@ def read_rejects(spark: SparkSession, table: str, load: str | None = None) -> Da
 def compact(spark: SparkSession, table: str, load: str) -> str | None:
     """Write the current rows of a load, with their order columns, as a snapshot partition.
 
-    The snapshot covers every batch up to the latest one written; later reads skip
-    the partitions it covers.  Nothing is deleted.  Returns the snapshot's name, or
-    None when the load has no batches yet.
+    The partitions it covers leave the catalog; their files stay.  Returns the snapshot's
+    name, or None when nothing was written since the last one.
     """
-    from keyfeed.session import fresh_dir
-
-    names = [b for b in _batches(spark, table, load) if b.startswith("b") and b[1:].isdigit()]
-    if not names:
+    covered = _partitions(spark, table, load)
+    last = max((int(p["batch"][1:]) for p in covered if p["batch"].startswith("b") and p["batch"][1:].isdigit()), default=None)
+    if last is None:
         return None
-    last = int(names[-1][1:])
-    snap = _snapshot_name(last)
-    current = latest_by_key(live_log(spark, table, load), "id", LOG_ORDER,
-                            schemas.VALUE_COLUMNS, keep_order=True)
-    staged = fresh_dir(spark, f"compaction/{load}")
-    current.write.parquet(staged)
-    upsert_batch(spark.read.parquet(staged), table, load, snap)
-    return snap
+    current = latest_by_key(live_log(spark, table, load), "id", LOG_ORDER, schemas.VALUE_COLUMNS, keep_order=True)
+    upsert_batch(stage(current, f"compaction/{load}"), table, load, _snapshot_name(last))
+    for p in covered:
+        spec = ", ".join(f"`{k}` = '{v}'" for k, v in p.items())
+        spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS PARTITION ({spec})")
+    return _snapshot_name(last)

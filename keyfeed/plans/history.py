@@ -64,13 +64,12 @@ def user_history_versions(spark: SparkSession, folder: str,
     ranked = stage(seq.rank_in_group(starts, "id", schemas.MESSAGE_ORDER,
                                      seq.time_bucket("timestamp", slice_seconds), "version"),
                    "versions")
-    last = ranked.groupBy("id").agg(F.max("version").alias("_last"))
     following = ranked.select("id", (F.col("version") - 1).alias("version"),
                               F.col("timestamp").alias("valid_to"))
-    out = ranked.join(following, ["id", "version"], "left").join(last, "id")
+    out = ranked.join(following, ["id", "version"], "left")
     return out.select("id", F.col("version").cast("int").alias("version"), *VALUES,
                       F.col("timestamp").alias("valid_from"), "valid_to",
-                      (F.col("version") == F.col("_last")).alias("is_current"))
+                      F.col("valid_to").isNull().alias("is_current"))
 
 
 def null_overwrites(spark: SparkSession, folder: str) -> DataFrame:

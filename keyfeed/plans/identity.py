@@ -15,8 +15,6 @@ from keyfeed.functions import text as txt
 from keyfeed.plans.load import current_users
 from keyfeed.session import stage
 
-MAX_ROUNDS = 64
-
 
 def contact_edges(users: DataFrame) -> DataFrame:
     """(id, key) pairs: the e-mail key and the phone key of each user, where present."""
@@ -25,7 +23,7 @@ def contact_edges(users: DataFrame) -> DataFrame:
     return e.unionByName(p).filter(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its component (nodes linked via shared keys).
 
     Each round, every key takes the smallest label among its nodes and every node the
@@ -34,10 +32,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     Then every node also takes its label's label (pointer jumping), which halves the
     remaining distance along a chain, so the number of rounds grows with the
     logarithm of a component's diameter.  Labels are written to the shared folder each
-    round, which cuts the lineage.  Rounds stop when no label changes.
+    round, which cuts the lineage.  Labels only decrease, so the rounds end by themselves.
     """
     labels = stage(nodes.select("id", F.col("id").alias("label")), "components")
-    for _ in range(max_rounds):
+    while True:
         key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
         node_min = edges.join(key_min, "key").groupBy("id").agg(F.min("kl").alias("nl"))
         hop = labels.join(node_min, "id", "left").select(
@@ -51,7 +49,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         if new.filter(F.col("label") != F.col("_old")).limit(1).count() == 0:
             return new.select("id", "label")
         labels = new.select("id", "label")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def link_user_identities(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from keyfeed import schemas
 from keyfeed.operators import keys
 from keyfeed.operators import messages as msg
 from keyfeed.operators import tables
-from keyfeed.session import fresh_dir, shared_dir, stage
+from keyfeed.session import fresh_dir, lasting_dir, stage
 from keyfeed.sources import landed
 from keyfeed.streaming import load as stream_load
 
@@ -61,11 +61,11 @@ def load_topic(spark: SparkSession, topic_stream: DataFrame, source_id: str,
                namespace: str = NAMESPACE, table: str = TABLE) -> tuple[str, str]:
     """Drain a topic stream into the keyed table; returns (table name, load name).
 
-    The table lives below the session's checkpoint directory, and the checkpoint is
-    named by ``source_id``, so running again over the same source resumes from its
-    saved offsets and changes nothing without new input.
+    The table and the checkpoint outlive the application, and the checkpoint is named by
+    ``source_id``, so running again over the same source, in this session or a later
+    one, resumes from its saved offsets and changes nothing without new input.
     """
-    base = shared_dir(spark)
+    base = lasting_dir(spark)
     name, rejects = stream_load.prepare_table(spark, namespace, table,
                                               f"{base}/tables/{namespace}/{table}")
     load = _load_name(source_id, name)
@@ -93,7 +93,7 @@ def load_live_topic(spark: SparkSession, servers: str, topic: str = schemas.DEFA
     """
     from keyfeed.sources import kafka
 
-    base = shared_dir(spark)
+    base = lasting_dir(spark)
     name, rejects = stream_load.prepare_table(spark, namespace, table,
                                               f"{base}/tables/{namespace}/{table}")
     load = _load_name("kafka", servers, topic, name)
@@ -121,7 +121,7 @@ def resume_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     each partition's last committed offset, the uncommitted batch included, and the
     replay-safe upsert makes re-reading it harmless.
     """
-    base = shared_dir(spark)
+    base = lasting_dir(spark)
     name, rejects = stream_load.prepare_table(spark, NAMESPACE, TABLE,
                                               f"{base}/tables/{NAMESPACE}/{TABLE}")
     load = _load_name("resume", landed.table_path(folder, "topic_messages"), name)
@@ -154,10 +154,16 @@ def merge_candidates(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     return s.unionByName(m)
 
 
-def merged_users(spark: SparkSession, folder: str) -> DataFrame:
-    """stored_users with the topic upserted: one row per lower-cased id, written_at its time."""
+def merged_users(spark: SparkSession, folder: str, since=None) -> DataFrame:
+    """stored_users with the topic upserted: one row per lower-cased id, written_at its time.
+
+    With ``since``, only rows written at or after that time: the last write of an id is
+    as late as asked for exactly if it wins among the writes that are.
+    """
     cands = merge_candidates(landed.read_stored_users(spark, folder),
                              accepted_messages(spark, folder))
+    if since is not None:
+        cands = cands.filter(F.col("_t") >= F.lit(since))
     win = F.max_by(F.struct(*schemas.VALUE_COLUMNS, "_t"), F.struct("_t", "_src", "_p", "_o"))
     return cands.groupBy("id").agg(win.alias("_w")).select(
         "id", *[F.col(f"_w.{c}").alias(c) for c in schemas.VALUE_COLUMNS],
@@ -173,7 +179,7 @@ def merge_topic_into_stored_users(spark: SparkSession, folder: str) -> DataFrame
     winning row's time.  Replaying the same messages appends identical rows and
     leaves the state unchanged.
     """
-    base = shared_dir(spark)
+    base = lasting_dir(spark)
     name, _ = stream_load.prepare_table(spark, NAMESPACE, TABLE,
                                         f"{base}/tables/{NAMESPACE}/{TABLE}")
     load = _load_name("merge", landed.table_path(folder, "stored_users"),
@@ -222,7 +228,7 @@ def latest_message_per_id(spark: SparkSession, folder: str) -> DataFrame:
     acc = msg.accepted(msg.decode_json(landed.read_topic(spark, folder),
                                        keep=("partition", "offset", "timestamp", "value"),
                                        fields=["id"]))
-    per_value = acc.groupBy("id", "value").agg(
+    per_value = acc.groupBy("id", F.sha2("value", 256)).agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.struct("timestamp", "partition", "offset")).alias("w"))
     return per_value.groupBy("id").agg(

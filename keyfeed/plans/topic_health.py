@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfeed import schemas
@@ -11,47 +11,37 @@ from keyfeed.operators import messages as msg
 from keyfeed.operators import sequence as seq
 from keyfeed.plans import load as load_sql
 from keyfeed.plans.load import accepted_messages
-from keyfeed.session import broadcast_if_small, stage
+from keyfeed.session import stage
 from keyfeed.sources import landed
 
-# Partitions of a topic are few; their per-partition summaries are broadcast up to this bound.
-MAX_PARTITIONS = 100_000
-# Batches are committed in order, so a stopped load leaves few uncommitted batches
-# per partition; the broadcast progress carries at most this many ranges per partition.
-MAX_OPEN_RANGES = 1_000
-
 
 def _progress(commits: DataFrame) -> DataFrame:
-    """Per partition of the stopped load: committed end offset (null when none), last
-    commit time, and the offset ranges of batches written but not committed.
-
-    One row per partition, so it is broadcast (after a bounded row count) rather
-    than shuffled against the topic.
-    """
+    """Per partition of the stopped load: committed end offset (null when none), last commit time."""
     return commits.groupBy("partition").agg(
         F.max(F.when(F.col("committed_at").isNotNull(), F.col("end_offset"))).alias("committed"),
-        F.max("committed_at").alias("last_commit"),
-        F.collect_set(F.when(F.col("committed_at").isNull(),
-                             F.struct("start_offset", "end_offset"))).alias("open_ranges"))
+        F.max("committed_at").alias("last_commit"))
 
 
-def _bounded_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-partition progress, broadcast after checking its rows and range arrays."""
-    progress = stage(_progress(landed.read_commits(spark, folder)), "load_progress")
-    widest = progress.agg(F.max(F.size("open_ranges"))).first()[0] or 0
-    if widest > MAX_OPEN_RANGES:
-        raise ValueError(f"{widest} uncommitted batches in one partition; expected at most "
-                         f"{MAX_OPEN_RANGES}")
-    return broadcast_if_small(progress, MAX_PARTITIONS)
+def _open_ranges(commits: DataFrame) -> DataFrame:
+    """Per partition: the offset ranges written but not committed, touching ones merged."""
+    in_order = Window.partitionBy("partition").orderBy("start_offset", "end_offset")
+    apart = F.coalesce(F.col("start_offset") > F.max("end_offset").over(
+        in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    return (commits.filter(F.col("committed_at").isNull()).withColumn("_apart", apart.cast("int"))
+            .withColumn("_range", F.sum("_apart").over(in_order))
+            .groupBy("partition", "_range").agg(F.min("start_offset").alias("start_offset"),
+                                                F.max("end_offset").alias("end_offset"))
+            .groupBy("partition").agg(F.collect_list(F.struct("start_offset", "end_offset")).alias("open_ranges")))
 
 
 def pending_after_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Messages a restarted load still has to read: offset >= last committed end offset.
 
-    The topic is scanned once against the broadcast per-partition progress; whether a
-    message lies in an uncommitted batch is a test over that partition's few ranges.
+    The topic is scanned once against the per-partition progress; whether a message lies
+    in an uncommitted batch is a test over that partition's merged ranges.
     """
-    progress = _bounded_progress(spark, folder)
+    commits = landed.read_commits(spark, folder)
+    progress = _progress(commits).join(_open_ranges(commits), "partition", "left")
     topic = landed.read_topic(spark, folder).select("partition", "offset", "timestamp")
     j = topic.join(progress, "partition", "left")
     in_open = F.coalesce(F.exists(
@@ -65,22 +55,16 @@ def pending_after_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition: end of the topic, committed progress, lag in offsets and messages.
 
-    One pass over the topic against the broadcast per-partition progress; partitions
-    known only from the progress are added from that small table.
+    Partitions known only from the topic or only from the progress are listed too.
     """
-    progress = _bounded_progress(spark, folder)
-    topic = landed.read_topic(spark, folder).select("partition", "offset")
+    progress = _progress(landed.read_commits(spark, folder))
     committed = F.coalesce(F.col("committed"), F.lit(0)).cast("long")
-    per_part = topic.join(progress, "partition", "left").groupBy("partition").agg(
-        (F.max("offset") + 1).alias("end_offset"),
-        F.max(committed).alias("committed_offset"),
-        F.count_if(F.col("offset") >= committed).alias("lag_messages"),
-        F.max("last_commit").alias("last_commit"))
-    only_progress = progress.join(per_part.select("partition"), "partition", "left_anti").select(
-        "partition", F.lit(0).cast("long").alias("end_offset"),
-        committed.alias("committed_offset"), F.lit(0).cast("long").alias("lag_messages"),
-        "last_commit")
-    both = per_part.unionByName(only_progress)
+    offsets = landed.read_topic(spark, folder).select("partition", "offset").join(progress, "partition", "left")
+    topic = offsets.groupBy("partition").agg(
+        (F.max("offset") + 1).alias("end_offset"), F.count_if(F.col("offset") >= committed).alias("lag_messages"))
+    both = topic.join(progress, "partition", "full_outer").select(
+        "partition", F.coalesce("end_offset", F.lit(0)).cast("long").alias("end_offset"),
+        committed.alias("committed_offset"), F.coalesce("lag_messages", F.lit(0)).cast("long").alias("lag_messages"), "last_commit")
     return both.select("partition", "end_offset", "committed_offset",
                        (F.col("end_offset") - F.col("committed_offset")).alias("lag_offsets"),
                        "lag_messages", "last_commit")
@@ -238,7 +222,6 @@ def approx_top_ids(spark: SparkSession, folder: str, k: int = 10,
     total = per_id.agg(F.sum("messages")).first()[0] or 0
     top = per_id.filter(F.col("messages") >= F.lit(total * min_share)) \
         .orderBy(F.col("messages").desc(), F.col("id")).limit(k)
-    from pyspark.sql import Window
     return top.select("id", F.col("messages").cast("double").alias("est_messages"),
                       F.row_number().over(Window.orderBy(F.col("messages").desc(), "id"))
                       .cast("int").alias("rank"))

@@ -13,7 +13,7 @@ from keyfeed.functions import address as addr
 from keyfeed.functions import contact
 from keyfeed.functions import ids
 from keyfeed.operators import keys
-from keyfeed.plans.load import accepted_messages, current_users
+from keyfeed.plans.load import accepted_messages, current_users, merged_users
 from keyfeed.sources import landed
 
 
@@ -89,9 +89,7 @@ def table_vs_topic_diff(spark: SparkSession, folder: str) -> DataFrame:
 def users_changed_since(spark: SparkSession, folder: str,
                         since: dt.datetime = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Incremental extract: rows of the merged users table written at or after ``since``."""
-    from keyfeed.plans.load import merge_topic_into_stored_users
-
-    return merge_topic_into_stored_users(spark, folder).filter(F.col("written_at") >= F.lit(since))
+    return merged_users(spark, folder, since)
 
 
 def users_as_of(spark: SparkSession, folder: str,

@@ -53,6 +53,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The folder for tables and stream checkpoints that a later application continues.
+
+    This is ``spark.checkpoint.dir`` itself: below it, Spark gives every application a
+    checkpoint folder of its own.  Without the setting it is that folder.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{configured.rstrip('/')}/keyfeed" if configured else shared_dir(spark)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder, for one job's staged output."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"

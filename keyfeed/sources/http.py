@@ -22,15 +22,18 @@ def urllib_transport():
     Returned as a closure so that it ships to the Python workers by value.
     """
     def get(url: str, timeout_s: float):
+        import http.client
         import urllib.error
         import urllib.request
 
         try:
-            with urllib.request.urlopen(url, timeout=timeout_s) as resp:
-                return resp.status, resp.read().decode("utf-8", "replace")
-        except urllib.error.HTTPError as e:
-            return e.code, e.read().decode("utf-8", "replace")
-        except OSError:
+            try:
+                response = urllib.request.urlopen(url, timeout=timeout_s)
+            except urllib.error.HTTPError as e:
+                response = e  # an error page is read like any other
+            with response:
+                return response.status, response.read().decode("utf-8", "replace")
+        except (OSError, http.client.HTTPException):
             return None, None
     return get
 
