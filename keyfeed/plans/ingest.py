@@ -177,6 +177,7 @@ def parse_response_bodies(spark: SparkSession, folder: str) -> DataFrame:
         "fetch_seq", "status", F.col("_v").isNotNull().alias("parsed"),
         F.size(F.try_variant_get("_v", "$.results", "array<variant>")).alias("_n"),
         F.when(F.col("_has_first"), F.when(F.col("_dup"), fixed)
+               .when(js.type_name(first) == "string", F.to_json(first))  # keeps its quotes
                .otherwise(F.get_json_object("body", "$.results[0]"))).alias("first_result"),
     ).select("fetch_seq", "status", "parsed",
              F.when(F.col("_n") >= 0, F.col("_n")).cast("int").alias("n_results"), "first_result")
