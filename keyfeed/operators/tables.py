@@ -81,13 +81,13 @@ def ensure_table(spark: SparkSession, name: str, location: str, schema: T.Struct
         spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
 
 
-def ensure_view(spark: SparkSession, name: str, log: str) -> None:
-    """A view of a batch log's current rows, in the 11 table columns, for plain SQL."""
+def ensure_view(spark: SparkSession, name: str, log: str, load: str) -> None:
+    """A view of the current rows of one load, in the 11 table columns, for plain SQL."""
     order = ", ".join(f"`{c}`" for c in LOG_ORDER)
     values = ", ".join(f"`{c}`" for c in schemas.VALUE_COLUMNS)
     columns = ", ".join(f"_row.`{c}`" for c in schemas.VALUE_COLUMNS)
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT id, {columns} FROM (SELECT id, "
-              f"max_by(struct({values}), struct({order})) AS _row FROM {_quote(log)} GROUP BY id)")
+              f"max_by(struct({values}), struct({order})) AS _row FROM {_quote(log)} WHERE `load` = '{load}' GROUP BY id)")
 
 
 def batch_name(batch_id) -> str:

@@ -69,6 +69,7 @@ def load_topic(spark: SparkSession, topic_stream: DataFrame, source_id: str,
     name, rejects = stream_load.prepare_table(spark, namespace, table,
                                               f"{base}/tables/{namespace}/{table}")
     load = _load_name(source_id, name)
+    tables.ensure_view(spark, f"{namespace}.{table}", name, load)
     q = stream_load.upsert_stream(topic_stream, name, load, f"{base}/checkpoints/{load}",
                                   rejects, drain=True)
     stream_load.run_stream(q)
@@ -82,6 +83,26 @@ def load_topic_to_users(spark: SparkSession, folder: str) -> DataFrame:
     return tables.scan_table(spark, name, load)
 
 
+def serve_created_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the topic in two steps and answer the plain SQL query for all users after each.
+
+    The first step has the messages that an earlier load had committed, the second all
+    others; it continues from the first one's checkpoint.  Returns ``load`` (1 or 2) and the
+    table's 11 columns.
+    """
+    progress = committed_offsets(landed.read_commits(spark, folder))
+    topic = landed.read_topic(spark, folder)
+    messages = topic.join(progress, "partition", "left")
+    committed = F.col("offset") < F.coalesce("resume_offset", F.lit(0))
+    base, answers = fresh_dir(spark, "successive_loads"), []
+    for step, part in enumerate((messages.filter(committed), messages.filter(~committed)), start=1):
+        part.select(topic.columns).write.mode("append").parquet(landed.table_path(base, "topic_messages"))
+        load_topic_to_users(spark, base)
+        answer = spark.sql(f"SELECT * FROM {NAMESPACE}.{TABLE}")
+        answers.append(stage(answer.select(F.lit(step).alias("load"), "*"), "answers"))
+    return answers[0].unionByName(answers[1])
+
+
 def load_live_topic(spark: SparkSession, servers: str, topic: str = schemas.DEFAULT_TOPIC,
                     namespace: str = NAMESPACE, table: str = TABLE, drain: bool = False,
                     max_offsets_per_trigger: int | None = None):
@@ -97,6 +118,7 @@ def load_live_topic(spark: SparkSession, servers: str, topic: str = schemas.DEFA
     name, rejects = stream_load.prepare_table(spark, namespace, table,
                                               f"{base}/tables/{namespace}/{table}")
     load = _load_name("kafka", servers, topic, name)
+    tables.ensure_view(spark, f"{namespace}.{table}", name, load)
     stream = kafka.read_topic_stream(spark, servers, topic,
                                      max_offsets_per_trigger=max_offsets_per_trigger)
     q = stream_load.upsert_stream(stream, name, load, f"{base}/checkpoints/{load}", rejects,

@@ -103,15 +103,14 @@ def run_stream(query: StreamingQuery, timeout_s: float | None = None) -> Streami
 def prepare_table(spark: SparkSession, namespace: str, table: str, location: str) -> tuple[str, str]:
     """Create the namespace, the keyed table and its quarantine table if absent.
 
-    ``<table>`` is a view of the current rows, for plain SQL; the log behind it is
-    ``<table>_log`` and the quarantine ``<table>_rejects``.  Returns the qualified names
-    of the log and of the quarantine.
+    The keyed table is the log ``<table>_log`` and the quarantine ``<table>_rejects``;
+    ``<table>`` itself is left to a view of the current rows.  Returns the qualified
+    names of the log and of the quarantine.
     """
     parent = location.rstrip("/").rsplit("/", 1)[0]
     tables.ensure_namespace(spark, namespace, f"{parent}/{namespace}.db")
     name = f"{namespace}.{table}_log"
     tables.ensure_table(spark, name, location)
-    tables.ensure_view(spark, f"{namespace}.{table}", name)
     rejects = f"{namespace}.{table}_rejects"
     tables.ensure_table(spark, rejects, f"{location.rstrip('/')}_rejects", tables.REJECTS_SCHEMA,
                         key=None)

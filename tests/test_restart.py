@@ -35,3 +35,11 @@ def test_a_new_application_resumes_and_serves_the_table(spark, tiny, tmp_path):
         assert got.columns == want.columns
         assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
     assert {r.batch for r in spark.read.parquet(f"{tmp_path}/out1_batches").collect()} == {"b000000000000", "b000000000001"}
+
+
+def test_successive_loads_answer_plain_sql(spark, tiny):
+    rows = load.serve_created_users(spark, tiny)
+    assert rows.columns == ["load", *load.current_users(spark, tiny).columns]
+    last = sorted(repr(tuple(r)[1:]) for r in rows.collect() if r.load == 2)
+    assert last == sorted(repr(tuple(r)) for r in load.current_users(spark, tiny).collect())
+    assert 0 < rows.where("load = 1").count() <= len(last)
