@@ -7,8 +7,8 @@ follow the shared one (positional filter) and if both spread over hash buckets a
 filter).  Every remaining pair is verified once, on whole sets.
 
 Thousands of near copies would give millions of such pairs.  As links are followed
-transitively, most of them are not needed: first all documents of a list are compared with
-two of them, then only pairs that are not yet in one group.
+transitively, most of them are not needed: first each document is compared with one of those
+that it shares most lists with, then only pairs that are not yet in one group.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ SHINGLE = 5
 # Similarity asked for, as a fraction: 3/4.
 PART, WHOLE = 3, 4
 RARITY_BUCKETS = 1 << 17
-SPREAD_BUCKETS = 32
+SPREAD_BUCKETS = 128
+# How often sets are compared with one other of each list before all remaining pairs are.
+ROUNDS = 2
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -64,7 +66,7 @@ def describe(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         for part, sets in all_sets(batches):
-            spread = [np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=SPREAD_BUCKETS) for s in sets]
+            spread = [np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=SPREAD_BUCKETS) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
                  pa.array(spread, pa.list_(pa.int32()))], names=["doc_id", "set_id", "n", "spread"])
@@ -150,6 +152,15 @@ def components(links: DataFrame) -> DataFrame:
         labels = new.select("node", "label")
 
 
+def split_lists(lists: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lists with each set's group, and the largest group of lists that have several."""
+    labelled = stage(lists.join(groups, F.col("own.set_id") == F.col("node"), "left")
+                     .select("shingle", "own", F.coalesce("label", "own.set_id").alias("label")), "labelled")
+    sizes = labelled.groupBy("shingle", "label").agg(F.count("*").alias("size"), F.min("own").alias("first"))
+    return labelled, (sizes.groupBy("shingle").agg(F.max(F.struct("size", "label", "first")).alias("largest"), F.count("*").alias("groups"))
+                      .where("groups > 1").drop("groups"))
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs``.
 
@@ -164,35 +175,41 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     named = described.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
     first = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    # Lists of one set alone are dropped; of the others, two members are known to all.
-    listing = F.struct("set_id", "n", "position")
+    # Lists of one set alone are dropped.
     listings = prefixes(known)
-    shared = (listings.groupBy("shingle").agg(F.min(listing).alias("low"), F.max(listing).alias("high"))
-              .where("low.set_id <> high.set_id"))
-    lists = stage(listings.distinct().join(shared, "shingle").select("shingle", F.struct("set_id", "n", "position").alias("own"), "low", "high"), "lists")
+    shared = (listings.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+              .where("low <> high").select("shingle"))
+    listing = F.struct("set_id", "n", "position").alias("own")
+    lists = stage(listings.join(shared, "shingle").select("shingle", listing).distinct(), "lists")
 
     needed = lists.select("own.set_id").distinct().join(first, "set_id").select("doc_id")
-    sets = stage(with_shingles(known.join(needed, "doc_id", "left_semi")).dropDuplicates(["set_id"]), "shingles")
+    sets = stage(with_shingles(known.join(needed, "doc_id", "left_semi")), "shingles")
 
     def pair(a: str, b: str):
         return F.least(f"{a}.set_id", f"{b}.set_id").alias("a"), F.greatest(f"{a}.set_id", f"{b}.set_id").alias("b")
 
-    to_low = lists.where((F.col("own.set_id") != F.col("low.set_id")) & may_match("own", "low")).select(*pair("own", "low"))
-    to_high = lists.where((F.col("own.set_id") != F.col("high.set_id")) & may_match("own", "high")).select(*pair("own", "high"))
-    tried = stage(to_low.union(to_high).distinct(), "pairs")
-    groups = components(verify(tried, sets))
+    groups = docs.sparkSession.createDataFrame([], "node long, label long")
+    tried = docs.sparkSession.createDataFrame([], "a long, b long")
+
+    def joined(links: DataFrame) -> DataFrame:
+        return components(links.union(groups.select(F.col("node").alias("a"), F.col("label").alias("b"))))
+
+    for _ in range(ROUNDS):
+        labelled, largest = split_lists(lists, groups)
+        near = (labelled.join(largest, "shingle").where((F.col("label") != F.col("largest.label")) & may_match("own", "largest.first"))
+                .groupBy("own.set_id", F.col("largest.first.set_id").alias("other")).agg(F.count("*").alias("shared")))
+        best = near.groupBy("set_id").agg(F.max_by("other", F.struct("shared", "other")).alias("other"))
+        new = stage(best.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct(), "pairs")
+        groups = joined(verify(new.join(tried, ["a", "b"], "left_anti"), sets))
+        tried = tried.union(new)
 
     # What remains: pairs from different groups, at least one outside its list's largest group.
-    label = F.coalesce("label", "own.set_id").alias("label")
-    labelled = stage(lists.select("shingle", "own").join(groups, F.col("own.set_id") == F.col("node"), "left").select("shingle", "own", label), "labelled")
-    sizes = labelled.groupBy("shingle", "label").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("shingle").agg(F.max_by("label", F.struct("size", "label")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    labelled, largest = split_lists(lists, groups)
     mixed = labelled.join(largest, "shingle")
-    one = mixed.where("label <> largest").select("shingle", F.col("own").alias("one"), F.col("label").alias("one_label"))
+    one = mixed.where("label <> largest.label").select("shingle", F.col("own").alias("one"), F.col("label").alias("one_label"))
     rest = one.join(mixed.select("shingle", F.col("own").alias("other"), F.col("label").alias("other_label")), "shingle") \
         .where((F.col("one_label") != F.col("other_label")) & may_match("one", "other")).select(*pair("one", "other")).distinct()
-    links = verify(rest.join(tried, ["a", "b"], "left_anti"), sets)
-    groups = components(links.union(groups.select(F.col("node").alias("a"), F.col("label").alias("b"))))
+    groups = joined(verify(rest.join(tried, ["a", "b"], "left_anti"), sets))
 
     own = first.join(groups, F.col("set_id") == F.col("node"), "left").select("set_id", "doc_id", F.coalesce("label", "set_id").alias("label"))
     smallest = own.groupBy("label").agg(F.min("doc_id").alias("component_id"))
@@ -207,7 +224,7 @@ def with_shingles(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         for _, sets in all_sets(batches):
-            spread = [np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=SPREAD_BUCKETS) for s in sets]
+            spread = [np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=SPREAD_BUCKETS) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
                  pa.array(spread, pa.list_(pa.int32())), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
