@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def fold(doc_id, parts: int):
@@ -22,9 +21,20 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, learn_from, ma
 
     ``learn_from`` says which doc_ids may be learned from.  Documents are taken in the
     order of a hash of their id, at most ``max_docs`` and at most ``max_chars`` characters
-    in all, so that the sample fits on one machine however large the corpus is.  Null ids,
-    labels and texts are left out; a document with several labels has the largest.
+    in all, so that the sample fits on one machine however large the corpus is.  A document
+    too large for the room left is passed over, and those after it still have their turn.
+    Null ids, labels and texts are left out; a document with several labels has the largest.
     """
+
+    def fitting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        room = max_chars
+        for b in batches:
+            fits = []
+            for size in b.column("_size").to_pylist():
+                fits.append(size <= room)
+                room -= size * fits[-1]
+            yield b.filter(pa.array(fits, pa.bool_())).select(["doc_id"])
+
     known = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
              .where(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & learn_from)
              .groupBy("doc_id").agg(F.max("label").alias("label")))
@@ -33,9 +43,8 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, learn_from, ma
     sample = (texts.select("doc_id").distinct().join(known, "doc_id")
               .withColumn("_order", F.xxhash64("doc_id")).orderBy(*order).limit(max_docs))
     rows = texts.join(F.broadcast(sample), "doc_id")
-    before = F.sum("_size").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    kept = (rows.groupBy(*order).agg(F.sum(F.length("text")).alias("_size"))
-            .withColumn("_before", before).where(F.col("_before") <= max_chars).select("doc_id"))
+    sizes = rows.groupBy(*order).agg(F.sum(F.length("text")).alias("_size")).repartition(1).sortWithinPartitions(*order)
+    kept = sizes.select("doc_id", "_size").mapInArrow(fitting, sizes.select("doc_id").schema)
     return rows.join(F.broadcast(kept), "doc_id", "left_semi").select("text", "label")
 
 

@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from keyfeed.llm import quality, toxicity
+from keyfeed.llm import labelled, quality, toxicity
 from conftest import data_dir
 
 
@@ -33,6 +35,29 @@ def test_odd_rows_and_missing_labels(spark, tmp_path, work):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows)
 
 
+def test_toxicity_stage_keeps_all_documents_without_usable_labels(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, "more words"), (3, None), (None, "")], "doc_id long, text string")
+    for rows in ([], [(1, None), (2, None)], [(8, 0), (9, 1)], [(1, 1), (2, 1)]):
+        labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+        assert toxicity.drop_toxic(docs, labels).count() == 4
+
+
+def test_an_oversized_text_does_not_end_the_sample(spark):
+    docs = spark.createDataFrame([(i, "x" * (500 if i % 9 == 0 else 10)) for i in range(40)], "doc_id long, text string")
+    labels = docs.select("doc_id", F.lit(1).alias("toxic"))
+    for room, n in ((499, 35), (10_000, 40), (200, 20)):
+        rows = labelled.training_rows(docs, labels, "toxic", F.lit(True), 100, room).collect()
+        assert len(rows) == n and sum(len(r.text) for r in rows) <= room
+
+
+def test_toxicity_stage_learns_beside_an_oversized_text(spark, tiny):
+    docs, labels = spark.read.parquet(f"{tiny}/documents.parquet"), spark.read.parquet(f"{tiny}/labels.parquet")
+    first = docs.join(labels.where("toxic is not null"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).first().doc_id
+    grown = docs.withColumn("text", F.when(F.col("doc_id") == first, F.repeat(F.lit("word "), 5_200_000)).otherwise(F.col("text")))
+    kept = toxicity.drop_toxic(grown, labels).count()
+    assert 0.8 * docs.count() <= kept < docs.count()
+
+
 def test_pipeline_stages_keep_the_columns_and_pack_what_is_left(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
     columns, before = docs.columns, docs.count()
