@@ -71,6 +71,30 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     assert got[None, 6] == ("GPL-3.0-only", None) and got[None, 7] == (None, None)
 
 
+def test_licence_headers_and_whole_licences_are_told_apart(spark):
+    def gnu(kind, version, what="program"):
+        return (f"# This {what} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {kind} Public License as published by\n"
+                f"# the Free Software Foundation, either version {version} of the License, or\n# (at your option) any later version.\n#\n"
+                f"# This {what} is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY.")
+
+    rng = random.Random(5)
+    texts = dict(licenses.whole_licenses())
+    mit = " ".join(texts["MIT"].split())
+    cases = [
+        ("GPL-3.0-or-later", gnu("General", 3)), ("GPL-2.0-or-later", gnu("General", 2)), ("LGPL-2.1-or-later", gnu("Lesser General", 2.1, "library")),
+        ("LGPL-3.0-or-later", gnu("Lesser General", 3)), ("AGPL-3.0-or-later", gnu("Affero General", 3)),
+        ("MIT", mit[:mit.index("The above")]), ("MIT", "Released under the MIT License. " + sentence(rng, 25)),
+        ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
+        ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
+        *[("CC-BY-NC-4.0", f"{sentence(rng, k)} Licensed under CC BY-NC 4.0. {sentence(rng, 5)}") for k in range(3)],
+        (None, "Released under the license of the house"), (None, "License"),
+        *((spdx, "Copyright 2020 A. Person\n" + text) for spdx, text in texts.items())]
+    files = [(f"{i}/f", sentence(rng, 30) + "\n" + text + "\n" + sentence(rng, 30)) for i, (_, text) in enumerate(cases)]
+    files += [(f"z/{i}", sentence(rng, 40)) for i in range(200)]
+    got = {r.path: r.license for r in licenses.find_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert [(got[f"{i}/f"], text[:60]) for i, (_, text) in enumerate(cases)] == [(spdx, text[:60]) for spdx, text in cases]
+
+
 def test_nearest_neighbours_have_high_recall_and_exact_scores(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
