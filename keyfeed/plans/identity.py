@@ -64,18 +64,60 @@ def link_user_identities(spark: SparkSession, folder: str) -> DataFrame:
 NAME_DISTANCE_SHARE = 0.2
 
 
+def allowed_edits(length):
+    return F.floor(length * F.lit(NAME_DISTANCE_SHARE)).cast("int")
+
+
+def near_names(names: DataFrame) -> DataFrame:
+    """Pairs (r, m) of the profiles ``who`` in one ``block`` whose different ``name_text`` are nearly the same.
+
+    If two names are within d edits and the longer is cut into d + 1 pieces, one piece
+    stands unchanged in the shorter, shifted by no more than the edits before and after it
+    allow.  Only names that share such a piece are compared, and none that match are missed.
+    """
+    several = names.groupBy("block").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("block")
+    names = stage(names.join(several, "block", "left_semi").withColumn("_length", F.length("name_text")), "near_names")
+
+    def cut(sized: DataFrame) -> DataFrame:
+        """One row per piece of a name of ``size`` characters: where it begins and how long it is."""
+        edits = allowed_edits(F.col("size"))
+        parts = sized.withColumn("_edits", edits).filter(F.col("_edits") > 0) \
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("_edits"))))
+        begin = F.floor(F.col("part") * F.col("size") / (F.col("_edits") + 1)).cast("int")
+        end = F.floor((F.col("part") + 1) * F.col("size") / (F.col("_edits") + 1)).cast("int")
+        return parts.withColumn("_begin", begin).withColumn("_width", end - begin)
+
+    def piece(begin: str):
+        return F.col("name_text").substr(F.col(begin) + 1, F.col("_width")).alias("piece")
+
+    keys = ["block", "size", "part", "piece"]
+    longer = cut(names.withColumn("size", F.col("_length"))).select(
+        *keys[:3], piece("_begin"), F.col("name_text").alias("_longer"), F.col("who").alias("r"))
+    sizes = F.sequence(F.col("_length"), F.floor(F.col("_length") / (1 - NAME_DISTANCE_SHARE)).cast("int") + 1)
+    moved = F.col("_begin") + F.col("_length") - F.col("size")
+    after = F.col("_edits") - F.col("part")
+    shorter = cut(names.withColumn("size", F.explode(sizes))) \
+        .withColumn("_from", F.greatest(F.lit(0), F.col("_begin") - F.col("part"), moved - after)) \
+        .withColumn("_to", F.least(F.col("_length") - F.col("_width"), F.col("_begin") + F.col("part"), moved + after)) \
+        .filter(F.col("_from") <= F.col("_to")) \
+        .withColumn("_at", F.explode(F.sequence("_from", "_to"))) \
+        .select(*keys[:3], piece("_at"), F.col("name_text").alias("_shorter"), F.col("who").alias("m"))
+    return longer.join(shorter, keys).filter(
+        (F.col("_longer") != F.col("_shorter"))
+        & (F.levenshtein("_longer", "_shorter") <= allowed_edits(F.col("size")))).select("r", "m")
+
+
 def near_duplicate_users(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of current users with nearly the same name and address but different ids,
     e-mails and phones.
 
     Names and address parts are compared without case, accents or extra white space
-    (an ICU collation).  Users are blocked by name together with one of: the whole
-    address, the street line, the locality (city, state, country) or the post code;
-    and by the whole address alone, for names spelled slightly differently.  Each
-    member of a block is paired with the block's smallest id, so a block of n users
-    gives n - 1 candidate pairs rather than all pairs.  A pair is kept when its
-    addresses share at least two of street line, locality and post code, and its
-    names are equal or within a small edit distance.
+    (an ICU collation).  Addresses are nearly the same when they are equal or share two
+    of street line, locality (city, state, country) and post code; users are blocked by
+    each of these.  In a block, users of one name are each paired with one of them, so
+    that n users give n - 1 pairs rather than all, and different names within a small
+    edit distance are all paired, by one user each.  Users who share an e-mail or phone
+    are not paired; link_user_identities finds them.
     """
     from keyfeed.functions import address as addr
 
@@ -84,44 +126,35 @@ def near_duplicate_users(spark: SparkSession, folder: str) -> DataFrame:
     street = F.concat_ws(" ", parts["street_number"], parts["street"])
     locality = F.concat_ws(", ", parts["city"], parts["state"], parts["country"])
     full_name = F.concat_ws(" ", "first_name", "last_name")
-    base = stage(users.select(
-        "id", "first_name", "last_name", "address", "email", "phone",
-        txt.match_key(full_name).alias("name_key"),
+    keep = ["id", "first_name", "last_name", "address", "email", "phone"]
+    base = users.select(
+        F.struct(*keep).alias("who"), txt.match_key(full_name).alias("name_key"),
         F.lower(F.regexp_replace(F.trim(full_name), r"(?U)\s+", " ")).alias("name_text"),
         txt.match_key("address").alias("address_key"),
         txt.match_key(street).alias("street_key"), txt.match_key(locality).alias("locality_key"),
-        txt.match_key("post_code").alias("post_key")).filter(F.length("name_key") > 0),
-        "near_duplicates")
-    keep = ["id", "first_name", "last_name", "address", "email", "phone", "name_key",
-            "name_text", "street_key", "locality_key", "post_key"]
-    blocks = [["name_key", "address_key"], ["name_key", "street_key"],
-              ["name_key", "locality_key"], ["name_key", "post_key"], ["address_key"]]
-    cands = None
-    for block in blocks:
-        b = base.filter(F.length(block[-1]) > 0)
-        reps = b.groupBy(*block).agg(
-            F.min_by(F.struct(*keep), F.col("id")).alias("r"), F.count(F.lit(1)).alias("n")) \
-            .filter(F.col("n") > 1)
-        pairs = b.join(reps, block).filter(F.col("id") != F.col("r.id")).select(
-            F.struct(*keep).alias("m"), "r")
-        cands = pairs if cands is None else cands.unionByName(pairs)
-    cands = cands.withColumn("_a", F.col("r.id")).withColumn("_b", F.col("m.id")) \
-        .dropDuplicates(["_a", "_b"])
-
-    def eq(field):
-        return F.col(f"m.{field}").eqNullSafe(F.col(f"r.{field}")).cast("int")
-
-    shared = eq("street_key") + eq("locality_key") + eq("post_key")
-    longest = F.greatest(F.length("m.name_text"), F.length("r.name_text"), F.lit(1))
-    similar_names = (F.col("m.name_key") == F.col("r.name_key")) | (
-        F.levenshtein("m.name_text", "r.name_text") <= F.floor(longest * NAME_DISTANCE_SHARE))
+        txt.match_key("post_code").alias("post_key")).filter(F.length("name_key") > 0)
+    rows = None
+    for kind, block in enumerate([["address_key"], ["street_key", "locality_key"], ["street_key", "post_key"],
+                                  ["locality_key", "post_key"]]):
+        filled = base
+        for key in block:
+            filled = filled.filter(F.length(key) > 0)
+        key = txt.match_key(F.concat_ws("|", F.lit(str(kind)), *[F.col(c).cast("string") for c in block]))
+        part = filled.select(key.alias("block"), "name_key", "name_text", "who")
+        rows = part if rows is None else rows.unionByName(part)
+    rows = stage(rows, "near_duplicates")
+    # Users with both contacts stand for the others, as a missing one never counts as different from another.
+    first = F.min_by("who", F.struct(F.col("who.email").isNull() | F.col("who.phone").isNull(), F.col("who.id")))
+    same = rows.join(rows.groupBy("block", "name_key").agg(first.alias("r"), F.count(F.lit(1)).alias("_n"))
+                     .filter(F.col("_n") > 1), ["block", "name_key"]).select("r", F.col("who").alias("m"))
+    near = near_names(rows.groupBy("block", "name_text").agg(first.alias("who")))
     differs = (~F.col("m.email").eqNullSafe(F.col("r.email"))
                & ~F.col("m.phone").eqNullSafe(F.col("r.phone")))
-    return cands.filter(differs & (shared >= 2) & similar_names).select(
-        F.col("r.id").alias("id_a"), F.col("m.id").alias("id_b"),
-        F.col("r.first_name").alias("first_name_a"), F.col("m.first_name").alias("first_name_b"),
-        F.col("r.last_name").alias("last_name_a"), F.col("m.last_name").alias("last_name_b"),
-        F.col("r.address").alias("address_a"), F.col("m.address").alias("address_b"))
+    pairs = same.unionByName(near).filter((F.col("r.id") != F.col("m.id")) & differs).select(
+        F.when(F.col("r.id") < F.col("m.id"), F.col("r")).otherwise(F.col("m")).alias("a"),
+        F.when(F.col("r.id") < F.col("m.id"), F.col("m")).otherwise(F.col("r")).alias("b"))
+    return pairs.select(*[F.col(f"{side}.{c}").alias(f"{c}_{side}") for c in ("id", "first_name", "last_name", "address")
+                          for side in ("a", "b")]).dropDuplicates(["id_a", "id_b"])
 
 
 PAIR_FIELDS = ["first_name", "last_name", "gender", "address", "post_code", "email", "username",

@@ -1,5 +1,7 @@
 import datetime as dt
+import itertools
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -211,6 +213,27 @@ def test_near_duplicate_users_on_built_rows(spark, monkeypatch):
     assert got == {("a1", "a2"), ("b1", "b2")}
 
 
+def test_near_duplicate_users_do_not_depend_on_the_order_of_ids(spark, monkeypatch):
+    # Made-up profiles: two spellings of one name beside an unrelated user, with every order of ids.
+    names = [("Robert", "Lee"), ("Robert", "Leee"), ("Rosa", "Lin")]
+    rows = [(f"{k}{place}", *names[n], f"{k} Oak Row, Ville{k}, Shire, Land", f"{k}{n}@x.org", f"{k}{n}", f"{k}")
+            for k, order in enumerate(itertools.permutations(range(3))) for place, n in enumerate(order)]
+    df = spark.createDataFrame(rows, "id string, first_name string, last_name string, address string, email string, phone string, post_code string")
+    monkeypatch.setattr(identity, "current_users", lambda s, f: df)
+    got = {(r.id_a, r.id_b) for r in identity.near_duplicate_users(spark, "unused").collect()}
+    assert got == {tuple(sorted(r[0] for r in rows if r[0][0] == str(k) and r[1] == "Robert")) for k in range(6)}
+
+
+def test_near_names_equal_brute_force(spark):
+    rng = random.Random(4)
+    names = {"".join(rng.choice("ab") for _ in range(rng.randrange(4, 18))) for _ in range(250)}
+    df = spark.createDataFrame([("x", n, n) for n in names], "block string, name_text string, who string")
+    got = {tuple(sorted(r)) for r in identity.near_names(df).collect()}
+    both = df.select(F.col("who").alias("a")).crossJoin(df.select(F.col("who").alias("b"))).filter("a < b")
+    want = both.filter("levenshtein(a, b) <= floor(greatest(length(a), length(b)) * 0.2D)")
+    assert got == {tuple(r) for r in want.collect()} and got
+
+
 def test_person_match_model_separates_held_out_pairs(spark, sf001):
     scored = identity.person_match_model(spark, sf001).collect()
     pos = [r["score"] for r in scored if r["label"] == 1]
