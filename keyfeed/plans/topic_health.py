@@ -70,6 +70,43 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
                        "lag_messages", "last_commit")
 
 
+def _messages_below(topic: DataFrame, points: DataFrame) -> DataFrame:
+    """(partition, offset, below): how many of a partition's messages come before each of ``points``.
+
+    Whole slices of offsets are counted once; only the slice of a point is compared with it.
+    """
+    slices = (F.floor(F.col("offset") / 10_000)).alias("_slice")
+    topic = topic.select("partition", "offset", slices)
+    points = points.distinct().select("partition", "offset", slices)
+    sizes = topic.withColumn("_n", F.lit(1)).unionByName(points.withColumn("_n", F.lit(0))) \
+        .groupBy("partition", "_slice").agg(F.sum("_n").alias("_n"))
+    earlier = Window.partitionBy("partition").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("partition", "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = points.join(topic.withColumnRenamed("offset", "_message"), ["partition", "_slice"], "left") \
+        .groupBy("partition", "_slice", "offset").agg(F.count_if(F.col("_message") < F.col("offset")).alias("_inside"))
+    return inside.join(before, ["partition", "_slice"]).select("partition", "offset", (F.col("_before") + F.col("_inside")).alias("below"))
+
+
+def stream_lag_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch and partition of the load: offsets and messages read, and the lag left after it.
+
+    Uncommitted batches are listed too.  The lag is negative when a batch ran past the topic.
+    """
+    commits = landed.read_commits(spark, folder)
+    topic = landed.read_topic(spark, folder).select("partition", "offset")
+    below = _messages_below(topic, commits.select("partition", F.explode(F.array("start_offset", "end_offset")).alias("offset")))
+    ends = topic.groupBy("partition").agg((F.max("offset") + 1).alias("_end"), F.count(F.lit(1)).alias("_messages"))
+    read = commits.join(below.select("partition", F.col("offset").alias("start_offset"), F.col("below").alias("_start")), ["partition", "start_offset"]) \
+        .join(below.select("partition", F.col("offset").alias("end_offset"), F.col("below").alias("_stop")), ["partition", "end_offset"]) \
+        .join(ends, "partition", "left")
+    return read.select(
+        "batch_id", "partition", F.col("committed_at").isNotNull().alias("committed"),
+        (F.col("end_offset") - F.col("start_offset")).alias("offsets_read"),
+        F.greatest(F.col("_stop") - F.col("_start"), F.lit(0)).cast("long").alias("messages_read"),
+        (F.coalesce("_end", F.lit(0)) - F.col("end_offset")).cast("long").alias("lag_offsets"),
+        (F.coalesce("_messages", F.lit(0)) - F.col("_stop")).cast("long").alias("lag_messages"))
+
+
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Holes between consecutive present offsets of each partition."""
     offsets = landed.read_topic(spark, folder).select("partition", "offset").distinct()

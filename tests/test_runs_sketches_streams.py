@@ -191,6 +191,19 @@ def test_components_follow_long_chains(spark):
     assert {r["label"] for r in comp} == {"id00"}
 
 
+def test_lag_per_batch_equals_brute_force(spark, case):
+    folder, _ = case
+    offsets = {}
+    for r in bf.rows(folder, "topic_messages"):
+        offsets.setdefault(r["partition"], []).append(r["offset"])
+    want = []
+    for r in bf.rows(folder, "stream_commits"):
+        have, start, end = offsets.get(r["partition"], []), r["start_offset"], r["end_offset"]
+        want.append((r["batch_id"], r["partition"], r["committed_at"] is not None, end - start, sum(start <= o < end for o in have),
+                     max(have, default=-1) + 1 - end, sum(o >= end for o in have)))
+    assert sorted(map(tuple, topic_health.stream_lag_per_batch(spark, folder).collect())) == sorted(want)
+
+
 def test_near_duplicate_users_on_built_rows(spark, monkeypatch):
     # Made-up profiles: two spellings of one person, plus unrelated users.
     rows = [
