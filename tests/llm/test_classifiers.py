@@ -50,10 +50,13 @@ def test_an_oversized_text_does_not_end_the_sample(spark):
         assert len(rows) == n and sum(len(r.text) for r in rows) <= room
 
 
-def test_toxicity_stage_learns_beside_an_oversized_text(spark, tiny):
+def test_toxicity_stage_learns_beside_an_oversized_text(spark, tiny, tmp_path):
     docs, labels = spark.read.parquet(f"{tiny}/documents.parquet"), spark.read.parquet(f"{tiny}/labels.parquet")
     first = docs.join(labels.where("toxic is not null"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).first().doc_id
-    grown = docs.withColumn("text", F.when(F.col("doc_id") == first, F.repeat(F.lit("word "), 5_200_000)).otherwise(F.col("text")))
+    table = docs.toPandas()
+    table.loc[table.doc_id == first, "text"] = "word " * 5_200_000
+    table.to_parquet(f"{tmp_path}/documents.parquet")
+    grown = spark.read.parquet(f"{tmp_path}/documents.parquet")
     kept = toxicity.drop_toxic(grown, labels).count()
     assert 0.8 * docs.count() <= kept < docs.count()
 
