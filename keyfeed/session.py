@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import contextlib
+import gc
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +109,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Folders written by ``stage`` inside each open ``settle``, innermost last.
+_staged: list[list[str]] = []
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a fresh folder below the shared folder and read it back.
 
@@ -114,10 +120,33 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     lineage is cut, so a lost executor does not send the job back to the sources.
     """
     path = fresh_dir(df.sparkSession, purpose)
+    if _staged:
+        _staged[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def settle(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, then free the disk that its steps took.
+
+    Tables that ``build`` staged on the way are removed.  Spark drops shuffle files once the
+    driver's garbage collector finds their plans unused, so a collection is asked for.
+    """
+    _staged.append([])
+    try:
+        path = fresh_dir(spark, purpose)
+        build().write.parquet(path)
+    finally:
+        for old in _staged.pop():
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    gc.collect()
+    spark.sparkContext._jvm.java.lang.System.gc()
+    if _staged:
+        _staged[-1].append(path)
+    return spark.read.parquet(path)
+
+
 _STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
