@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfeed.llm.words import Words, find_words, mix, slices, windows
-from keyfeed.session import stage
+from keyfeed.session import settle, stage
 
 
 def full_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,11 +79,15 @@ def seen_elsewhere(found: DataFrame, earlier_only: bool) -> DataFrame:
 
     ``found`` is written first, so that it is computed and shuffled once for both sides.
     """
-    found = stage(found, "windows")
-    mine, other = found.alias("mine"), found.alias("other")
-    differs = F.col("other.doc_id") < F.col("mine.doc_id") if earlier_only else F.col("other.doc_id") != F.col("mine.doc_id")
-    return (mine.join(other, (F.col("mine.hash") == F.col("other.hash")) & differs, "left_semi")
-            .groupBy("doc_id").agg(F.collect_list("hash").alias("hashes")))
+
+    def compare() -> DataFrame:
+        rows = stage(found, "windows")
+        mine, other = rows.alias("mine"), rows.alias("other")
+        differs = F.col("other.doc_id") < F.col("mine.doc_id") if earlier_only else F.col("other.doc_id") != F.col("mine.doc_id")
+        return (mine.join(other, (F.col("mine.hash") == F.col("other.hash")) & differs, "left_semi")
+                .groupBy("doc_id").agg(F.collect_list("hash").alias("hashes")))
+
+    return settle(found.sparkSession, "repeated", compare)
 
 
 def repeated_windows(docs: DataFrame, size: int) -> DataFrame:

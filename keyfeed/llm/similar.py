@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfeed.llm.words import find_words, mix, slices, windows
-from keyfeed.session import stage
+from keyfeed.session import settle, stage
 
 SHINGLE = 5
 # Similarity asked for, as a fraction: 3/4.
@@ -121,17 +121,22 @@ def may_match(a: str, b: str):
     return (WHOLE * F.least(n, m) >= PART * F.greatest(n, m)) & ((PART + WHOLE) * rest >= PART * (n + m))
 
 
-def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The (a, b) pairs of sets that are alike.  ``sets`` has set_id, n, spread and shingles."""
-    a, b = sets.alias("a"), sets.alias("b")
-    n, m = F.col("a.n"), F.col("b.n")
-    sizes = pairs.join(a.select("set_id", "n", "spread").alias("a"), F.col("a") == F.col("a.set_id")) \
-        .join(b.select("set_id", "n", "spread").alias("b"), F.col("b") == F.col("b.set_id"))
-    apart = F.aggregate(F.zip_with("a.spread", "b.spread", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
-    likely = sizes.where((PART + WHOLE) * (n + m - apart) >= 2 * PART * (n + m)).select("a", "b")
-    common = F.size(F.array_intersect("a.shingles", "b.shingles"))
-    return (likely.join(a, F.col("a") == F.col("a.set_id")).join(b, F.col("b") == F.col("b.set_id"))
-            .where((PART + WHOLE) * common >= PART * (n + m)).select("a", "b"))
+def verify(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """The (a, b) pairs of sets that are alike.
+
+    ``sketches`` has the size, the spread and a document of each set.  Pairs that these allow
+    are compared on whole sets, which are read from the texts of their documents alone.
+    """
+    a, b = (sketches.select(F.col("set_id").alias(k), F.struct("n", "spread", "doc_id").alias(f"own_{k}")) for k in "ab")
+    n, m = F.col("own_a.n"), F.col("own_b.n")
+    apart = F.aggregate(F.zip_with("own_a.spread", "own_b.spread", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+    likely = stage(pairs.join(a, "a").join(b, "b").where((PART + WHOLE) * (n + m - apart) >= 2 * PART * (n + m))
+                   .select("a", "b", F.array("own_a.doc_id", "own_b.doc_id").alias("docs")), "likely")
+    needed = stage(likely.select(F.explode("docs").alias("doc_id")).distinct(), "needed")
+    sets = stage(with_shingles(docs.join(needed, "doc_id", "left_semi")), "shingles")
+    a, b = (sets.select(F.col("set_id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
+    common, both = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
+    return likely.select("a", "b").join(a, "a").join(b, "b").where((PART + WHOLE) * common >= PART * both).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -169,22 +174,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     doc_id that a document reaches over links, its own included.  Null and empty texts are
     linked with nothing.  A row with a null doc_id links nothing and has a null component.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    return settle(docs.sparkSession, "similar", lambda: group(docs.select(F.col("doc_id").cast("long"), "text")))
+
+
+def group(docs: DataFrame) -> DataFrame:
+    """The work of ``similar_documents``; stages large tables that only it needs."""
     known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     described = stage(describe(docs), "sets")
     named = described.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
-    first = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    sketches = stage(named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("spread").alias("spread")), "sketches")
+    first = sketches.select("set_id", "doc_id")
 
-    # Lists of one set alone are dropped.
+    # Lists of one document alone are dropped.
     listings = prefixes(known)
-    shared = (listings.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-              .where("low <> high").select("shingle"))
+    shared = listings.groupBy("shingle").count().where("count > 1").select("shingle")
     listing = F.struct("set_id", "n", "position").alias("own")
     lists = stage(listings.join(shared, "shingle").select("shingle", listing).distinct(), "lists")
 
-    needed = lists.select("own.set_id").distinct().join(first, "set_id").select("doc_id")
-    sets = stage(with_shingles(known.join(needed, "doc_id", "left_semi")), "shingles")
-
     def pair(a: str, b: str):
         return F.least(f"{a}.set_id", f"{b}.set_id").alias("a"), F.greatest(f"{a}.set_id", f"{b}.set_id").alias("b")
 
@@ -200,7 +206,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                 .groupBy("own.set_id", F.col("largest.first.set_id").alias("other")).agg(F.count("*").alias("shared")))
         best = near.groupBy("set_id").agg(F.max_by("other", F.struct("shared", "other")).alias("other"))
         new = stage(best.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct(), "pairs")
-        groups = joined(verify(new.join(tried, ["a", "b"], "left_anti"), sets))
+        groups = joined(verify(new.join(tried, ["a", "b"], "left_anti"), sketches, known))
         tried = tried.union(new)
 
     # What remains: pairs from different groups, at least one outside its list's largest group.
@@ -209,7 +215,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     one = mixed.where("label <> largest.label").select("shingle", F.col("own").alias("one"), F.col("label").alias("one_label"))
     rest = one.join(mixed.select("shingle", F.col("own").alias("other"), F.col("label").alias("other_label")), "shingle") \
         .where((F.col("one_label") != F.col("other_label")) & may_match("one", "other")).select(*pair("one", "other")).distinct()
-    groups = joined(verify(rest.join(tried, ["a", "b"], "left_anti"), sets))
+    groups = joined(verify(rest.join(tried, ["a", "b"], "left_anti"), sketches, known))
 
     own = first.join(groups, F.col("set_id") == F.col("node"), "left").select("set_id", "doc_id", F.coalesce("label", "set_id").alias("label"))
     smallest = own.groupBy("label").agg(F.min("doc_id").alias("component_id"))
@@ -220,17 +226,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def with_shingles(docs: DataFrame) -> DataFrame:
-    """(set_id, n, spread, shingles) of each document."""
+    """(set_id, shingles) of each document."""
 
     def run(batches):
         for _, sets in all_sets(batches):
-            spread = [np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=SPREAD_BUCKETS) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
-                 pa.array(spread, pa.list_(pa.int32())), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                names=["set_id", "n", "spread", "shingles"])
+                [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["set_id", "shingles"])
 
-    return docs.select("text").mapInArrow(run, "set_id long, n int, spread array<int>, shingles array<long>")
+    return docs.select("text").mapInArrow(run, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
 
 def group_similar(spark: SparkSession, folder: str) -> DataFrame:
