@@ -173,12 +173,12 @@ def ingest_reason(in_window, status, body, parsed, profile) -> Column:
 
 
 def classify_responses(responses: DataFrame, runs: DataFrame,
-                       namespace: str = DEFAULT_NAMESPACE, dedupe: bool = True) -> DataFrame:
+                       namespace: str = DEFAULT_NAMESPACE, dedupe: bool = True, keep=()) -> DataFrame:
     """Every response with its first refusal reason and, when accepted, its record.
 
     Columns: fetch_seq, run_id, fetched_at, status, reason, id and the eleven other
     wire fields (null when refused), and ``post_code_json``, the post code as JSON
-    text so that publishing keeps its JSON type.
+    text so that publishing keeps its JSON type.  ``keep`` names further columns to carry along.
 
     The runs table joins by broadcast when it is proven small, otherwise by shuffle.
     Each body is parsed once (``keyfeed.session.materialize``), even when callers
@@ -191,7 +191,7 @@ def classify_responses(responses: DataFrame, runs: DataFrame,
     side = broadcast_if_small(runs.select(
         "run_id", F.col("started_at").alias("_start"), F.col("window_s").alias("_window")))
     joined = spread(responses).join(side, "run_id", "left")
-    base = ["fetch_seq", "run_id", "fetched_at", "status"]
+    base = ["fetch_seq", "run_id", "fetched_at", "status", *keep]
     with last_duplicate_key_wins(spark):
         step1 = materialize(
             joined, base + ["body"],

@@ -77,6 +77,21 @@ def running_max_before(df: DataFrame, key: str, order: list[str], bucket: Column
                     F.greatest(F.col("_in"), F.col("_mb")).alias(out))
 
 
+def running_sums_before(df: DataFrame, key: str, order: list[str], bucket: Column,
+                        sums: dict[str, Column]) -> DataFrame:
+    """Add, for each name in ``sums``, the sum of that column over earlier rows of the same key."""
+    b = df.select("*", bucket.alias("_bucket"), *[c.alias(f"_v_{n}") for n, c in sums.items()])
+    w = Window.partitionBy(key, "_bucket").orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    inside = b.select("*", *[F.sum(f"_v_{n}").over(w).alias(f"_in_{n}") for n in sums])
+    totals = b.groupBy(key, "_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
+    ws = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(key, "_bucket", *[F.sum(f"_t_{n}").over(ws).alias(f"_b_{n}") for n in sums])
+    zero = F.lit(0)
+    return inside.join(before, [key, "_bucket"], "left").select(
+        *[F.col(c) for c in df.columns],
+        *[(F.coalesce(f"_in_{n}", zero) + F.coalesce(f"_b_{n}", zero)).alias(n) for n in sums])
+
+
 def hour_bucket(ts: str = "timestamp") -> Column:
     return utc_hour(ts)
 

@@ -79,6 +79,16 @@ def ensure_table(spark: SparkSession, name: str, location: str, schema: T.Struct
         raise ValueError(f"table {name} exists with another schema: {got}")
     if not known and input_bytes(spark, location):
         spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
+        if input_bytes(spark, f"{location}_retired"):
+            retired = spark.read.parquet(f"{location}_retired").distinct().collect()
+            _drop_partitions(spark, name, [p.asDict() for p in retired])
+
+
+def _drop_partitions(spark: SparkSession, table: str, partitions: list[dict[str, str]]) -> None:
+    """Take partitions out of the catalog, some at a time; their files stay."""
+    specs = ["PARTITION (" + ", ".join(f"`{k}` = '{v}'" for k, v in p.items()) + ")" for p in partitions]
+    for i in range(0, len(specs), 100):
+        spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS {', '.join(specs[i:i + 100])}")
 
 
 def ensure_view(spark: SparkSession, name: str, log: str, load: str) -> None:
@@ -174,8 +184,8 @@ def read_rejects(spark: SparkSession, table: str, load: str | None = None) -> Da
 def compact(spark: SparkSession, table: str, load: str) -> str | None:
     """Write the current rows of a load, with their order columns, as a snapshot partition.
 
-    The partitions it covers leave the catalog; their files stay.  Returns the snapshot's
-    name, or None when nothing was written since the last one.
+    The partitions it covers leave the catalog; their files stay, and a list beside the table
+    keeps a later catalog from taking them up again.  Returns the snapshot's name, or None when nothing was written since the last one.
     """
     covered = _partitions(spark, table, load)
     last = max((int(p["batch"][1:]) for p in covered if p["batch"].startswith("b") and p["batch"][1:].isdigit()), default=None)
@@ -183,7 +193,8 @@ def compact(spark: SparkSession, table: str, load: str) -> str | None:
         return None
     current = latest_by_key(live_log(spark, table, load), "id", LOG_ORDER, schemas.VALUE_COLUMNS, keep_order=True)
     upsert_batch(stage(current, f"compaction/{load}"), table, load, _snapshot_name(last))
-    for p in covered:
-        spec = ", ".join(f"`{k}` = '{v}'" for k, v in p.items())
-        spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS PARTITION ({spec})")
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").first().data_type
+    retired = spark.createDataFrame([[p[c] for c in PARTITION_COLUMNS] for p in covered], ", ".join(f"`{c}` string" for c in PARTITION_COLUMNS))
+    retired.coalesce(1).write.mode("append").parquet(f"{location}_retired")
+    _drop_partitions(spark, table, covered)
     return _snapshot_name(last)

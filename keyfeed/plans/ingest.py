@@ -1,34 +1,38 @@
 """Ingest jobs: landed profile-API responses to wire records on the users topic.
 
-``ingest`` is the job a scheduler calls: it classifies every landed response,
-stages the result once in the shared folder (so parsing and ids are computed once
-and survive lost executors), publishes the accepted records to the topic and
-writes the refused ones with their reason to a quarantine table.
+``ingest`` is the job a scheduler calls: it stages the classified responses once in the
+shared folder (so parsing and ids are computed once and survive lost executors), publishes
+the accepted records to the lasting topic and adds the refused ones with their reason to
+the quarantine.
 """
 
 from __future__ import annotations
 
-import uuid
-
 import datetime as dt
+import hashlib
 import logging
+import uuid
 
 import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyfeed import schemas
 from keyfeed.operators import messages as msg
 from keyfeed.operators import responses as resp
-from keyfeed.session import fresh_dir
+from keyfeed.session import fresh_dir, lasting_dir, stage
 from keyfeed.sources import landed
 from keyfeed.sources import topic_files
+from keyfeed.sources.batch_log import BatchLog
 
 log = logging.getLogger(__name__)
 
 RECORD_COLUMNS = ["fetch_seq", "run_id"] + schemas.WIRE_FIELDS
 REJECT_COLUMNS = ["fetch_seq", "run_id", "fetched_at", "status", "reason"]
+QUARANTINE_SCHEMA = T.StructType([f for f in schemas.RESPONSES_SCHEMA if f.name in REJECT_COLUMNS]
+                                 + [T.StructField("reason", T.StringType())])
 
 
 def classified(spark: SparkSession, folder: str, runs: DataFrame | None = None,
@@ -46,44 +50,45 @@ def classified(spark: SparkSession, folder: str, runs: DataFrame | None = None,
     return resp.classify_responses(responses, runs, namespace, dedupe=False).select(*keep).distinct()
 
 
-def ingest(spark: SparkSession, classified_df: DataFrame, out_dir: str,
-           topic: str = schemas.DEFAULT_TOPIC, job: str = "ingest") -> dict:
-    """Publish accepted records and quarantine refused responses; returns paths and counts.
+def topic_and_quarantine(spark: SparkSession, source: str) -> tuple[BatchLog, BatchLog]:
+    """The lasting topic and quarantine of the responses landed at ``source``."""
+    base = f"{lasting_dir(spark)}/ingest/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
+    return (BatchLog(spark, f"{base}/{schemas.DEFAULT_TOPIC}", schemas.TOPIC_SCHEMA),
+            BatchLog(spark, f"{base}/quarantine", QUARANTINE_SCHEMA))
+
 
-    ``out_dir`` must be a new folder.  The classification is written once to
-    ``<out_dir>/classified``; the topic part and the quarantine are projections of
-    that staged table.  Ids are derived from the fetch, so a rerun publishes the same
-    ids (and the load treats the repeated messages as copies).
+def ingest(classified_df: DataFrame, topic, quarantine: BatchLog, batch: str | None = None) -> DataFrame:
+    """Publish accepted records and quarantine refused responses; returns the classified rows.
+
+    ``topic`` is a ``BatchLog`` or a ``KafkaTopic``.  The classification is staged once and
+    feeds both writes.  Each fetch_seq is published or refused once, however often it lands and
+    however often a batch is repeated: a named batch that is there already is not added again,
+    and neither is a fetch_seq of another batch.
     """
     from pyspark.sql import Observation
 
     obs = Observation(f"ingest_{uuid.uuid4().hex}")
-    counted = classified_df.observe(
+    staged = stage(classified_df.observe(
         obs, F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
-        *[F.count_if(F.col("reason") == r).alias(r) for r in resp.INGEST_REASONS])
-    staged_path = f"{out_dir}/classified"
-    counted.write.parquet(staged_path)
-    counts = obs.get
-    staged = spark.read.parquet(staged_path)
-    accepted = staged.filter(F.col("reason").isNull())
-    topic_dir = f"{out_dir}/topic/{topic}"
-    topic_files.append_to_topic(wire_messages(accepted, topic), topic_dir, job)
-    quarantine = f"{out_dir}/quarantine"
-    staged.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).write.parquet(quarantine)
-    log.info("ingest %s: %s", job, counts)
-    return {"staged": staged_path, "topic": topic_dir, "quarantine": quarantine, "counts": counts}
+        *[F.count_if(F.col("reason") == r).alias(r) for r in resp.INGEST_REASONS]), "classified")
+    topic.add(wire_messages(staged.filter(F.col("reason").isNull())), batch, once="offset")
+    quarantine.add(staged.filter(F.col("reason").isNotNull()), batch, once="fetch_seq")
+    log.info("ingest %s: %s", batch or "", obs.get)
+    return staged
+
+
+def accepted_records(classified_df: DataFrame) -> DataFrame:
+    return classified_df.filter(F.col("reason").isNull()).select(*RECORD_COLUMNS)
 
 
 def ingest_responses_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every landed response; return one row per accepted fetch_seq.
 
-    Columns: fetch_seq, run_id and the 12 wire fields.  The topic part and the
-    quarantine are written below the session's checkpoint directory.
+    Columns: fetch_seq, run_id and the 12 wire fields.  Topic and quarantine last: a later run
+    adds what has landed since.
     """
-    out = ingest(spark, classified(spark, folder), fresh_dir(spark, "ingest"))
-    return spark.read.parquet(out["staged"]).filter(F.col("reason").isNull()) \
-        .select(*RECORD_COLUMNS)
+    return accepted_records(ingest(classified(spark, folder), *topic_and_quarantine(spark, folder)))
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,9 +117,7 @@ def ingest_for_date(spark: SparkSession, folder: str, logical_date: dt.date | No
     responses = landed.read_responses(spark, folder).join(
         broadcast_if_small(day_runs.select("run_id")), "run_id", "left_semi")
     cls = resp.classify_responses(responses, day_runs)
-    out = ingest(spark, cls, fresh_dir(spark, "ingest"), job=f"day={day}")
-    return spark.read.parquet(out["staged"]).filter(F.col("reason").isNull()) \
-        .select(*RECORD_COLUMNS)
+    return accepted_records(ingest(cls, *topic_and_quarantine(spark, folder)))
 
 
 def ingest_latest_run(spark: SparkSession, folder: str) -> DataFrame:

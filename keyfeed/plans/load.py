@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,21 +196,26 @@ def merged_users(spark: SparkSession, folder: str, since=None) -> DataFrame:
 def merge_topic_into_stored_users(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the topic into the existing stored_users table; return its new state.
 
-    The stored rows are appended to the keyed log as one batch ordered by their
-    write time (before any message of the same time), then the accepted messages as
-    the next batch; the table's new state is the resolved read, with written_at the
-    winning row's time.  Replaying the same messages appends identical rows and
-    leaves the state unchanged.
+    The merged rows become the users table: plain SQL on it returns them.  Only rows that it
+    does not hold yet are written, so merging again writes nothing.  ``written_at`` is the
+    winning row's time; a message wins over a stored row of the same time.
     """
     base = lasting_dir(spark)
     name, _ = stream_load.prepare_table(spark, NAMESPACE, TABLE,
                                         f"{base}/tables/{NAMESPACE}/{TABLE}")
     load = _load_name("merge", landed.table_path(folder, "stored_users"),
                       landed.table_path(folder, "topic_messages"), name)
-    tables.upsert_batch(tables.stored_rows_as_batch(landed.read_stored_users(spark, folder)),
-                        name, load, "a-stored")
-    tables.upsert_batch(accepted_messages(spark, folder), name, load, 0)
-    return tables.scan_table(spark, name, load, with_time=True)
+    stored = tables.stored_rows_as_batch(landed.read_stored_users(spark, folder))
+    return serve_rows(spark, stored.unionByName(accepted_messages(spark, folder).select(stored.columns)), name, load)
+
+
+def serve_rows(spark: SparkSession, rows: DataFrame, log_table: str, load: str, view: str = f"{NAMESPACE}.{TABLE}") -> DataFrame:
+    """Upsert ``rows`` into a load of the keyed log and let ``view`` answer from it; returns its current rows."""
+    latest = keys.latest_by_key(rows, "id", tables.LOG_ORDER, schemas.VALUE_COLUMNS, keep_order=True)
+    held = tables.live_log(spark, log_table, load).select("id", *tables.LOG_ORDER)
+    tables.upsert_batch(stage(latest.join(held, held.columns, "left_anti"), "changed"), log_table, load, uuid.uuid4().hex)
+    tables.ensure_view(spark, view, log_table, load)
+    return tables.scan_table(spark, log_table, load, with_time=True)
 
 
 def users_from_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,10 +225,10 @@ def users_from_responses(spark: SparkSession, folder: str) -> DataFrame:
     load decodes them, and resolved to the latest row per id.
     """
     from keyfeed.plans import ingest
-    from keyfeed.sources import topic_files
 
-    out = ingest.ingest(spark, ingest.classified(spark, folder), fresh_dir(spark, "ingest"))
-    good = msg.accepted(msg.decode_json(topic_files.read_topic_dir(spark, out["topic"])))
+    topic, quarantine = ingest.topic_and_quarantine(spark, folder)
+    ingest.ingest(ingest.classified(spark, folder), topic, quarantine)
+    good = msg.accepted(msg.decode_json(topic.read()))
     return keys.latest_by_key(good, "id", schemas.MESSAGE_ORDER, schemas.VALUE_COLUMNS) \
         .select(*schemas.TABLE_COLUMNS)
 

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfeed import schemas
+from keyfeed.operators import messages as msg
+from keyfeed.plans import ingest
 from keyfeed.session import fresh_dir, input_bytes, state_partitions_for
 from keyfeed.sources import landed
+from keyfeed.sources.batch_log import BatchLog
 from keyfeed.streaming import counters
 from keyfeed.streaming import ingest as stream_ingest
 
@@ -67,13 +70,17 @@ def stream_dedup_replays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The ingest run as a stream over landed responses; returns the accepted records."""
-    from keyfeed.plans.ingest import RECORD_COLUMNS
+    """The ingest run as a stream over landed responses; returns the accepted records.
 
+    The records are read back from the topic, where the message offset is the fetch_seq.
+    """
     base = fresh_dir(spark, "stream_ingest")
+    topic = BatchLog(spark, f"{base}/{schemas.DEFAULT_TOPIC}", schemas.TOPIC_SCHEMA)
+    quarantine = BatchLog(spark, f"{base}/quarantine", ingest.QUARANTINE_SCHEMA)
     responses = landed.stream_table(spark, folder, "api_responses", schemas.RESPONSES_SCHEMA)
     with _sized(spark, folder, "api_responses"):
-        q = stream_ingest.ingest_stream(responses, landed.read_runs(spark, folder), f"{base}/out",
-                                        f"{base}/checkpoint")
+        q = stream_ingest.ingest_stream(responses, landed.read_runs(spark, folder), topic, quarantine, f"{base}/checkpoint")
         counters.await_all([q])
-    return stream_ingest.read_accepted(spark, f"{base}/out").select(*RECORD_COLUMNS)
+    records = msg.accepted(msg.decode_json(topic.read())).withColumnRenamed("offset", "fetch_seq")
+    runs = landed.read_responses(spark, folder).select("fetch_seq", "run_id").distinct()
+    return records.join(runs, "fetch_seq").select(*ingest.RECORD_COLUMNS)

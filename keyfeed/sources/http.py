@@ -82,3 +82,40 @@ def requests_for_runs(runs: DataFrame, per_run: int = 1) -> DataFrame:
     """``per_run`` request rows for each run, numbered run_id * 1_000_000 + i."""
     return runs.select("run_id", F.explode(F.sequence(F.lit(0), F.lit(per_run - 1))).alias("i")) \
         .select((F.col("run_id") * 1_000_000 + F.col("i")).alias("fetch_seq"), "run_id")
+
+
+ANSWERS_SCHEMA = "run_id long, request_no int, fetch_seq long, started_ms long, status int, body string"
+
+
+def live_api(url: str = DEFAULT_URL, timeout_s: float = 10.0, transport=None, clock=None, concurrency: int | None = None):
+    """An API for ``keyfeed.plans.live.live_ingest``: requests follow one another until each run's window ends.
+
+    Returns a function of the runs.  Each run asks without pause from when its task begins; no
+    request starts at or after the deadline, and one under way still finishes.
+    ``transport(url, timeout_s)`` returns (status, body); ``clock()`` returns seconds and
+    defaults to a monotonic clock.  ``concurrency`` caps how many runs ask at once.
+    """
+    if not timeout_s or timeout_s <= 0:
+        raise ValueError("a request timeout is required")
+    transport = transport or urllib_transport()
+
+    def ask(batches):
+        import time
+
+        import pandas as pd
+
+        now = clock or time.monotonic
+        for runs in batches:
+            for run, window in zip(runs["run_id"], runs["window_s"]):
+                begin, number = now(), 0
+                while (started := int((now() - begin) * 1000)) < window * 1000:
+                    status, body = transport(url, timeout_s)
+                    number += 1
+                    yield pd.DataFrame([(run, number, run * 1_000_000 + number, started, status, body)],
+                                       columns=["run_id", "request_no", "fetch_seq", "started_ms", "status", "body"])
+
+    def answers(runs: DataFrame) -> DataFrame:
+        rows = runs.select("run_id", "window_s")
+        return (rows.repartition(concurrency) if concurrency else rows).mapInPandas(ask, ANSWERS_SCHEMA)
+
+    return answers

@@ -46,3 +46,25 @@ def write_topic(df: DataFrame, servers: str, topic: str = schemas.DEFAULT_TOPIC)
 def starting_offsets_json(topic: str, offsets: dict[int, int]) -> str:
     """``startingOffsets`` JSON that resumes each partition at the given offset."""
     return json.dumps({topic: {str(p): int(o) for p, o in sorted(offsets.items())}})
+
+
+class KafkaTopic:
+    """A live topic, for jobs that publish to or load from a ``BatchLog``.
+
+    Kafka keeps no batches, so one that is repeated after a failure is sent again; its messages
+    carry the same ids, and the keyed load takes them for copies.
+    """
+
+    def __init__(self, spark: SparkSession, servers: str, topic: str = schemas.DEFAULT_TOPIC):
+        self.spark, self.servers, self.topic = spark, servers, topic
+
+    def add(self, rows: DataFrame, batch: str | None = None, once: str | None = None) -> bool:
+        """Send one message per row; returns when all are delivered."""
+        write_topic(rows, self.servers, self.topic)
+        return True
+
+    def read(self) -> DataFrame:
+        return self.spark.read.format("kafka").options(**read_options(self.servers, self.topic)).load()
+
+    def stream(self, max_offsets: int | None = None) -> DataFrame:
+        return read_topic_stream(self.spark, self.servers, self.topic, max_offsets_per_trigger=max_offsets)

@@ -1,55 +1,32 @@
 """The ingest as a stream over responses as they land.
 
-A fetch_seq that lands again later is dropped by a streaming deduplication on
-fetch_seq, so every response is published or quarantined once.  Each micro-batch
-stages its classified rows in a new folder of its batch, then publishes the
-accepted ones as its own topic part.  A batch replayed after a failure writes an
-identical copy, which readers of the staged rows remove and the keyed load treats
-as repeated messages.
+A fetch_seq that lands again later is dropped by a streaming deduplication on fetch_seq.
+A micro-batch replayed after a failure finds its batch in the topic and in the quarantine and
+adds nothing, so every response is published or quarantined once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyfeed import schemas
 from keyfeed.operators import responses as resp
-from keyfeed.sources import topic_files
-from keyfeed.sources.attempts import attempt_path, finished_attempts
+from keyfeed.session import prefer_disk_state
+from keyfeed.sources.batch_log import BatchLog
 
 
-def ingest_stream(responses_stream: DataFrame, runs: DataFrame, out_dir: str, checkpoint: str,
-                  topic: str = schemas.DEFAULT_TOPIC, drain: bool = True) -> StreamingQuery:
-    """Start the streaming ingest; outputs go below ``out_dir`` (classified, topic, quarantine)."""
-    from keyfeed.plans.ingest import REJECT_COLUMNS, wire_messages
+def ingest_stream(responses_stream: DataFrame, runs: DataFrame, topic, quarantine: BatchLog, checkpoint: str,
+                  name: str = "stream", drain: bool = True) -> StreamingQuery:
+    """Start the streaming ingest; ``name`` tells its batches from those of other ingests."""
+    from keyfeed.plans.ingest import ingest
 
     cls = resp.classify_responses(responses_stream, runs, dedupe=False).dropDuplicates(["fetch_seq"])
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        staged = attempt_path(f"{out_dir}/classified", batch_id)
-        df.write.parquet(staged)
-        rows = df.sparkSession.read.parquet(staged)
-        acc = rows.filter(F.col("reason").isNull())
-        topic_files.append_to_topic(wire_messages(acc, topic), f"{out_dir}/topic/{topic}",
-                                    f"stream-{batch_id}")
-        rows.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS) \
-            .write.parquet(attempt_path(f"{out_dir}/quarantine", batch_id))
-
-    from keyfeed.session import prefer_disk_state
+        ingest(df, topic, quarantine, f"{name}-{batch_id}")
 
     prefer_disk_state(cls.sparkSession)
     w = cls.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if drain:
         w = w.trigger(availableNow=True)
     return w.start()
-
-
-def read_accepted(spark, out_dir: str) -> DataFrame:
-    """Accepted records staged by ``ingest_stream``, one per fetch_seq."""
-    paths = finished_attempts(spark, f"{out_dir}/classified")
-    if not paths:
-        return spark.createDataFrame([], "fetch_seq bigint, reason string")
-    rows = spark.read.parquet(*paths).filter(F.col("reason").isNull())
-    return rows.distinct()
