@@ -17,6 +17,8 @@ the number of keys rather than the length of the history.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +43,10 @@ REJECTS_SCHEMA = T.StructType([
     T.StructField("offset", T.LongType()),
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("reason", T.StringType()),
+    T.StructField("value", T.BinaryType()),
 ])
+# Reason of a quarantine row that gives a message back.
+RELEASED = "released"
 
 PARTITION_COLUMNS = ["load", "batch", "attempt"]
 
@@ -174,11 +179,32 @@ def stored_rows_as_batch(stored: DataFrame) -> DataFrame:
 
 
 def read_rejects(spark: SparkSession, table: str, load: str | None = None) -> DataFrame:
-    """Refused messages of a quarantine table, one row per message (replays removed)."""
+    """Refused messages in quarantine, one row per message: replays and released ones are left out."""
     q = spark.table(table)
     if load is not None:
         q = q.filter(F.col("load") == load)
-    return q.select(*REJECTS_SCHEMA.fieldNames()).dropDuplicates(["partition", "offset"])
+    newest = F.max(F.struct((F.col("reason") == RELEASED).alias("released"), "timestamp", "reason", "value")).alias("m")
+    return q.groupBy("partition", "offset").agg(newest).where("not m.released").select("partition", "offset", "m.timestamp", "m.reason", "m.value")
+
+
+def release(messages: DataFrame, quarantine: str, load: str) -> None:
+    """Take messages out of quarantine: a released row outweighs the refused one."""
+    append_batch(messages.select("partition", "offset", "timestamp", F.lit(RELEASED).alias("reason")),
+                 quarantine, load, uuid.uuid4().hex, REJECTS_SCHEMA)
+
+
+def changes(rows: DataFrame, table: str, load: str) -> DataFrame:
+    """Of ``rows``, one per id, those that would change the current rows of a load.
+
+    Returns ``is_new`` (the load has no row of that id) and the 11 table columns.  Rows that lose
+    to a later write or equal the current row are left out.
+    """
+    held = live_log(rows.sparkSession, table, load).join(rows.select("id"), "id", "left_semi")
+    now = latest_by_key(held, "id", LOG_ORDER, schemas.VALUE_COLUMNS, keep_order=True).select("id", F.struct("*").alias("_now"))
+    later = F.struct(*LOG_ORDER) > F.struct(*[f"_now.{c}" for c in LOG_ORDER])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_now.{c}")) for c in schemas.VALUE_COLUMNS])
+    return (rows.join(now, "id", "left").where(F.col("_now").isNull() | (later & ~same))
+            .select(F.col("_now").isNull().alias("is_new"), *schemas.TABLE_COLUMNS))
 
 
 def compact(spark: SparkSession, table: str, load: str) -> str | None:

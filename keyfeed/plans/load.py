@@ -59,12 +59,13 @@ def _load_name(*parts: str) -> str:
 
 
 def load_topic(spark: SparkSession, topic_stream: DataFrame, source_id: str,
-               namespace: str = NAMESPACE, table: str = TABLE) -> tuple[str, str]:
+               namespace: str = NAMESPACE, table: str = TABLE, store=None) -> tuple[str, str]:
     """Drain a topic stream into the keyed table; returns (table name, load name).
 
     The table and the checkpoint outlive the application, and the checkpoint is named by
     ``source_id``, so running again over the same source, in this session or a later
-    one, resumes from its saved offsets and changes nothing without new input.
+    one, resumes from its saved offsets and changes nothing without new input.  ``store`` is an
+    external keyed store that gets the changed rows too; see ``keyfeed.sources.stores``.
     """
     base = lasting_dir(spark)
     name, rejects = stream_load.prepare_table(spark, namespace, table,
@@ -72,7 +73,7 @@ def load_topic(spark: SparkSession, topic_stream: DataFrame, source_id: str,
     load = _load_name(source_id, name)
     tables.ensure_view(spark, f"{namespace}.{table}", name, load)
     q = stream_load.upsert_stream(topic_stream, name, load, f"{base}/checkpoints/{load}",
-                                  rejects, drain=True)
+                                  rejects, drain=True, store=store)
     stream_load.run_stream(q)
     return name, load
 
@@ -162,19 +163,19 @@ def scan_created_users(spark: SparkSession, folder: str) -> DataFrame:
     return landed.read_stored_users(spark, folder).select(*schemas.TABLE_COLUMNS)
 
 
-def merge_candidates(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+def merge_candidates(stored: DataFrame, accepted: DataFrame, keep=()) -> DataFrame:
     """Stored rows and accepted messages as one set of candidates with a common order.
 
     Order: (time, source, partition, offset) where a message outranks a stored row of
-    the same time; stored rows carry no partition or offset.
+    the same time; stored rows carry no partition or offset, nor the messages' ``keep`` columns.
     """
     s = stored.select(F.lower("id").alias("id"), *schemas.VALUE_COLUMNS,
                       F.col("written_at").alias("_t"), F.lit(0).alias("_src"),
                       F.lit(None).cast("int").alias("_p"), F.lit(None).cast("long").alias("_o"))
     m = accepted.select("id", *schemas.VALUE_COLUMNS, F.col("timestamp").alias("_t"),
                         F.lit(1).alias("_src"), F.col("partition").alias("_p"),
-                        F.col("offset").alias("_o"))
-    return s.unionByName(m)
+                        F.col("offset").alias("_o"), *keep)
+    return s.unionByName(m, allowMissingColumns=True)
 
 
 def merged_users(spark: SparkSession, folder: str, since=None) -> DataFrame:

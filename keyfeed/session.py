@@ -126,6 +126,23 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this module has made."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextlib.contextmanager
+def staged(df: DataFrame, purpose: str):
+    """``df`` written to the shared folder for the time of the block, then removed."""
+    path = fresh_dir(df.sparkSession, purpose)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.parquet(path)
+    finally:
+        _remove(df.sparkSession, path)
+
+
 def settle(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``build`` returns, then free the disk that its steps took.
 
@@ -138,8 +155,7 @@ def settle(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) ->
         build().write.parquet(path)
     finally:
         for old in _staged.pop():
-            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            _remove(spark, old)
     gc.collect()
     spark.sparkContext._jvm.java.lang.System.gc()
     if _staged:

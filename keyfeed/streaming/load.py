@@ -1,6 +1,6 @@
 """The streaming load: topic messages upserted by id into the keyed table.
 
-Each micro-batch is decoded once and persisted for its two writes: accepted rows
+Each micro-batch is decoded once for its two writes: accepted rows
 go to the keyed log and refused ones to the quarantine table, each as a new
 partition of that batch.  A batch replayed after a failure (Spark reruns it under
 the same id, over the same offsets) appends an identical copy, which the keyed
@@ -11,9 +11,8 @@ a restart without new input changes nothing.
 
 from __future__ import annotations
 
-import uuid
-
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,47 +21,47 @@ from pyspark.sql.streaming import StreamingQuery
 from keyfeed import schemas
 from keyfeed.operators import messages as msg
 from keyfeed.operators import tables
+from keyfeed.operators.keys import latest_by_key
+from keyfeed.session import staged
 
 log = logging.getLogger(__name__)
 
-REJECT_COLUMNS = ["partition", "offset", "timestamp", "reason"]
-
 
 def decoded_for_table(topic_rows: DataFrame) -> DataFrame:
-    """Decode topic rows into table columns, order columns and the refusal reason."""
+    """Decode topic rows into table columns, order columns and the refusal reason; the value stays."""
     return msg.decode_json(topic_rows, fields=schemas.WIRE_FIELDS,
-                           keep=("partition", "offset", "timestamp"))
+                           keep=("partition", "offset", "timestamp", "value"))
 
 
-def write_batch(decoded: DataFrame, table: str, load: str, batch_id, quarantine: str) -> dict:
+def write_batch(decoded: DataFrame, table: str, load: str, batch_id, quarantine: str, store=None) -> dict:
     """Upsert one decoded batch and quarantine its refused rows; returns per-outcome counts.
 
-    The batch is decoded once and kept for its two writes; the counts per outcome are
-    observed during the upsert rather than computed by another pass.
+    The batch is decoded once, into a folder that lasts until its writes are done.  The table
+    gets one row per id, the latest.  ``store(rows, batch_id)`` is an external keyed store, which
+    gets the rows that change there before the table does: if it fails, the batch is repeated
+    with the same rows, and a batch repeated after that has none left.
     """
     from pyspark.sql import Observation
 
     obs = Observation(f"load_{uuid.uuid4().hex}")
     decoded = decoded.observe(
         obs, F.count(F.lit(1)).alias("messages"),
-        *[F.count_if(F.col("reason") == r).alias(r) for r in msg.TOPIC_REASONS]).persist()
-    try:
-        good = decoded.filter(F.col("reason").isNull())
-        tables.upsert_batch(good, table, load, batch_id)
-        tables.append_batch(decoded.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
-                            quarantine, load, batch_id, tables.REJECTS_SCHEMA)
-        counts = obs.get
-        log.info("load %s batch %s: %s", load, batch_id, counts)
-        return counts
-    finally:
-        decoded.unpersist()
+        *[F.count_if(F.col("reason") == r).alias(r) for r in msg.TOPIC_REASONS])
+    with staged(decoded, "micro_batch") as rows:
+        latest = latest_by_key(msg.accepted(rows), "id", tables.LOG_ORDER, schemas.VALUE_COLUMNS, keep_order=True)
+        if store is not None:
+            store(tables.changes(latest, table, load), batch_id)
+        tables.upsert_batch(latest, table, load, batch_id)
+        tables.append_batch(rows.filter(F.col("reason").isNotNull()), quarantine, load, batch_id, tables.REJECTS_SCHEMA)
+        log.info("load %s batch %s: %s", load, batch_id, obs.get)
+        return obs.get
 
 
 def upsert_stream(topic_stream: DataFrame, table: str, load: str, checkpoint: str,
                   quarantine: str, drain: bool = True,
                   processing_time: str | None = None, on_batch=None,
-                  compact_every: int | None = None) -> StreamingQuery:
-    """Start the load of a topic stream into ``table``.
+                  compact_every: int | None = None, store=None) -> StreamingQuery:
+    """Start the load of a topic stream into ``table``, and into an external ``store`` if given.
 
     ``drain=True`` reads the backlog that exists now and stops (``availableNow``);
     otherwise the query runs until stopped, on Spark's default trigger or every
@@ -76,7 +75,7 @@ def upsert_stream(topic_stream: DataFrame, table: str, load: str, checkpoint: st
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
         # Decoding runs on the micro-batch as a batch DataFrame, which Spark can spread
         # over all cores even when the batch arrived as a single split.
-        counts = write_batch(decoded_for_table(batch_df), table, load, batch_id, quarantine)
+        counts = write_batch(decoded_for_table(batch_df), table, load, batch_id, quarantine, store)
         if compact_every and (batch_id + 1) % compact_every == 0:
             tables.compact(batch_df.sparkSession, table, load)
         if on_batch is not None:

@@ -6,7 +6,7 @@ import decimal
 import duckdb
 import pytest
 
-from keyfeed.plans import load, run_health, topic_health, users
+from keyfeed.plans import load, repair, run_health, topic_health, users
 
 TABLES = ["ingest_runs", "api_responses", "topic_messages", "stored_users", "stream_commits"]
 
@@ -41,6 +41,9 @@ CASES = [
     ("wire_only_dob", users.wire_only_dob, users.WIRE_ONLY_DOB_SQL),
     ("users_changed_since", users.users_changed_since, users.USERS_CHANGED_SINCE_SQL),
     ("stored_users_key_check", users.stored_users_key_check, users.STORED_KEY_PROBLEMS_SQL),
+    ("replay_quarantined_messages", repair.replay_quarantined_messages, repair.REPLAYED_MESSAGES_SQL),
+    ("erase_mail_domain", repair.erase_mail_domain, repair.ERASED_ITEMS_SQL),
+    ("undo_backfill", repair.undo_backfill, repair.UNDONE_BACKFILL_SQL),
 ]
 
 
