@@ -63,10 +63,21 @@ def get_variant(v, path: str) -> Column:
     return F.try_variant_get(_col(v), path, "variant")
 
 
-def get_text(v, path: str) -> Column:
+# How a variant writes numbers that are too long for it to keep every digit.
+ROUNDED = r"^-?[0-9](\.[0-9]+)?E[0-9]+\z"
+
+
+def get_text(v, path: str, text=None, at: str | None = None) -> Column:
     """The value at ``path`` as text: strings as their text, numbers and booleans as
-    their JSON literal, objects and arrays as compact JSON; null when absent or null."""
-    return F.try_variant_get(_col(v), path, "string")
+    their JSON literal, objects and arrays as compact JSON; null when absent or null.
+
+    A variant rounds integers of over 38 digits.  With ``text``, the JSON that ``v`` was parsed
+    from, their digits are taken from there, at path ``at`` (``path`` unless given).
+    """
+    found = F.try_variant_get(_col(v), path, "string")
+    if text is None:
+        return found
+    return F.when(found.rlike(ROUNDED), F.coalesce(F.get_json_object(_col(text), at or path), found)).otherwise(found)
 
 
 def json_path(name: str) -> str:

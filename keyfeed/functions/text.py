@@ -19,3 +19,22 @@ def match_key(c) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     squeezed = F.regexp_replace(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
     return F.collate(squeezed, MATCH_COLLATION)
+
+
+# Latin letters with accents, and what each is read as.
+ACCENTED = "àáâãäåāăąçćčďèéêëēęěìíîïīłñńňòóôõöøōőřśšťùúûüūůűýÿžźżðþ"
+PLAIN = "aaaaaaaaacccdeeeeeeeiiiiilnnnoooooooorsstuuuuuuuyyzzzdt"
+
+
+def plain_name(c) -> Column:
+    """Lower-case letters and digits of a name, without accents, spaces and punctuation."""
+    bare = F.regexp_replace(F.lower(F.col(c) if isinstance(c, str) else c), r"(?U)[^\p{L}\p{N}]", "")
+    return F.translate(bare, ACCENTED, PLAIN)
+
+
+def likeness(a, b) -> Column:
+    """1 for equal texts, down to 0 for texts with nothing in common; an initial is like its name.  Null if one is null."""
+    a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
+    longer = F.greatest(F.length(a), F.length(b))
+    initial = (F.least(F.length(a), F.length(b)) == 1) & (F.left(a, F.lit(1)) == F.left(b, F.lit(1)))
+    return F.when(a == b, 1.0).when(initial, 0.9).otherwise(1 - F.levenshtein(a, b) / longer)

@@ -58,7 +58,7 @@ def field_text(v, text, name: str) -> Column:
     taken from the original text, so its names keep the order they were sent in."""
     path = js.json_path(name)
     return F.when(js.is_nested(js.get_variant(v, path)), F.get_json_object(text, path)) \
-        .otherwise(js.get_text(v, path))
+        .otherwise(js.get_text(v, path, text))
 
 
 def decode_columns(v, value, fields=schemas.WIRE_FIELDS, text=None) -> dict[str, Column]:

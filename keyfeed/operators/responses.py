@@ -133,20 +133,25 @@ def assign_id(df: DataFrame, seq: str = "fetch_seq", namespace: str = DEFAULT_NA
     return df.withColumn(out, ids.derived_uuid(namespace, seq))
 
 
-def address_of(profile) -> Column:
+def leaf_text(profile, path: str, body=None) -> Column:
+    """A leaf of a profile as text; ``body`` is the response it came in, for the digits of long numbers."""
+    return js.get_text(profile, path, body, "$.results[0]" + path[1:])
+
+
+def address_of(profile, body=None) -> Column:
     """The composed address of a profile, missing parts written as ``None``."""
-    parts = [js.get_text(profile, p) for p in ADDRESS_LEAVES]
+    parts = [leaf_text(profile, p, body) for p in ADDRESS_LEAVES]
     return addr.format_address(*parts)
 
 
-def profile_fields(profile) -> dict[str, Column]:
+def profile_fields(profile, body=None) -> dict[str, Column]:
     """The ten copied fields and the address of a profile, as text, in wire order."""
     out = {}
     for name in ["first_name", "last_name", "gender"]:
-        out[name] = js.get_text(profile, FIELD_LEAVES[name])
-    out["address"] = address_of(profile)
+        out[name] = leaf_text(profile, FIELD_LEAVES[name], body)
+    out["address"] = address_of(profile, body)
     for name in ["post_code", "email", "username", "dob", "registered_date", "phone", "picture"]:
-        out[name] = js.get_text(profile, FIELD_LEAVES[name])
+        out[name] = leaf_text(profile, FIELD_LEAVES[name], body)
     return out
 
 
@@ -200,15 +205,15 @@ def classify_responses(responses: DataFrame, runs: DataFrame,
         step2 = materialize(step1, base + ["body", "_in_window", "_parsed"],
                             _profile=first_result_of("_parsed"))
         reason = ingest_reason("_in_window", "status", "body", "_parsed", "_profile")
-        step3 = materialize(step2, base + ["_profile"], reason=reason)
-        fields = profile_fields("_profile")
+        step3 = materialize(step2, base + ["body", "_profile"], reason=reason)
+        fields = profile_fields("_profile", "body")
         ok = F.col("reason").isNull()
         postcode = js.get_variant("_profile", FIELD_LEAVES["post_code"])
         out = step3.select(
             *base, "reason",
             F.when(ok, ids.derived_uuid(namespace, "fetch_seq")).alias("id"),
             *[F.when(ok, c).alias(n) for n, c in fields.items()],
-            F.when(ok, F.to_json(postcode)).alias("post_code_json"),
+            F.when(ok, F.when(js.type_name(postcode) == "number", fields["post_code"]).otherwise(F.to_json(postcode))).alias("post_code_json"),
             F.when(ok, js.get_text("_profile", "$.location.country")).alias("_country"),
             F.when(ok, js.type_name(postcode)).alias("_post_code_type"),
         )

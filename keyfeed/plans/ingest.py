@@ -129,7 +129,11 @@ def wire_messages(accepted: DataFrame, topic: str = schemas.DEFAULT_TOPIC) -> Da
     """Accepted records as topic rows, as the ingest publishes them."""
     fields = {c: (F.try_parse_json(F.col("post_code_json")) if c == "post_code" else F.col(c))
               for c in schemas.WIRE_FIELDS}
-    wire = accepted.select("fetch_seq", "fetched_at", msg.encode_value(fields).alias("value"))
+    value = msg.encode_value(fields)
+    # A parsed number keeps 38 digits; longer ones are put back as they came.
+    exact = F.regexp_replace(value.cast("string"), '"post_code":[^,}]*', F.concat(F.lit('"post_code":'), "post_code_json"))
+    value = F.when(F.col("post_code_json").rlike(r"^-?[0-9]{39,}\z"), exact.cast("binary")).otherwise(value)
+    wire = accepted.select("fetch_seq", "fetched_at", value.alias("value"))
     return topic_files.as_topic_rows(wire, topic)
 
 
