@@ -79,9 +79,13 @@ def fetch_responses(requests: DataFrame, url: str = DEFAULT_URL, timeout_s: floa
 
 
 def requests_for_runs(runs: DataFrame, per_run: int = 1) -> DataFrame:
-    """``per_run`` request rows for each run, numbered run_id * 1_000_000 + i."""
+    """``per_run`` request rows for each run, numbered run_id * 1_000_000 + i.
+
+    Where that exceeds a long, the number is a 64-bit hash of run_id and i.
+    """
+    number = F.try_add(F.try_multiply(F.col("run_id"), F.lit(1_000_000)), F.col("i"))
     return runs.select("run_id", F.explode(F.sequence(F.lit(0), F.lit(per_run - 1))).alias("i")) \
-        .select((F.col("run_id") * 1_000_000 + F.col("i")).alias("fetch_seq"), "run_id")
+        .select(F.coalesce(number, F.xxhash64("run_id", "i")).alias("fetch_seq"), "run_id")
 
 
 ANSWERS_SCHEMA = "run_id long, request_no int, fetch_seq long, started_ms long, status int, body string"

@@ -58,3 +58,10 @@ def test_transport_errors_give_null_status(spark, tiny):
     reqs = http.requests_for_runs(landed.read_runs(spark, tiny), per_run=1)
     rows = http.fetch_responses(reqs, "http://profiles.invalid/api", 0.5).collect()
     assert rows and all(r["status"] is None and r["body"] is None for r in rows)
+
+
+def test_requests_of_very_large_run_ids_have_numbers_of_their_own(spark):
+    runs = spark.createDataFrame([(7,), (10**13,), (2 * 10**13,), (2**63 - 1,)], "run_id long")
+    rows = http.requests_for_runs(runs, per_run=2).collect()
+    assert len({r.fetch_seq for r in rows}) == 8
+    assert [r.fetch_seq for r in rows if r.run_id == 7] == [7_000_000, 7_000_001]
