@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keyfeed import schemas
 from keyfeed.operators import sequence as seq
-from keyfeed.plans.load import staged_accepted
+from keyfeed.plans.load import accepted_messages, staged_accepted
 from keyfeed.session import stage
 
 VALUES = schemas.VALUE_COLUMNS
@@ -76,20 +76,14 @@ def null_overwrites(spark: SparkSession, folder: str) -> DataFrame:
     """Values lost because the winning message of an id carried null in that column.
 
     Per id and column: the latest earlier non-null value and its time, where the
-    winner's value is null.  Both sides are aggregates with partial combining.
+    winner's value is null.  One aggregate with partial combining finds both, over one row
+    per message.
     """
-    acc = staged_accepted(spark, folder, ["id", *schemas.MESSAGE_ORDER, *VALUES])
+    acc = accepted_messages(spark, folder).select("id", *schemas.MESSAGE_ORDER, *VALUES)
     order = F.struct(*schemas.MESSAGE_ORDER)
-    winner = acc.groupBy("id").agg(F.max_by(F.struct(*VALUES, order.alias("o")), order).alias("w"))
-    stacked = acc.select("id", order.alias("o"), F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in VALUES])).alias("x")) \
-        .filter(F.col("x.v").isNotNull())
-    last_value = stacked.groupBy("id", "x.column_name").agg(
-        F.max_by(F.struct(F.col("x.v").alias("v"), F.col("o")), F.col("o")).alias("l"))
-    nulls = winner.select("id", "w.o", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"w.{c}").isNull().alias("is_null"))
-        for c in VALUES])).alias("y")).filter("y.is_null") \
-        .select("id", F.col("o").alias("win_o"), F.col("y.column_name").alias("column_name"))
-    j = nulls.join(last_value, ["id", "column_name"])
-    return j.filter(F.col("l.o") < F.col("win_o")).select(
-        "id", "column_name", F.col("l.v").alias("lost_value"), F.col("l.o.timestamp").alias("lost_at"))
+    last_values = [F.max_by(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("lost_value"), F.col("timestamp").alias("lost_at")),
+                            F.when(F.col(c).isNotNull(), order)).alias(c) for c in VALUES]
+    nulls = F.max_by(F.array(*[F.col(c).isNull() for c in VALUES]), order).alias("nulls")
+    found = acc.groupBy("id").agg(nulls, *last_values)
+    lost = F.array(*[F.when(F.col("nulls")[i], F.col(c)) for i, c in enumerate(VALUES)])
+    return found.select("id", F.explode(lost).alias("lost")).where("lost is not null").select("id", "lost.*")
