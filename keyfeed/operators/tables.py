@@ -20,7 +20,7 @@ import uuid
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -207,6 +207,22 @@ def changes(rows: DataFrame, table: str, load: str) -> DataFrame:
             .select(F.col("_now").isNull().alias("is_new"), *schemas.TABLE_COLUMNS))
 
 
+def changes_by_batch(rows: DataFrame, table: str, load: str) -> DataFrame:
+    """What each batch of ``rows`` would change if those with a smaller ``batch_id`` were upserted before it.
+
+    Returns ``batch_id`` and the columns of ``changes``, for all batches in one pass.
+    """
+    row, order = F.struct(*schemas.VALUE_COLUMNS), F.struct(*LOG_ORDER)
+    latest = [F.max_by(row, order).alias("_row"), F.max(order).alias("_order")]
+    held = live_log(rows.sparkSession, table, load).join(rows.select("id"), "id", "left_semi").groupBy("id").agg(*latest)
+    states = rows.groupBy("id", "batch_id").agg(*latest).unionByName(held.withColumn("batch_id", F.lit(None).cast("long")))
+    batches = Window.partitionBy("id").orderBy(F.col("batch_id").asc_nulls_first())
+    newest = F.max("_order").over(batches.rowsBetween(Window.unboundedPreceding, -1))
+    won = states.withColumn("_newest", newest).where("_newest is null or _order > _newest").withColumn("_now", F.lag("_row").over(batches))
+    return (won.where(F.col("batch_id").isNotNull() & ~F.col("_row").eqNullSafe(F.col("_now")))
+            .select("batch_id", F.col("_newest").isNull().alias("is_new"), "id", "_row.*"))
+
+
 def compact(spark: SparkSession, table: str, load: str) -> str | None:
     """Write the current rows of a load, with their order columns, as a snapshot partition.
 

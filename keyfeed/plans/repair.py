@@ -24,6 +24,8 @@ from keyfeed.sources.batch_log import BatchLog
 from keyfeed.streaming import load as stream_load
 
 POSITION = ["partition", "offset"]
+# Width of the blocks of offsets in which messages meet the batches that cover them.
+OFFSET_BLOCK = 4096
 
 
 def repaired_id(written: Column) -> Column:
@@ -153,9 +155,21 @@ def rekey_topic_by_id(spark: SparkSession, folder: str) -> DataFrame:
 def feed_store(spark: SparkSession, messages: DataFrame, store, name: str) -> None:
     """Load ``messages`` into the keyed table and an external ``store``, one ``batch_id`` after another."""
     table, quarantine = stream_load.prepare_table(spark, load.NAMESPACE, load.TABLE, f"{load.lasting_dir(spark)}/tables/{load.NAMESPACE}/{load.TABLE}")
-    for batch in [r.batch_id for r in messages.select("batch_id").distinct().orderBy("batch_id").collect()]:
-        rows = messages.where(F.col("batch_id") == batch).drop("batch_id")
-        stream_load.write_batch(stream_load.decoded_for_table(rows), table, name, batch, quarantine, store)
+    stream_load.write_batches(stream_load.decoded_for_table(messages, keep=["batch_id"]), table, name, quarantine, store)
+
+
+def batch_numbers(topic: DataFrame, commits: DataFrame, other: int) -> DataFrame:
+    """(partition, offset, batch_id): the smallest batch that covers each message, or ``other``.
+
+    Messages meet only the batches of their own block of offsets.
+    """
+    end = topic.agg(F.coalesce(F.max("offset"), F.lit(0))).first()[0] + 1
+    blocks = F.sequence(F.floor(F.col("start_offset") / OFFSET_BLOCK), F.floor((F.col("end_offset") - 1) / OFFSET_BLOCK))
+    spans = (commits.select("batch_id", "partition", "start_offset", F.least("end_offset", F.lit(end)).alias("end_offset"))
+             .where("start_offset < end_offset").withColumn("_block", F.explode(blocks)))
+    within = (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))
+    found = topic.select(*POSITION, F.floor(F.col("offset") / OFFSET_BLOCK).alias("_block")).join(spans, ["partition", "_block"], "left")
+    return found.groupBy(*POSITION).agg(F.coalesce(F.min(F.when(within, F.col("batch_id"))), F.lit(other)).alias("batch_id"))
 
 
 def feed_external_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,17 +180,12 @@ def feed_external_store(spark: SparkSession, folder: str) -> DataFrame:
     """
     topic, commits = landed.read_topic(spark, folder), landed.read_commits(spark, folder)
     last = commits.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
-    spans = commits.select("batch_id", F.col("partition").alias("_p"), "start_offset", "end_offset")
-    within = (F.col("partition") == F.col("_p")) & (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))
-    numbers = topic.select(*POSITION).join(spans, within, "left").groupBy(*POSITION).agg(F.coalesce(F.min("batch_id"), F.lit(last)).alias("batch_id"))
-    base = fresh_dir(spark, "fed_store")
-    topic.join(numbers, POSITION).write.partitionBy("batch_id").parquet(f"{base}/messages")
-    written = BatchLog(spark, f"{base}/store", spark.createDataFrame([], "batch_id long, is_new boolean, " + ", ".join(f"{c} string" for c in schemas.TABLE_COLUMNS)).schema)
+    written = BatchLog(spark, fresh_dir(spark, "fed_store"), spark.createDataFrame([], "batch_id long, is_new boolean, " + ", ".join(f"{c} string" for c in schemas.TABLE_COLUMNS)).schema)
 
     def store(rows: DataFrame, batch_id) -> None:
         written.add(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), str(batch_id))
 
-    feed_store(spark, spark.read.parquet(f"{base}/messages"), store, uuid.uuid4().hex)
+    feed_store(spark, topic.join(batch_numbers(topic, commits, last), POSITION), store, uuid.uuid4().hex)
     return written.read()
 
 

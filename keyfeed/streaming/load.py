@@ -27,10 +27,10 @@ from keyfeed.session import staged
 log = logging.getLogger(__name__)
 
 
-def decoded_for_table(topic_rows: DataFrame) -> DataFrame:
-    """Decode topic rows into table columns, order columns and the refusal reason; the value stays."""
+def decoded_for_table(topic_rows: DataFrame, keep=()) -> DataFrame:
+    """Decode topic rows into table columns, order columns and the refusal reason; the value and ``keep`` stay."""
     return msg.decode_json(topic_rows, fields=schemas.WIRE_FIELDS,
-                           keep=("partition", "offset", "timestamp", "value"))
+                           keep=("partition", "offset", "timestamp", "value", *keep))
 
 
 def write_batch(decoded: DataFrame, table: str, load: str, batch_id, quarantine: str, store=None) -> dict:
@@ -57,6 +57,27 @@ def write_batch(decoded: DataFrame, table: str, load: str, batch_id, quarantine:
         return obs.get
 
 
+def write_batches(decoded: DataFrame, table: str, load: str, quarantine: str, store) -> None:
+    """Write a backlog of decoded batches, told apart by ``batch_id``, as ``write_batch`` would one after another.
+
+    What each batch changes is found for all of them at once, so that a long backlog does not read
+    the table again for every batch.  The store gets these rows batch by batch, then the table
+    gets the latest row of each id: if the store fails, the backlog is repeated with the same
+    rows, and one repeated after that has none left.
+    """
+    with staged(decoded, "backlog") as rows:
+        good = msg.accepted(rows)
+        last = rows.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return
+        with staged(tables.changes_by_batch(good, table, load), "changes", by="batch_id") as changed:
+            for batch in [r.batch_id for r in changed.select("batch_id").distinct().orderBy("batch_id").collect()]:
+                store(changed.where(F.col("batch_id") == batch).drop("batch_id"), batch)
+        tables.upsert_batch(latest_by_key(good, "id", tables.LOG_ORDER, schemas.VALUE_COLUMNS, keep_order=True), table, load, last)
+        tables.append_batch(rows.filter(F.col("reason").isNotNull()), quarantine, load, last, tables.REJECTS_SCHEMA)
+        log.info("load %s: batches up to %s", load, last)
+
+
 def upsert_stream(topic_stream: DataFrame, table: str, load: str, checkpoint: str,
                   quarantine: str, drain: bool = True,
                   processing_time: str | None = None, on_batch=None,

@@ -158,3 +158,22 @@ def test_an_external_store_survives_a_failed_task(spark, tiny, tmp_path):
     with open(f"{tmp_path}/store.json") as f:
         held = json.load(f)
     assert held == {r.id: r.asDict() for r in tables.scan_table(spark, table, name).collect()}
+
+
+def test_a_longer_backlog_needs_few_more_jobs(spark, tmp_path):
+    """Beyond the write to the store, a further batch costs next to nothing."""
+    jobs = []
+    for n in (2, 12):
+        folder = str(tmp_path / str(n))
+        value = F.format_string('{"id": "00000000-0000-0000-0000-%012d", "phone": "%d"}', F.col("id") % 3, F.col("id"))  # made up for the test
+        rows = spark.range(n * 4).select(F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit("t").alias("topic"),
+                                         F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"), F.lit(0).alias("timestampType"))
+        rows.write.parquet(landed.table_path(folder, "topic_messages"))
+        spark.range(n).select(F.col("id").alias("batch_id"), F.lit(0).alias("partition"), (F.col("id") * 4).alias("start_offset"), (F.col("id") * 4 + 4).alias("end_offset"),
+                              F.current_timestamp().alias("committed_at")).write.parquet(landed.table_path(folder, "stream_commits"))
+        spark.sparkContext.setJobGroup(folder, "feed")
+        written = repair.feed_external_store(spark, folder)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder)))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert written.count() == 3 * n
+    assert jobs[1] - jobs[0] <= 3 * 10
