@@ -15,6 +15,13 @@ def fold(doc_id, parts: int):
     return F.crc32(doc_id.cast("string").cast("binary")) % parts
 
 
+def known_labels(labels: DataFrame, label: str, learn_from) -> DataFrame:
+    """(doc_id, label) of the labelled documents that ``learn_from`` allows; of several labels, the largest."""
+    return (labels.select("doc_id", F.col(label).cast("int").alias("label"))
+            .where(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & learn_from)
+            .groupBy("doc_id").agg(F.max("label").alias("label")))
+
+
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, learn_from, max_docs: int,
                   max_chars: int) -> DataFrame:
     """(text, label) of labelled documents to fit a model on.
@@ -35,9 +42,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, learn_from, ma
                 room -= size * fits[-1]
             yield b.filter(pa.array(fits, pa.bool_())).select(["doc_id"])
 
-    known = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
-             .where(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & learn_from)
-             .groupBy("doc_id").agg(F.max("label").alias("label")))
+    known = known_labels(labels, label, learn_from)
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
     order = ["_order", "doc_id"]
     sample = (texts.select("doc_id").distinct().join(known, "doc_id")

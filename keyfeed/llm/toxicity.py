@@ -3,8 +3,11 @@
 Every word has a trainable vector, found by a hash of the word, plus one found by a hash
 of its first letters, so that unseen forms of a known stem are recognised.  Filters of one,
 two and three words slide over the text; each keeps its strongest response (max pooling),
-and a logistic layer turns these into a score.  Training runs in numpy on a bounded sample;
-scoring runs on all executors, over whole texts.
+and a logistic layer turns these into a score.
+
+Training reads every labelled text, in several passes.  In each pass, all tasks start from the
+same parameters and learn from their own texts; then each parameter moves by the mean of what
+the tasks that changed it did.  Only parameters and counts, whose number is fixed, reach the driver.
 
 Languages differ in how strongly their insults show, so each language gets its own decision
 threshold.  The language is told from common words of the text itself.  Scores are shifted
@@ -13,6 +16,7 @@ so that 0.5 is the threshold everywhere.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,12 +26,19 @@ from pyspark.sql import functions as F
 
 from keyfeed.llm import labelled
 from keyfeed.llm.words import NON_LETTERS, Words, find_words, slices, word_prefixes
+from keyfeed.session import staged
 
 BUCKETS = 1 << 15
 DIMENSIONS = 12
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 STEM_BYTES = 6
+# Labelled texts in a file of the training table.
+TEXTS_A_FILE = 4096
+# Changes of parameters are added up as whole numbers of this unit, so that their order does not matter.
+UNIT = 2.0 ** -32
+# Log-odds are counted in steps of this size to set the thresholds.
+STEP = 0.01
 
 # Frequent words that tell the languages apart.
 COMMON_WORDS = {
@@ -111,109 +122,204 @@ def respond(model: Model, t: Tokens, places: bool = False) -> tuple[np.ndarray,
     return best, where
 
 
-def log_odds(tokens: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """How much more often a bucket occurs in toxic texts, in standard errors; few texts count little."""
-    toxic, clean = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-    edges = np.searchsorted(text, np.arange(0, len(labels) + 500, 500))
-    for a, b in zip(edges, edges[1:]):  # some texts at a time, to save memory
-        pairs = np.unique(text[a:b] * np.int64(BUCKETS) + tokens[a:b])
-        texts, buckets = pairs // BUCKETS, pairs % BUCKETS
-        toxic += np.bincount(buckets[labels[texts] == 1], minlength=BUCKETS)
-        clean += np.bincount(buckets[labels[texts] == 0], minlength=BUCKETS)
-    share = labels.mean()
-    a, b = toxic + 4 * share, clean + 4 * (1 - share)
-    z = np.log(a / share * (1 - share) / b) / np.sqrt(1 / a + 1 / b)
-    return np.clip(z, -3, 6) * (toxic + clean > 0) / 3
-
-
-def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 6, seed: int = 7) -> Model:
-    """Train on labelled texts.  Without both labels nothing tells texts apart, and each scores 0: not toxic."""
-    rng = np.random.default_rng(seed)
-    t, language = read_tokens(texts)
-    n, n_filters = len(labels), FILTERS * len(WIDTHS)
-    text_of = np.repeat(np.arange(n, dtype=np.int32), np.diff(t.first))
-    model = Model(rng.normal(0, 0.05, (BUCKETS, DIMENSIONS)).astype(np.float32),
-                  rng.normal(0, 0.05, (BUCKETS, DIMENSIONS)).astype(np.float32),
-                  [rng.normal(0, 0.3, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS],
-                  np.zeros(n_filters, np.float32), rng.normal(0, 0.1, n_filters).astype(np.float32), 0.0,
-                  np.zeros(len(COMMON_WORDS) + 1))
-    if n == 0 or labels.min() == labels.max():
-        return model._replace(weights=np.zeros(n_filters, np.float32), bias=-np.inf)
-    # A fifth of the sample is kept from training and sets the thresholds, if both parts have both labels.
-    held = rng.permutation(n) % 5 == 0
-    learn = ~held if all(len(set(part.tolist())) == 2 for part in (labels[held], labels[~held])) else np.ones(n, bool)
-    seen = learn[text_of]
-    renumber = np.cumsum(learn) - 1
-    # The first dimension starts as what single words and stems say; one filter of each width reads it.
-    model.words[:, 0] = log_odds(t.words[seen], renumber[text_of[seen]], labels[learn])
-    model.stems[:, 0] = log_odds(t.stems[seen], renumber[text_of[seen]], labels[learn]) / 2
-    for k, taps in enumerate(model.filters):
-        taps[:, 0, 0] = 1.0 / WIDTHS[k] ** 0.5
-        model.offsets[k * FILTERS] = -0.5
-        model.weights[k * FILTERS] = 1.0
-    dense = [*model.filters, model.offsets, model.weights]
-    moments = [np.zeros_like(x) for x in dense]
-    bias, rate = float(np.log(labels[learn].mean() / (1 - labels[learn].mean()))) - 1.0, 0.05
-    balance = np.where(labels == 1, min(4.0, 0.5 / labels[learn].mean()), 1.0)
-    chosen = np.flatnonzero(learn)
-    for epoch in range(epochs):
-        rng.shuffle(chosen)
-        for part in np.array_split(chosen, -(-len(chosen) // 32)):
-            part = part[np.diff(t.first)[part] > 0]
-            if not len(part):
-                continue
-            at = np.concatenate([np.arange(t.first[i], t.first[i + 1]) for i in part])
-            first = np.concatenate([[0], np.cumsum(np.diff(t.first)[part])])
-            batch = Tokens(t.words[at], t.stems[at], first)
-            pooled, where = respond(model, batch, places=True)
-            keep = (rng.random(n_filters) > 0.2) / 0.8  # dropout
-            odds = (pooled * keep) @ model.weights + bias
-            error = (1 / (1 + np.exp(-odds)) - labels[part]) * balance[part] / len(part)
-            towards = error[:, None] * (model.weights * keep)
-            slopes = [np.zeros_like(x) for x in dense]
-            slopes[-1][:] = (pooled * keep).T @ error + 1e-4 * model.weights
-            for k, width in enumerate(WIDTHS):
-                for f in range(FILTERS):
-                    c = k * FILTERS + f
-                    rows = np.flatnonzero(where[:, c] >= 0)
-                    back = towards[rows, c].astype(np.float32)
-                    slopes[-2][c] = back.sum()
-                    for j in range(width):
-                        word, stem = batch.words[where[rows, c] + j], batch.stems[where[rows, c] + j]
-                        slopes[k][j, :, f] = back @ (model.words[word] + model.stems[stem])
-                        step = (rate * 4) * back[:, None] * model.filters[k][j, :, f]
-                        np.subtract.at(model.words, word, step)
-                        np.subtract.at(model.stems, stem, step / 2)
-            for x, slope, moment in zip(dense, slopes, moments):
-                moment *= 0.95
-                moment += 0.05 * slope ** 2
-                x -= rate * 0.2 * slope / (np.sqrt(moment) + 1e-3)
-            bias -= rate * float(error.sum())
-        rate *= 0.7
-    model = model._replace(bias=bias)
-    check = ~learn if not learn.all() else learn
-    return model._replace(thresholds=calibrate(log_odds_of(model, t)[check], labels[check], language[check]))
-
-
-def calibrate(odds: np.ndarray, labels: np.ndarray, language: np.ndarray) -> np.ndarray:
+def parameters(state: np.ndarray) -> tuple[Model, list[np.ndarray], list[np.ndarray]]:
+    """A model whose arrays are views of ``state``, its dense arrays (bias last) and their mean squared slopes."""
+    rest, at = state[2 * BUCKETS:].reshape(-1), 0
+    views = []
+    for shape in DENSE * 2:
+        size = int(np.prod(shape))
+        views.append(rest[at:at + size].reshape(shape))
+        at += size
+    dense, moments = views[:len(DENSE)], views[len(DENSE):]
+    *filters, offsets, weights, bias = dense
+    return Model(state[:BUCKETS], state[BUCKETS:2 * BUCKETS], filters, offsets, weights, float(bias[0]),
+                 np.zeros(len(COMMON_WORDS) + 1)), dense, moments
+
+
+DENSE = [*[(w, DIMENSIONS, FILTERS) for w in WIDTHS], (FILTERS * len(WIDTHS),), (FILTERS * len(WIDTHS),), (1,)]
+STATE_ROWS = 2 * BUCKETS + -(-2 * sum(int(np.prod(shape)) for shape in DENSE) // DIMENSIONS)
+
+
+def labelled_tokens(docs: DataFrame, labels: DataFrame, learn_from) -> DataFrame:
+    """(words, stems, language, label, held) of every labelled text; a fifth is held to set the thresholds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column("text")):
+                part = batch.slice(a, b - a)
+                t, language = read_tokens(part.column("text"))
+                lists = [pa.ListArray.from_arrays(pa.array(t.first, pa.int32()), pa.array(x.astype(np.int16))) for x in (t.words, t.stems)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lists, pa.array(language, pa.int32())],
+                                                 names=["doc_id", "words", "stems", "language"])
+
+    known = labelled.known_labels(labels, "toxic", learn_from)
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    tokens = texts.mapInArrow(run, "doc_id long, words array<short>, stems array<short>, language int")
+    files = max(1, -(-known.count() // TEXTS_A_FILE))
+    return (tokens.repartition(files, "doc_id").join(known, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("words"))
+            .select("words", "stems", "language", "label", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held")))
+
+
+def tokens_in(batch: pa.RecordBatch) -> Tokens:
+    words, stems = batch.column("words"), batch.column("stems")
+    return Tokens(words.flatten().to_numpy(), stems.flatten().to_numpy(),
+                  np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())]).astype(np.int64))
+
+
+def log_odds(rows: DataFrame, share: float) -> np.ndarray:
+    """For each bucket of words, then of stems: how much more often it occurs in toxic texts, in
+    standard errors; few texts count little.  ``share`` of all texts are toxic."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 2 * BUCKETS), np.int64)
+        for batch in batches:
+            t, labels = tokens_in(batch), batch.column("label").to_numpy()
+            for a in range(0, len(labels), 500):  # some texts at a time, to save memory
+                first = t.first[a:a + 501]
+                text = np.repeat(np.arange(a, a + len(first) - 1), np.diff(first))
+                for start, tokens in ((0, t.words), (BUCKETS, t.stems)):
+                    pairs = np.unique(text * np.int64(BUCKETS) + tokens[first[0]:first[-1]])
+                    for label in (0, 1):
+                        found = pairs[labels[pairs // BUCKETS] == label] % BUCKETS
+                        counts[label, start:start + BUCKETS] += np.bincount(found, minlength=BUCKETS)
+        seen = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[0, seen]), pa.array(counts[1, seen])], names=["bucket", "clean", "toxic"])
+
+    found = (rows.select("words", "stems", "label").mapInArrow(run, "bucket int, clean long, toxic long")
+             .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
+    a, b = found["toxic"].to_numpy() + 4 * share, found["clean"].to_numpy() + 4 * (1 - share)
+    z = np.zeros(2 * BUCKETS)
+    z[found["bucket"].to_numpy()] = np.clip(np.log(a / share * (1 - share) / b) / np.sqrt(1 / a + 1 / b), -3, 6) / 3
+    return z
+
+
+def learn(state: np.ndarray, t: Tokens, labels: np.ndarray, balance: float, rate: float, rng: np.random.Generator) -> None:
+    """Improve ``state`` in place on texts in random order; toxic ones weigh ``balance``."""
+    model, dense, moments = parameters(state)
+    bias, n_filters = dense[-1], len(model.offsets)
+    chosen = rng.permutation(np.flatnonzero(np.diff(t.first)))
+    for part in np.array_split(chosen, max(1, -(-len(chosen) // 32))):
+        if not len(part):
+            continue
+        at = np.concatenate([np.arange(t.first[i], t.first[i + 1]) for i in part])
+        first = np.concatenate([[0], np.cumsum(np.diff(t.first)[part])])
+        batch = Tokens(t.words[at], t.stems[at], first)
+        pooled, where = respond(model, batch, places=True)
+        keep = (rng.random(n_filters) > 0.2) / 0.8  # dropout
+        odds = (pooled * keep) @ model.weights + bias[0]
+        error = (1 / (1 + np.exp(-odds)) - labels[part]) * np.where(labels[part] == 1, balance, 1.0) / len(part)
+        towards = error[:, None] * (model.weights * keep)
+        slopes = [np.zeros_like(x) for x in dense[:-1]]
+        slopes[-1][:] = (pooled * keep).T @ error + 1e-4 * model.weights
+        for k, width in enumerate(WIDTHS):
+            for f in range(FILTERS):
+                c = k * FILTERS + f
+                rows = np.flatnonzero(where[:, c] >= 0)
+                back = towards[rows, c].astype(np.float32)
+                slopes[-2][c] = back.sum()
+                for j in range(width):
+                    word, stem = batch.words[where[rows, c] + j], batch.stems[where[rows, c] + j]
+                    slopes[k][j, :, f] = back @ (model.words[word] + model.stems[stem])
+                    step = (rate * 4) * back[:, None] * model.filters[k][j, :, f]
+                    np.subtract.at(model.words, word, step)
+                    np.subtract.at(model.stems, stem, step / 2)
+        for x, slope, moment in zip(dense, slopes, moments):
+            moment *= 0.95
+            moment += 0.05 * slope ** 2
+            x -= rate * 0.2 * slope / (np.sqrt(moment) + 1e-3)
+        bias -= rate * float(error.sum())
+
+
+def learn_everywhere(rows: DataFrame, state: np.ndarray, balance: float, rate: float, seed: int) -> np.ndarray:
+    """One pass over all ``rows``: the state after the mean change of each of its rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, rng = state.copy(), np.random.default_rng(seed)
+        for batch in batches:
+            learn(own, tokens_in(batch), batch.column("label").to_numpy(), balance, rate, rng)
+        change = np.rint((own.astype(np.float64) - state) / UNIT).astype(np.int64)
+        moved = np.flatnonzero(change.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(moved, pa.int32()), *[pa.array(change[moved, d]) for d in range(DIMENSIONS)]], names=["row", *columns])
+
+    columns = [f"d{d}" for d in range(DIMENSIONS)]
+    changes = rows.select("words", "stems", "label").mapInArrow(run, "row int, " + ", ".join(f"{c} long" for c in columns))
+    found = changes.groupBy("row").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in columns]).toArrow()
+    new = state.copy()
+    total = np.column_stack([found[c].to_numpy() for c in columns])
+    new[found["row"].to_numpy()] += (total * UNIT / found["n"].to_numpy()[:, None]).astype(np.float32)
+    for moment in parameters(new)[2]:
+        np.maximum(moment, 0, out=moment)  # rounding may leave a little less
+    return new
+
+
+def fit(docs: DataFrame, labels: DataFrame, learn_from, epochs: int = 6, seed: int = 7) -> Model:
+    """Train on all labelled documents whose doc_id ``learn_from`` allows.
+
+    Without both labels nothing tells texts apart, and each scores 0: not toxic.
+    """
+    with staged(labelled_tokens(docs, labels, learn_from), "labelled_tokens") as rows:
+        sizes = {(r.held, r.label): r["count"] for r in rows.groupBy("held", "label").count().collect()}
+        rng = np.random.default_rng(seed)
+        state = np.zeros((STATE_ROWS, DIMENSIONS), np.float32)
+        model, dense, _ = parameters(state)
+        if len({label for _, label in sizes}) < 2:
+            return model._replace(bias=-np.inf)
+        # Held texts set the thresholds, if both parts have both labels.
+        split = len(sizes) == 4
+        seen, check = (rows.where("not held"), rows.where("held")) if split else (rows, rows)
+        clean, toxic = (sum(n for (held, own), n in sizes.items() if own == label and not (split and held)) for label in (0, 1))
+        share = toxic / (clean + toxic)
+        state[:2 * BUCKETS] = rng.normal(0, 0.05, (2 * BUCKETS, DIMENSIONS))
+        for taps in model.filters:
+            taps[:] = rng.normal(0, 0.3, taps.shape)
+        model.weights[:] = rng.normal(0, 0.1, len(model.weights))
+        # The first dimension starts as what single words and stems say; one filter of each width reads it.
+        known = log_odds(seen, share)
+        model.words[:, 0], model.stems[:, 0] = known[:BUCKETS], known[BUCKETS:] / 2
+        for k, taps in enumerate(model.filters):
+            taps[:, 0, 0] = 1.0 / WIDTHS[k] ** 0.5
+            model.offsets[k * FILTERS] = -0.5
+            model.weights[k * FILTERS] = 1.0
+        dense[-1][0] = np.log(share / (1 - share)) - 1.0
+        for epoch in range(epochs):
+            state = learn_everywhere(seen, state, min(4.0, 0.5 / share), 0.05 * 0.7 ** epoch, seed + epoch)
+        model = parameters(state)[0]
+        return model._replace(thresholds=calibrate(*count_odds(model, check)))
+
+
+def count_odds(model: Model, rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-odds in steps, ascending, with the language and the numbers of clean and toxic texts there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = np.clip(np.rint(log_odds_of(model, tokens_in(batch)) / STEP), -10_000, 10_000)
+            yield pa.RecordBatch.from_arrays([pa.array(step.astype(np.int32)), batch.column("language"), batch.column("label")], names=["step", "language", "label"])
+
+    found = (rows.select("words", "stems", "language", "label").mapInArrow(run, "step int, language int, label int")
+             .groupBy("step", "language").agg(F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic"))
+             .orderBy("step", "language").toArrow())
+    return found["step"].to_numpy() * STEP, found["language"].to_numpy(), np.column_stack([found["clean"].to_numpy(), found["toxic"].to_numpy()])
+
+
+def calibrate(odds: np.ndarray, language: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The threshold with the fewest errors for each language, drawn to the common one where labels are few."""
 
-    def best(x: np.ndarray, y: np.ndarray) -> float:
-        order = np.argsort(x, kind="stable")
-        x, y = x[order], y[order]
-        wrong = np.concatenate([[0], np.cumsum(y == 1)]) + np.concatenate([np.cumsum((y == 0)[::-1])[::-1], [0]])
+    def best(x: np.ndarray, n: np.ndarray) -> float:
+        x, at = np.unique(x, return_index=True)
+        clean, toxic = np.add.reduceat(n, at).T
+        wrong = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(clean[::-1])[::-1], [0]])
         edges = np.concatenate([[x[0] - 1], (x[1:] + x[:-1]) / 2, [x[-1] + 1]])
         least = np.flatnonzero(wrong == wrong.min())
         return float(edges[least[len(least) // 2]])
 
-    common = best(odds, labels)
+    common = best(odds, counts)
     out = np.full(len(COMMON_WORDS) + 1, common)
     for k in range(len(out)):
         own = language == k
-        toxic = int(labels[own].sum())
-        if toxic and toxic < own.sum():
+        clean, toxic = counts[own].sum(axis=0)
+        if toxic and clean:
             trust = toxic / (toxic + 10)
-            out[k] = trust * best(odds[own], labels[own]) + (1 - trust) * common
+            out[k] = trust * best(odds[own], counts[own]) + (1 - trust) * common
     return out
 
 
@@ -239,14 +345,6 @@ def predict(model: Model, texts: pa.Array) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0)
 
 
-def fit_from_tables(docs: DataFrame, labels: DataFrame, learn_from, max_docs: int = 8_000,
-                    max_chars: int = 25_000_000) -> Model:
-    """A model fitted on at most ``max_docs`` labelled documents of ``max_chars`` characters in all."""
-    rows = labelled.training_rows(docs, labels, "toxic", learn_from, max_docs, max_chars).toArrow().combine_chunks()
-    texts = rows["text"].combine_chunks() if len(rows) else pa.array([], pa.string())
-    return fit(texts, rows["label"].to_numpy())
-
-
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document; one of five folds is held out from training.
 
@@ -256,7 +354,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     in_fold = labelled.fold(F.col("doc_id"), 5)
-    model = fit_from_tables(docs, labels, in_fold != 0)
+    model = fit(docs, labels, in_fold != 0)
     return labelled.score_texts(docs, lambda texts: predict(model, texts), in_fold == 0)
 
 
@@ -265,7 +363,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Learns from the labels given; unless they show both kinds of document, all are kept.
     """
-    model = fit_from_tables(docs, labels, F.lit(True))
+    model = fit(docs, labels, F.lit(True))
 
     @F.arrow_udf("boolean")
     def clean(texts: pa.Array) -> pa.Array:

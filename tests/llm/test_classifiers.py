@@ -71,3 +71,12 @@ def test_pipeline_stages_keep_the_columns_and_pack_what_is_left(spark, tiny):
         before = docs.count()
     pieces = corpus_pipeline.run(spark, tiny)
     assert {r.doc_id for r in pieces.select("doc_id").collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """An insult that only the last of many labelled texts show is known; texts are made up for the test."""
+    order = spark.range(9000).orderBy(F.xxhash64("id"), "id").toPandas().id.tolist()
+    rows = [(i, f"{'blockhead' if n < 400 else 'grobian' if n >= 8500 else 'friend'} of the house number {n % 50}", int(n < 400 or n >= 8500)) for n, i in enumerate(order)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
+    kept = toxicity.drop_toxic(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert kept.where("text not like 'friend%'").count() == 0 and kept.count() == 8100
