@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,29 +142,33 @@ STATE_ROWS = 2 * BUCKETS + -(-2 * sum(int(np.prod(shape)) for shape in DENSE) //
 
 
 def labelled_tokens(docs: DataFrame, labels: DataFrame, learn_from) -> DataFrame:
-    """(words, stems, language, label, held) of every labelled text; a fifth is held to set the thresholds."""
+    """(words, stems, language, label, held) of every labelled text; a fifth is held to set the thresholds.
+
+    ``words`` and ``stems`` are the bucket numbers of all words, two bytes each.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 part = batch.slice(a, b - a)
                 t, language = read_tokens(part.column("text"))
-                lists = [pa.ListArray.from_arrays(pa.array(t.first, pa.int32()), pa.array(x.astype(np.int16))) for x in (t.words, t.stems)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lists, pa.array(language, pa.int32())],
-                                                 names=["doc_id", "words", "stems", "language"])
+                ends = pa.py_buffer((2 * t.first).astype(np.int32))
+                packed = [pa.Array.from_buffers(pa.binary(), b - a, [None, ends, pa.py_buffer(x.astype(np.int16))]) for x in (t.words, t.stems)]
+                yield pa.RecordBatch.from_arrays([*packed, pa.array(language, pa.int32()), part.column("label"), part.column("held")],
+                                                 names=["words", "stems", "language", "label", "held"])
 
     known = labelled.known_labels(labels, "toxic", learn_from)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    tokens = texts.mapInArrow(run, "doc_id long, words array<short>, stems array<short>, language int")
     files = max(1, -(-known.count() // TEXTS_A_FILE))
-    return (tokens.repartition(files, "doc_id").join(known, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("words"))
-            .select("words", "stems", "language", "label", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held")))
+    rows = docs.select("doc_id", "text").where("text is not null").join(known, "doc_id").repartition(files, "doc_id")
+    held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    return (rows.sortWithinPartitions("doc_id", F.xxhash64("text")).select("text", "label", held.alias("held"))
+            .mapInArrow(run, "words binary, stems binary, language int, label int, held boolean"))
 
 
 def tokens_in(batch: pa.RecordBatch) -> Tokens:
-    words, stems = batch.column("words"), batch.column("stems")
-    return Tokens(words.flatten().to_numpy(), stems.flatten().to_numpy(),
-                  np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())]).astype(np.int64))
+    words, stems = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int16) for c in ("words", "stems"))
+    sizes = pc.binary_length(batch.column("words")).to_numpy() // 2
+    return Tokens(words, stems, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
 
 
 def log_odds(rows: DataFrame, share: float) -> np.ndarray:
