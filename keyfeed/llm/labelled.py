@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Size of the bitmap of labelled ids: 8 MB.
+ID_BITS = 1 << 26
+
 
 def fold(doc_id, parts: int):
     """The fold of a document: CRC-32 of its id's text, modulo ``parts``; null for a null id."""
@@ -22,6 +25,29 @@ def known_labels(labels: DataFrame, label: str, learn_from) -> DataFrame:
             .groupBy("doc_id").agg(F.max("label").alias("label")))
 
 
+def probably_in(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``known``, and few others.
+
+    A bitmap of hashed ids, whose size is fixed, tells them apart where the texts are read, so
+    that a join needs to move few texts besides those that it keeps.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(ID_BITS))
+    page = 1 << 15  # bits that Spark puts into one bitmap
+    pages = (known.select(place.alias("place")).groupBy(F.floor(F.col("place") / page).alias("page"))
+             .agg(F.bitmap_construct_agg(F.col("place") % page).alias("bits")).toArrow())
+    bits = np.zeros((ID_BITS // page, page // 8), np.uint8)
+    for k, own in zip(pages["page"].to_pylist(), pages["bits"].to_pylist()):
+        bits[k] = np.frombuffer(own, np.uint8)
+    bits = bits.reshape(-1)
+
+    @F.arrow_udf("boolean")
+    def listed(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return docs.where(listed(place))
+
+
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, learn_from, max_docs: int,
                   max_chars: int) -> DataFrame:
     """(text, label) of labelled documents to fit a model on.

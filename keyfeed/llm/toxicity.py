@@ -159,7 +159,8 @@ def labelled_tokens(docs: DataFrame, labels: DataFrame, learn_from) -> DataFrame
 
     known = labelled.known_labels(labels, "toxic", learn_from)
     files = max(1, -(-known.count() // TEXTS_A_FILE))
-    rows = docs.select("doc_id", "text").where("text is not null").join(known, "doc_id").repartition(files, "doc_id")
+    texts = labelled.probably_in(docs.select("doc_id", "text").where("text is not null and doc_id is not null"), known)
+    rows = texts.repartition(files, "doc_id").join(known.repartition(files, "doc_id"), "doc_id")
     held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     return (rows.sortWithinPartitions("doc_id", F.xxhash64("text")).select("text", "label", held.alias("held"))
             .mapInArrow(run, "words binary, stems binary, language int, label int, held boolean"))

@@ -80,3 +80,11 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
     kept = toxicity.drop_toxic(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     assert kept.where("text not like 'friend%'").count() == 0 and kept.count() == 8100
+
+
+def test_only_texts_with_labels_are_picked_for_training(spark):
+    docs = spark.range(-500, 4500).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    known = docs.where("doc_id % 50 = 0").select("doc_id", F.lit(1).alias("label"))
+    picked = {r.doc_id for r in labelled.probably_in(docs, known).collect()}
+    assert picked >= {r.doc_id for r in known.collect()} and len(picked) < 110
+    assert labelled.probably_in(docs, known.limit(0)).count() == 0
