@@ -26,7 +26,8 @@ from keyfeed.session import settle, stage
 SHINGLE = 5
 # Similarity asked for, as a fraction: 3/4.
 PART, WHOLE = 3, 4
-RARITY_BUCKETS = 1 << 17
+RARITY_BUCKETS = 1 << 22
+RARITY_PARTS = 256
 SPREAD_BUCKETS = 128
 # How often sets are compared with one other of each list before all remaining pairs are.
 ROUNDS = 2
@@ -75,27 +76,41 @@ def describe(docs: DataFrame) -> DataFrame:
 
 
 def rarity(docs: DataFrame) -> np.ndarray:
-    """How often the shingles of each hash bucket occur in all documents.
+    """How often the shingles of each hash bucket occur in all documents, as steps of some 6%.
 
     The number of buckets is fixed, so this fits anywhere; frequent shingles stand out from
-    what they share a bucket with.  Any order keeps the join exact, a good one makes it fast.
+    what they share a bucket with.  Any order keeps the join exact, a good one makes it fast:
+    what near copies have in common should come after what sets each of them apart.
     """
+    size = RARITY_BUCKETS // RARITY_PARTS
 
-    def run(batches):
-        counts = np.zeros(RARITY_BUCKETS, np.int64)
+    def count(batches):
+        counts = np.zeros(RARITY_BUCKETS, np.int32)
         for _, sets in all_sets(batches):
-            counts += np.bincount((np.concatenate(sets) % np.uint64(RARITY_BUCKETS)).astype(np.int64), minlength=RARITY_BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(RARITY_BUCKETS), pa.int32()), pa.array(counts)], names=["bucket", "count"])
-
-    found = docs.select("text").mapInArrow(run, "bucket int, count long").groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(RARITY_BUCKETS, np.int64)
-    counts[found["bucket"].to_numpy()] = found["count"].to_numpy()
-    return counts
+            np.add.at(counts, (np.concatenate(sets) % np.uint64(RARITY_BUCKETS)).astype(np.int64), 1)
+        counts = np.minimum(counts, 255).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(RARITY_PARTS), pa.int32()), pa.array([c.tobytes() for c in np.split(counts, RARITY_PARTS)], pa.binary())],
+                                         names=["part", "counts"])
+
+    def add(batches):
+        totals = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
+        steps = [np.minimum(16 * np.log1p(t), 255).astype(np.uint8).tobytes() for t in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(steps, pa.binary())], names=["part", "counts"])
+
+    schema = "part int, counts binary"
+    found = docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toArrow()
+    ranks = np.zeros((RARITY_PARTS, size), np.uint8)
+    for part, steps in zip(found["part"].to_pylist(), found["counts"].to_pylist()):
+        ranks[part] = np.frombuffer(steps, np.uint8)
+    return ranks.reshape(-1)
 
 
 def prefixes(docs: DataFrame) -> DataFrame:
     """(shingle, set_id, n, position) for the rarest shingles of each document."""
-    counts = rarity(docs)
+    ranks = rarity(docs)
 
     def run(batches):
         for _, sets in all_sets(batches):
@@ -103,7 +118,7 @@ def prefixes(docs: DataFrame) -> DataFrame:
             for s in sets:
                 if len(s):
                     size = len(s) - -(-PART * len(s) // WHOLE) + 1
-                    order = np.argsort(counts[(s % np.uint64(RARITY_BUCKETS)).astype(np.int64)], kind="stable")[:size]
+                    order = np.argsort(ranks[(s % np.uint64(RARITY_BUCKETS)).astype(np.int64)], kind="stable")[:size]
                     rows.append((s[order].view(np.int64), np.full(size, set_id(s)), np.full(size, len(s), np.int32), np.arange(size, dtype=np.int32)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], names=["shingle", "set_id", "n", "position"])
@@ -161,9 +176,11 @@ def split_lists(lists: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFra
     """The lists with each set's group, and the largest group of lists that have several."""
     labelled = stage(lists.join(groups, F.col("own.set_id") == F.col("node"), "left")
                      .select("shingle", "own", F.coalesce("label", "own.set_id").alias("label")), "labelled")
-    sizes = labelled.groupBy("shingle", "label").agg(F.count("*").alias("size"), F.min("own").alias("first"))
-    return labelled, (sizes.groupBy("shingle").agg(F.max(F.struct("size", "label", "first")).alias("largest"), F.count("*").alias("groups"))
-                      .where("groups > 1").drop("groups"))
+    # The set with the smallest part of itself before a shingle has the fewest shingles of its own, so most others resemble it.
+    ahead = F.col("own.position") / F.col("own.n")
+    sizes = labelled.groupBy("shingle", "label").agg(F.count("*").alias("size"), F.min(F.struct(ahead.alias("ahead"), "own")).alias("first"))
+    largest = F.max(F.struct("size", (-F.col("first.ahead")).alias("lead"), "label", F.col("first.own").alias("first"))).alias("largest")
+    return labelled, sizes.groupBy("shingle").agg(largest, F.count("*").alias("groups")).where("groups > 1").drop("groups")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:

@@ -120,6 +120,24 @@ def test_similar_documents_form_groups(docs, rows):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_what_near_copies_share_comes_after_their_own_words(spark):
+    """Few lists hold two texts that are less alike than asked for; texts are made up for the test."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(2000)) for i in range(250)]
+    common = " ".join(f"common{k}" for k in range(300))
+    texts += [" ".join(f"own{i}x{k}" for k in range(100)) + " " + common for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert similar.prefixes(docs).groupBy("shingle").count().where("count > 1").count() <= 5
+
+
+def test_sets_are_compared_with_the_one_that_has_least_of_its_own(spark):
+    own = "struct<set_id: long, n: int, position: int>"
+    rows = [(1, (set_id, 100, position)) for set_id, position in ((5, 9), (2, 12), (7, 3), (9, 20))]
+    lists = spark.createDataFrame(rows, f"shingle long, own {own}")
+    for groups, first in (([], 7), ([(2, 2), (5, 2), (9, 2)], 5)):
+        _, largest = similar.split_lists(lists, spark.createDataFrame(groups, "node long, label long"))
+        assert [r.largest["first"].set_id for r in largest.collect()] == [first]
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     text = " ".join(f"word{i}" for i in range(60))
     docs = spark.createDataFrame([(None, text, "", 0), (7, text, "", 0), (7, text, "", 0), (None, None, None, None)], SCHEMA)
