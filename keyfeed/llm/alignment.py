@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 from keyfeed.llm.chunks import Known, Lists, find_chunks, joined
 from keyfeed.llm.pieces import PieceModel, read_model
-from keyfeed.llm.words import slices
+from keyfeed.llm.words import SLICE_BYTES, slices
 from keyfeed.session import stage
 
 KEPT_CHUNKS = 400_000
@@ -187,7 +187,7 @@ def align_texts(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(definition, model)
         for batch in batches:
-            for a, b in slices(batch.column("text")):
+            for a, b in slices(batch.column("text"), 4 * SLICE_BYTES):
                 part = batch.slice(a, b - a)
                 found = own.align(part.column("text"))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *found.columns], names=["doc_id", *found.schema.names])

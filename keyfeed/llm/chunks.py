@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from keyfeed.llm.words import SLICE_BYTES, byte_windows, text_bytes
+from keyfeed.llm.words import byte_windows, text_bytes
 
 CUT = re.compile(rb"(?<=[!-~]) (?=[!-~])")
 SPACE = 32
@@ -45,7 +45,7 @@ def parts(data: np.ndarray, bounds: np.ndarray, limit: int) -> Iterator[tuple[in
         yield text, at, end, at == start
 
 
-def find_chunks(texts: pa.Array, limit: int = SLICE_BYTES // 2) -> Iterator[Chunks]:
+def find_chunks(texts: pa.Array, limit: int = 1 << 20) -> Iterator[Chunks]:
     """The chunks of all texts, each text with a space put before it.
 
     Yields chunks of about ``limit`` bytes at once, so a long text may be spread over several

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfeed.llm.words import NON_LETTERS, Words, find_words, slices
+from keyfeed.llm.words import NON_LETTERS, SLICE_BYTES, Words, find_words, slices
 
 BUCKETS = 1 << 17
 
@@ -115,7 +115,7 @@ def word_weights(files: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS + 1, np.int64)
         for batch in batches:
-            for a, b in slices(batch.column(0)):
+            for a, b in slices(batch.column(0), 4 * SLICE_BYTES):
                 words = find_words(batch.column(0).slice(a, b - a), NON_LETTERS, lower=True)
                 text = np.repeat(np.arange(b - a), np.diff(words.first))
                 counts[:-1] += np.bincount(np.unique(text * BUCKETS + bucket_of(words)) % BUCKETS, minlength=BUCKETS)
@@ -212,7 +212,7 @@ def match_notices(files: DataFrame, notices: list[tuple[str, str]], whole: list[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column("text")):
+            for a, b in slices(batch.column("text"), 4 * SLICE_BYTES):
                 part = batch.slice(a, b - a)
                 best, score = match(part.column("text"))
                 none = score == 0

@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer, pre_tokenizers
 
-from keyfeed.llm.words import SLICE_BYTES, find_words, slices
-from keyfeed.session import stage
+from keyfeed.llm.words import find_words, slices
+from keyfeed.session import prefer_small_batches, stage
 
 END_OF_TEXT = 1
 KEPT_WORDS = 1_000_000
+# Bytes of text between two additions to the known words, which are sorted anew each time.
+LEARN_BYTES = 1 << 20
 # Letters up to U+00FF, then punctuation without apostrophes.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)\Z")
 
@@ -130,7 +132,7 @@ def tokenize(docs: DataFrame, definition: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task, start = word_tokenizer(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for a, b in slices(batch.column("text"), SLICE_BYTES // 2):
+            for a, b in slices(batch.column("text"), LEARN_BYTES):
                 part = batch.slice(a, b - a)
                 ids, bounds = tokenizer.encode(part.column("text"))
                 ids = np.insert(ids, bounds[1:], END_OF_TEXT)
@@ -190,6 +192,7 @@ def pack(docs: DataFrame, definition: str, sequence_length: int = 2048) -> DataF
     Every row of ``docs`` is packed, repeated ones too.  Null and empty texts take up their
     end id alone; no documents give no pieces.
     """
+    prefer_small_batches(docs.sparkSession)
     return cut(place(stage(tokenize(docs, definition), "tokenized")), sequence_length)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from keyfeed.llm.chunks import MARK, Known, Lists, find_chunks, joined
-from keyfeed.llm.words import slices
+from keyfeed.llm.words import SLICE_BYTES, slices
 
 CHARACTERS = 0x110000
 KEPT_CHUNKS = 1_000_000
@@ -266,7 +266,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
         for batch in batches:
-            for a, b in slices(batch.column("text")):
+            for a, b in slices(batch.column("text"), 4 * SLICE_BYTES):
                 part = batch.slice(a, b - a)
                 # Encoding makes no difference between a space and the mark that stands for it.
                 ids, bounds = encoder.encode(pc.replace_substring(part.column("text"), MARK, " "))

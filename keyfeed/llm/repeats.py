@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfeed.llm.words import Words, find_words, mix, slices, windows
-from keyfeed.session import settle, stage
+from keyfeed.session import prefer_small_batches, settle, stage
 
 
 def full_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +122,7 @@ def removed_words(words: Words, size: int, hashes: pa.Array) -> np.ndarray:
 
 def with_windows(docs: DataFrame, size: int) -> DataFrame:
     """All rows with the list of their repeated windows as ``__repeated``; empty where there are none."""
+    prefer_small_batches(docs.sparkSession)
     repeated = repeated_windows(docs, size).withColumnRenamed("hashes", "__repeated")
     return (docs.join(repeated, "doc_id", "left")
             .withColumn("__repeated", F.coalesce("__repeated", F.array().cast("array<long>"))))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfeed.llm.words import find_words, mix, slices, windows
-from keyfeed.session import settle, stage
+from keyfeed.session import prefer_small_batches, settle, stage
 
 SHINGLE = 5
 # Similarity asked for, as a fraction: 3/4.
@@ -191,6 +191,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     doc_id that a document reaches over links, its own included.  Null and empty texts are
     linked with nothing.  A row with a null doc_id links nothing and has a null component.
     """
+    prefer_small_batches(docs.sparkSession)
     return settle(docs.sparkSession, "similar", lambda: group(docs.select(F.col("doc_id").cast("long"), "text")))
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from keyfeed.llm import labelled
 from keyfeed.llm.words import NON_LETTERS, Words, find_words, slices, word_prefixes
-from keyfeed.session import staged
+from keyfeed.session import prefer_small_batches, staged
 
 BUCKETS = 1 << 15
 DIMENSIONS = 12
@@ -36,6 +36,8 @@ FILTERS = 8
 STEM_BYTES = 6
 # Labelled texts in a file of the training table.
 TEXTS_A_FILE = 4096
+# Texts that are shuffled together within a pass.
+TEXTS_A_ROUND = 10_000
 # Changes of parameters are added up as whole numbers of this unit, so that their order does not matter.
 UNIT = 2.0 ** -32
 # Log-odds are counted in steps of this size to set the thresholds.
@@ -236,12 +238,26 @@ def learn(state: np.ndarray, t: Tokens, labels: np.ndarray, balance: float, rate
         bias -= rate * float(error.sum())
 
 
+def regrouped(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``rows``, the last one smaller, so that what is learned does not depend on how they arrive."""
+    held, n = [], 0
+    for batch in batches:
+        while n + len(batch) >= rows:
+            yield pa.concat_batches([*held, batch.slice(0, rows - n)])
+            batch, held, n = batch.slice(rows - n), [], 0
+        if len(batch):
+            held.append(batch)
+            n += len(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def learn_everywhere(rows: DataFrame, state: np.ndarray, balance: float, rate: float, seed: int) -> np.ndarray:
     """One pass over all ``rows``: the state after the mean change of each of its rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, rng = state.copy(), np.random.default_rng(seed)
-        for batch in batches:
+        for batch in regrouped(batches, TEXTS_A_ROUND):
             learn(own, tokens_in(batch), batch.column("label").to_numpy(), balance, rate, rng)
         change = np.rint((own.astype(np.float64) - state) / UNIT).astype(np.int64)
         moved = np.flatnonzero(change.any(axis=1))
@@ -263,6 +279,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from, epochs: int = 6, seed: i
 
     Without both labels nothing tells texts apart, and each scores 0: not toxic.
     """
+    prefer_small_batches(docs.sparkSession)
     with staged(labelled_tokens(docs, labels, learn_from), "labelled_tokens") as rows:
         sizes = {(r.held, r.label): r["count"] for r in rows.groupBy("held", "label").count().collect()}
         rng = np.random.default_rng(seed)

@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+# Bytes of text that are worked on at a time; numpy needs many times as much memory for them.
+SLICE_BYTES = 512 << 10
 _rng = np.random.default_rng(20250301)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = _BYTE[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
@@ -55,7 +56,7 @@ def powers(base: int, n: int) -> np.ndarray:
         steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
         steps[0] = 1
         have = np.multiply.accumulate(steps)
-        if n <= 4 * SLICE_BYTES:
+        if n <= 16 * SLICE_BYTES:
             _powers[base] = have
     return have[:n]
 

@@ -1,6 +1,7 @@
 """Held-out accuracy of the text classifiers, and the whole corpus pipeline."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -88,3 +89,11 @@ def test_only_texts_with_labels_are_picked_for_training(spark):
     picked = {r.doc_id for r in labelled.probably_in(docs, known).collect()}
     assert picked >= {r.doc_id for r in known.collect()} and len(picked) < 110
     assert labelled.probably_in(docs, known.limit(0)).count() == 0
+
+
+def test_rows_are_learned_from_in_the_same_rounds_however_they_arrive():
+    rows = pa.RecordBatch.from_arrays([pa.array(range(25))], names=["n"])
+    for sizes in ([25], [1] * 25, [10, 15], [3, 0, 19, 3]):
+        starts = [sum(sizes[:k]) for k in range(len(sizes))]
+        found = toxicity.regrouped((rows.slice(a, n) for a, n in zip(starts, sizes)), 10)
+        assert [b.column("n").to_pylist() for b in found] == [[*range(10)], [*range(10, 20)], [*range(20, 25)]]

@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from keyfeed.llm import byte_repeats, repeats, similar
 from keyfeed.llm.suffixes import suffix_array
@@ -146,3 +148,15 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
         assert work(docs.limit(0)).count() == 0
     assert [r.n_removed for r in byte_repeats.cut_repeated_bytes(docs).collect()] == [0, 0, 0, 0]
     assert byte_repeats.cut_repeated_bytes(docs.limit(0)).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20_000).alias("text")).coalesce(1)
+    repeats.drop_repeated_passages(docs.limit(1))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    found = [r["size"] for r in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 30_000_000 and max(found) < 8_000_000
